@@ -125,3 +125,25 @@ def ordered_concat(lines: DataFrame, by: str = "file_name", order: str = "byte_o
     return (lines.groupBy(by)
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.expr(f"listagg(`{value}`, '') WITHIN GROUP (ORDER BY `{order}`)").alias("text")))
+
+
+def ordered_blocks(df: DataFrame, partition_by: Sequence[str], order: Sequence) -> DataFrame:
+    """Range-partition ``df`` on (group, order), sort each task's rows and tag them with
+    their block (task) id ``_blk``; checkpointed so every later use sees the same blocks.
+
+    A group's rows lie in one or more consecutive blocks, in order. Scans that
+    need "everything earlier in the group" combine a window inside each block
+    with a carry from the group's earlier blocks, so no group is ever moved
+    whole into one task.
+    """
+    keys = [*partition_by, *order]
+    return (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .withColumn("_blk", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def block_carry(blocks: DataFrame, partition_by: Sequence[str], value: Column, agg, name: str) -> DataFrame:
+    """Per (block, group): ``agg`` of ``value`` over the group's earlier blocks (null for the first)."""
+    per_block = blocks.groupBy("_blk", *partition_by).agg(agg(value).alias("_v"))
+    w = Window.partitionBy(*partition_by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    return per_block.select("_blk", *partition_by, agg(F.col("_v")).over(w).alias(name))
