@@ -128,8 +128,9 @@ def friend_suggestions(lists: DataFrame, k: int = 5, bucket_users: int = BUCKET_
     edges = friend_edges(lists)
     pairs = common_friends(edges, bucket_users).join(
         connected_pairs(edges, users(lists)), ["a", "b"], "left_anti")
-    both = pairs.select(F.col("a").alias("uid"), F.col("b").alias("suggested"), "shared").union(
-        pairs.select(F.col("b").alias("uid"), F.col("a").alias("suggested"), "shared"))
+    sides = F.array(F.struct(F.col("a").alias("uid"), F.col("b").alias("suggested")),
+                    F.struct(F.col("b").alias("uid"), F.col("a").alias("suggested")))
+    both = pairs.select(F.inline(sides), "shared")
     w = Window.partitionBy("uid").orderBy(F.col("shared").desc(), F.col("suggested").asc())
     return (both.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .select("uid", "position", "suggested", "shared"))

@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour
 from logloom.operators.log_metrics import distinct_records, key_counts
 
-# HyperLogLog++ relative standard deviation: 0.5%, so a 5% bound is ten deviations.
-DISTINCT_RSD = 0.005
 # Rank accuracy of percentile_approx: error at most 1/ACCURACY of the rank.
 QUANTILE_ACCURACY = 10_000
-# HLL sketch size for mergeable per-batch sketches (2^14 buckets, about 0.8% error).
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error, so a 5% bound is
+# six deviations; small cardinalities are counted exactly.
 HLL_LG_K = 14
 
 
-def approx_distinct_keys(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null keys per topic.
+def approx_distinct_keys(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct non-null keys per topic, from a mergeable HLL sketch per task.
 
     Copies and repeats carry the same key, so no de-duplication is needed.
     """
     return (log.select("topic", "key").groupBy("topic")
-            .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys")))
+            .agg(F.hll_sketch_agg("key", lg_k).alias("s"))
+            .select("topic", F.coalesce(F.hll_sketch_estimate("s").cast("double"), F.lit(0.0))
+                    .alias("distinct_keys")))
 
 
 def key_sketches(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

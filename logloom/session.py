@@ -66,3 +66,11 @@ def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def join_weighed(big: DataFrame, small: DataFrame, on, how: str, weight: int,
+                 max_weight: int = BROADCAST_MAX_ROWS * 10) -> DataFrame:
+    """Join a side whose measured ``weight`` (rows, or array elements it carries) decides
+    the strategy: broadcast within the bound, otherwise a shuffle sort-merge join."""
+    side = F.broadcast(small) if weight <= max_weight else small.hint("merge")
+    return big.join(side, on, how)
