@@ -204,17 +204,23 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
     """Archive raw records into a table partitioned by topic and UTC event date, each once.
 
     A batch's records are anti-joined with the archive on (topic, event_date,
-    partition, offset); the first two are partition columns, so only the
-    archive partitions the batch touches are read. Copies in later batches and
+    partition, offset). The topics and dates the batch touches (a small set)
+    become partition filters, so only those archive partitions are read. Copies in later batches and
     replayed batches add nothing.
     """
     keys = ["topic", "event_date", "partition", "offset"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = batch.withColumn("event_date", utc_date("timestamp")).distinct()
+        cached = batch.withColumn("event_date", utc_date("timestamp")).distinct().persist()
+        recs = cached
+        touched = recs.select("topic", "event_date").distinct().collect()
         try:
             existing = spark.read.parquet(target).select(*keys)
+            if touched:
+                existing = existing.where(
+                    F.col("topic").isin(sorted({r.topic for r in touched}))
+                    & F.col("event_date").isin(sorted({r.event_date for r in touched})))
             recs = recs.join(existing, keys, "left_anti")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
@@ -224,6 +230,7 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
             (fresh.select("partition", "offset", "key", "value", "timestamp", "timestampType",
                           "topic", "event_date")
              .write.mode("append").partitionBy("topic", "event_date").parquet(target))
+        cached.unpersist()
 
     return run(stream, process, checkpoint, trigger)
 
