@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import checkpointed
+
 
 def _names(cols) -> list[str]:
     return [c for c in cols]
@@ -34,7 +36,7 @@ def number_rows(df: DataFrame, order: Sequence, partition_by: Sequence[str] = ()
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn("_blk", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     blocks = tagged.groupBy("_blk", *group).agg(F.min("_pos").alias("_first"),
                                                 F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_blk")
@@ -139,7 +141,7 @@ def ordered_blocks(df: DataFrame, partition_by: Sequence[str], order: Sequence)
     keys = [*partition_by, *order]
     return (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
             .withColumn("_blk", F.spark_partition_id())
-            .checkpoint(eager=True))
+            .transform(checkpointed))
 
 
 def block_carry(blocks: DataFrame, partition_by: Sequence[str], value: Column, agg, name: str) -> DataFrame:

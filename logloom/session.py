@@ -46,6 +46,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint()`` into the shared working folder: cuts the lineage, and every
+    later use sees the same materialized rows (also after an executor is lost)."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=eager)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared working folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

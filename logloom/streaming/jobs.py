@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_date
-from logloom.session import join_lookup
+from logloom.session import checkpointed, join_lookup
 from logloom.sources.log import COORDINATES
 from logloom.streaming.batches import BatchTable, Progress, query_id, run
 
@@ -189,7 +189,7 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-        fresh = good.checkpoint(eager=True)
+        fresh = checkpointed(good)
         if not fresh.isEmpty():
             fresh.write.mode("append").parquet(store)
         msgs.unpersist()
@@ -225,7 +225,7 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        fresh = recs.checkpoint(eager=True)
+        fresh = checkpointed(recs)
         if not fresh.isEmpty():
             (fresh.select("partition", "offset", "key", "value", "timestamp", "timestampType",
                           "topic", "event_date")
