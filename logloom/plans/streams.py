@@ -33,6 +33,22 @@ def stream_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.partition_report_result(spark, target)
 
 
+def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partition report's side output: one row per micro-batch and partition with the
+    records read and offsets covered, keyed by query and batch id."""
+    target, ckpt = _dirs(spark, "batch-reports")
+    jobs.partition_report_job(_stream(spark, data_dir), target, ckpt)
+    return jobs.batch_reports(spark, target).select("query_id", "batch_id", "topic", "partition", "records",
+                                                    "from_offset", "until_offset")
+
+
+def stream_batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and value bytes per micro-batch, keyed by query and batch id."""
+    target, ckpt = _dirs(spark, "batch-throughput")
+    jobs.throughput_job(_stream(spark, data_dir), target, ckpt)
+    return jobs.batch_throughput(spark, target)
+
+
 def secure_stream_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition report; over Kafka the connection uses caller-supplied trust and key
     stores (:class:`logloom.sources.log.TlsSettings`), which change nothing in the result."""

@@ -75,6 +75,14 @@ def throughput_job(stream: DataFrame, target: str, checkpoint: str, trigger: str
     return run(stream.select(*COORDINATES, "value"), process, checkpoint, trigger)
 
 
+def batch_throughput(spark: SparkSession, target: str) -> DataFrame:
+    """Records and value bytes of each micro-batch, keyed by query and batch id."""
+    rows = BatchTable(f"{target}/throughput").read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "query_id string, batch_id int, records long, value_bytes long")
+    return rows.select("query_id", "batch_id", "records", "value_bytes")
+
+
 def throughput_result(spark: SparkSession, target: str) -> DataFrame:
     rows = BatchTable(f"{target}/throughput").read(spark)
     if rows is None:

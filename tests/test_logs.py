@@ -158,3 +158,17 @@ def test_approx_distinct_and_quantiles(spark):
             lo = min(max(math.floor((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert s[lo - 1] <= v <= s[hi - 1]
+
+
+def test_accumulate_fails_on_repeated_metric_rows(spark):
+    from logloom.operators import ledger as ops
+    from logloom.sources.log import log_table
+    from logloom.sources.tables import read_table
+
+    d = sf_dir("0.01")
+    with pytest.raises(ops.LedgerError):
+        ops.accumulate_topic_metrics(log_table(d).read(spark), read_table(spark, d, "topic_metrics"),
+                                     ["web.access", "payments"]).collect()
+    with pytest.raises(ops.LedgerError):
+        ops.accumulate_topic_metrics(log_table(d).read(spark), read_table(spark, d, "topic_metrics"),
+                                     ["audit.trail"]).collect()
