@@ -46,11 +46,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """``df.checkpoint()`` into the shared working folder: cuts the lineage, and every
-    later use sees the same materialized rows (also after an executor is lost)."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared working folder and read it back.
+
+    This cuts the lineage: every later use sees the same materialized rows,
+    also after an executor is lost, and readers get column pruning and
+    vectorized scans of the stored table.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
