@@ -13,6 +13,7 @@ makes a restart with a new checkpoint continue instead of recounting.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+_BATCH_DIR = re.compile(r"query_id=([^/]+)/batch_id=(-?[0-9]+)/")
 
 
 def query_id(batch: DataFrame) -> str:
@@ -59,30 +61,87 @@ class BatchTable:
         return df.where((F.col("query_id") != qid) | (F.col("batch_id") < batch_id))
 
 
+def batch_dirs(df: DataFrame) -> set[tuple[str, int]]:
+    """The (query id, batch id) partitions holding files of a batch table."""
+    out = set()
+    for f in df.inputFiles():
+        m = _BATCH_DIR.search(f)
+        if m:
+            out.add((m.group(1), int(m.group(2))))
+    return out
+
+
+def _pairs_filter(pairs):
+    cond = None
+    for q, b in pairs:
+        c = (F.col("query_id") == q) & (F.col("batch_id") == b)
+        cond = c if cond is None else cond | c
+    return cond
+
+
 class Progress:
-    """Next offset per log partition, as recorded by earlier batches."""
+    """Next offset per log partition after the batches consumed so far.
+
+    Each batch writes a full snapshot (earlier positions merged with its own),
+    so a batch reads one snapshot per query instead of the whole history.
+    """
 
     def __init__(self, path: str):
         self.table = BatchTable(path)
 
-    def positions(self, spark: SparkSession, qid: str, batch_id: int) -> DataFrame | None:
-        prev = self.table.read_before(spark, qid, batch_id)
-        if prev is None:
+    def _latest_snapshots(self, spark: SparkSession, qid: str, batch_id: int) -> tuple[DataFrame | None,
+                                                                                        dict[str, int]]:
+        df = self.table.read(spark)
+        if df is None:
+            return None, {}
+        latest: dict[str, int] = {}
+        for q, b in batch_dirs(df):
+            if q == qid and b >= batch_id:
+                continue
+            latest[q] = max(latest.get(q, -1), b)
+        if not latest:
+            return None, {}
+        return df.where(_pairs_filter(latest.items())), latest
+
+    def positions(self, spark: SparkSession, qid: str, batch_id: int,
+                  written: BatchTable | None = None) -> DataFrame | None:
+        """Next offset per partition from the latest snapshots; with ``written`` (a table of
+        stored records), batches stored after those snapshots count too, so a crash
+        between storing records and recording progress loses nothing."""
+        snap, latest = self._latest_snapshots(spark, qid, batch_id)
+        parts = []
+        if snap is not None:
+            parts.append(snap.select("topic", "partition", "next_offset"))
+        stored = written.read(spark) if written is not None else None
+        if stored is not None:
+            tail = {(q, b) for q, b in batch_dirs(stored)
+                    if not (q == qid and b >= batch_id) and b > latest.get(q, -1)}
+            if tail:
+                parts.append(stored.where(_pairs_filter(tail)).groupBy("topic", "partition")
+                             .agg((F.max("offset") + 1).alias("next_offset")))
+        if not parts:
             return None
-        return prev.groupBy("topic", "partition").agg(F.max("next_offset").alias("_next"))
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return merged.groupBy("topic", "partition").agg(F.max("next_offset").alias("_next"))
 
-    def new_records(self, batch: DataFrame, qid: str, batch_id: int, *columns) -> DataFrame:
+    def new_records(self, batch: DataFrame, qid: str, batch_id: int, *columns,
+                    written: BatchTable | None = None) -> DataFrame:
         """The batch's records not consumed before, each once."""
         extra = [c for c in columns if not (isinstance(c, str) and c in COORDINATES)]
         recs = batch.select(*COORDINATES, *extra).distinct()
-        pos = self.positions(batch.sparkSession, qid, batch_id)
+        pos = self.positions(batch.sparkSession, qid, batch_id, written)
         if pos is None:
             return recs
         kept = join_lookup(recs, pos, ["topic", "partition"], "left")
         return kept.where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).drop("_next")
 
     def record(self, recs: DataFrame, qid: str, batch_id: int) -> None:
+        """Write the snapshot after this batch: earlier positions merged with its records."""
         nxt = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        pos = self.positions(recs.sparkSession, qid, batch_id)
+        if pos is not None:
+            nxt = (nxt.unionByName(pos.withColumnRenamed("_next", "next_offset"))
+                   .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
         self.table.write(nxt, qid, batch_id)
 
 

@@ -103,28 +103,20 @@ def commit_after_output_job(stream: DataFrame, target: str, checkpoint: str, gro
     """
     report = BatchTable(f"{target}/report")
     committed = BatchTable(f"{target}/committed")
-
-    def positions(spark, qid, batch_id):
-        prev = committed.read_before(spark, qid, batch_id)
-        if prev is None:
-            return None
-        return (prev.where(F.col("consumer_group") == group).groupBy("topic", "partition")
-                .agg(F.max("committed_offset").alias("_next")))
+    progress = Progress(f"{target}/progress")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         qid = query_id(batch)
-        recs = batch.select(*COORDINATES).distinct()
-        pos = positions(batch.sparkSession, qid, batch_id)
-        if pos is not None:
-            recs = (join_lookup(recs, pos, ["topic", "partition"], "left")
-                    .where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).drop("_next"))
+        recs = progress.new_records(batch, qid, batch_id).persist()
         rows = recs.groupBy("topic", "partition").agg(
             F.count(F.lit(1)).alias("records"), F.min("offset").alias("from_offset"),
             (F.max("offset") + 1).alias("until_offset")).persist()
         report.write(rows, qid, batch_id)
         committed.write(rows.select(F.lit(group).alias("consumer_group"), "topic", "partition",
                                     F.col("until_offset").alias("committed_offset")), qid, batch_id)
+        progress.record(recs, qid, batch_id)
         rows.unpersist()
+        recs.unpersist()
 
     return run(stream.select(*COORDINATES), process, checkpoint, trigger)
 
@@ -143,20 +135,21 @@ def commit_after_output_result(spark: SparkSession, target: str) -> DataFrame:
 
 def record_progress_job(stream: DataFrame, target: str, checkpoint: str, trigger: str | None = None):
     """Store each record with its coordinates, decoded; resume each partition after its
-    largest stored offset, so replays and restarts add nothing."""
+    largest stored offset, so replays and restarts add nothing.
+
+    The resume point comes from the latest progress snapshot plus any stored
+    batches written after it, so the stored table is never rescanned whole.
+    """
     store = BatchTable(f"{target}/records")
+    progress = Progress(f"{target}/progress")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         qid = query_id(batch)
-        spark = batch.sparkSession
-        recs = batch.select(*COORDINATES, "key", "value").distinct()
-        prev = store.read_before(spark, qid, batch_id)
-        if prev is not None:
-            resume = prev.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
-            recs = (join_lookup(recs, resume, ["topic", "partition"], "left")
-                    .where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).drop("_next"))
+        recs = progress.new_records(batch, qid, batch_id, "key", "value", written=store).persist()
         store.write(recs.select(*COORDINATES, decode_utf8("key").alias("key"),
                                 decode_utf8("value").alias("value")), qid, batch_id)
+        progress.record(recs, qid, batch_id)
+        recs.unpersist()
 
     return run(stream.select(*COORDINATES, "key", "value"), process, checkpoint, trigger)
 

@@ -118,3 +118,25 @@ def test_partition_transactions_commit_independently(spark, scratch):
     assert got == [("bad", 0, 0, False, None), ("good", 0, 4, True, 104), ("good", 1, 10, True, 104)]
     transactional.txn_partition_job(stream_of(spark, log), connect, os.path.join(scratch, "c2"))
     assert sorted(tuple(r) for r in transactional.partition_result(spark, connect).collect()) == got
+
+
+def test_record_store_counts_batches_stored_without_progress(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from logloom.functions.text import decode_utf8
+    from logloom.streaming.batches import BatchTable
+
+    log = os.path.join(scratch, "log")
+    write_log(spark, log, "a", [("t", 0, o, "k", f"v{o}") for o in range(3)])
+    target = os.path.join(scratch, "out")
+    jobs.record_progress_job(stream_of(spark, log), target, os.path.join(scratch, "c1"))
+    write_log(spark, log, "b", [("t", 0, o, "k", f"v{o}") for o in range(3, 6)])
+    # A crashed run stored file b's records but never recorded its progress.
+    crashed = (spark.read.parquet(os.path.join(log, "b.parquet"))
+               .select("topic", "partition", "offset", decode_utf8("key").alias("key"),
+                       decode_utf8("value").alias("value")))
+    BatchTable(f"{target}/records").write(crashed, "crashed-query", 0)
+    jobs.record_progress_job(stream_of(spark, log), target, os.path.join(scratch, "c2"))
+    rows = jobs.record_progress_result(spark, target)
+    assert rows.count() == 6 and rows.select("offset").distinct().count() == 6
+    assert rows.where(F.col("offset") == 5).first().value == "v5"
