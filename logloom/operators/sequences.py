@@ -149,3 +149,16 @@ def block_carry(blocks: DataFrame, partition_by: Sequence[str], value: Column, a
     per_block = blocks.groupBy("_blk", *partition_by).agg(agg(value).alias("_v"))
     w = Window.partitionBy(*partition_by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     return per_block.select("_blk", *partition_by, agg(F.col("_v")).over(w).alias(name))
+
+
+def number_text_lines(spark, path: str) -> DataFrame:
+    """Read text files at ``path`` and number their lines 0, 1, 2, ... in file order.
+
+    File order is the file path, then the line's position in the file: the
+    split it was read from (``block_start``) and its position in that split.
+    """
+    from logloom.sources.text import text_scan
+
+    lines = text_scan(spark, path)
+    order = [F.col("file_name").asc(), F.col("block_start").asc(), F.col("scan_position").asc()]
+    return number_rows(lines, order, (), "line_no").select("line_no", "file_name", "value")

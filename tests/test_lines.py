@@ -56,3 +56,40 @@ def test_chunks_failed_run_then_rerun(spark, scratch):
     assert manifest.where(F.col("state") == "aborted").count() == 3
     bounds = sorted((r.chunk, r.first_index, r.last_index, r.line_count) for r in committed.collect())
     assert bounds == [(0, 0, 9, 10), (1, 10, 19, 10), (2, 20, 24, 5)]
+
+
+def test_text_files_numbered_in_file_order(spark, scratch):
+    import os
+
+    # Invented log lines spread over three files.
+    files = {"b.log": [f"b{i}" for i in range(700)], "a.log": [f"a{i}" for i in range(1200)],
+             "c.log": ["", "c1", "c2 é"]}
+    for name, rows in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((r.line_no, r.value) for r in sequences.number_text_lines(spark, scratch).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [v for name in sorted(files) for v in files[name]]
+    assert got == list(enumerate(expected))
+
+
+def test_common_friends_property(spark):
+    import itertools
+    import random
+
+    from logloom.operators import graph
+
+    for seed in range(3):
+        rnd = random.Random(seed)
+        sets = {u: set(rnd.sample(range(20), rnd.randint(0, 8))) - {u} for u in range(1, 30)}
+        raw = [f"{u}, " + " ".join(map(str, sorted(fs) * 2)) for u, fs in sets.items()]
+        lines = spark.createDataFrame([(x,) for x in raw + raw[:5]], "value string")
+        lists = graph.parse_friend_lines(lines).lists
+        got = {(r.a, r.b): r.shared
+               for r in graph.common_friends(graph.friend_edges(lists), bucket_users=3).collect()}
+        exp = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2)
+               if sets[a] & sets[b]}
+        assert got == exp
