@@ -245,7 +245,9 @@ WITH l AS {_TXN_LEDGER},
 mc AS (SELECT topic, count(*) AS k, sum(metric) AS metric FROM topic_metrics WHERE topic IS NOT NULL GROUP BY topic),
 r AS (SELECT r.topic, r."partition", r."offset" FROM ({_COORDS}) r
       JOIN l ON r.topic = l.topic AND r."partition" = l.part AND r."offset" >= l.off),
-ok AS (SELECT l.*, coalesce(mc.k, 0) = 1 AS committed FROM l LEFT JOIN mc ON l.topic = mc.topic),
+lc AS (SELECT topic, part, count(*) AS copies FROM l GROUP BY ALL),
+ok AS (SELECT l.*, coalesce(mc.k, 0) = 1 AND lc.copies = 1 AS committed
+       FROM l LEFT JOIN mc ON l.topic = mc.topic JOIN lc ON l.topic = lc.topic AND l.part = lc.part),
 c AS (SELECT r.topic, count(*) AS n FROM r JOIN ok ON r.topic = ok.topic AND r."partition" = ok.part
       WHERE ok.committed GROUP BY r.topic)
 SELECT ok.topic, ok.part,

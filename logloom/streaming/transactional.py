@@ -14,8 +14,9 @@ micro-batch:
 
 ``txn_batch_job`` commits one transaction per micro-batch on the driver.
 ``txn_partition_job`` commits one transaction per log partition on the
-executors, so one partition can commit while another fails; failures are
-recorded in ``txn_failures``.
+executors, so one partition can commit while another fails; failures (a
+topic without exactly one counter, a partition whose ledger row is repeated)
+are recorded in ``txn_failures``.
 
 ``connect`` is a picklable zero-argument function returning a DB-API
 connection (``sqlite3`` here, a PostgreSQL driver on a cluster).
@@ -191,8 +192,7 @@ def txn_partition_job(stream: DataFrame, connect: Callable, checkpoint: str, tri
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = stream.sparkSession
-    ledger = read_ledger(connect)
-    check_ledger(ledger, {}, ())
+    ledger = sorted(set(read_ledger(connect)))
     starts = ledger_frame(spark, ledger).withColumnRenamed("off", "_start")
     assigned = (stream.select(*COORDINATES).join(F.broadcast(starts), ["topic", "partition"])
                 .where(F.col("offset") >= F.col("_start")).drop("_start"))
@@ -200,7 +200,7 @@ def txn_partition_job(stream: DataFrame, connect: Callable, checkpoint: str, tri
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        current = ledger_frame(s, read_ledger(connect))
+        current = ledger_frame(s, sorted(set(read_ledger(connect))))
         counts = metric_row_counts(connect)
         metric_rows = s.createDataFrame(list(counts.items()) or [("", 0)], "topic string, metric_rows long")
         summary = (consumed_summary(batch, current)
