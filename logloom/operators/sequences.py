@@ -5,8 +5,9 @@ Numbering in a total order is a prefix sum. Doing it with an unpartitioned
 group does the same for that group. Here rows are range-partitioned on
 (group, order) so a large group spreads over many tasks; each task numbers
 its contiguous block locally, and a small table of block sizes supplies each
-block's starting number. The tagged blocks are checkpointed once, so the
-block sizes and the rows they number come from the same materialized data.
+block's starting number. The tagged blocks are written once as a table in
+the shared working folder, so the block sizes and the rows they number come
+from the same materialized data, also after an executor is lost.
 """
 
 from __future__ import annotations
@@ -19,10 +20,6 @@ from pyspark.sql import functions as F
 from logloom.session import checkpointed
 
 
-def _names(cols) -> list[str]:
-    return [c for c in cols]
-
-
 def number_rows(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (),
                 name: str = "row_index") -> DataFrame:
     """Add ``name``: 0, 1, 2, ... in ``order`` within each ``partition_by`` group.
@@ -31,7 +28,7 @@ def number_rows(df: DataFrame, order: Sequence, partition_by: Sequence[str] = ()
     numbering does not depend on how the input is split. Null group values
     form their own group.
     """
-    group = _names(partition_by)
+    group = list(partition_by)
     keys = [*group, *order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn("_blk", F.spark_partition_id())
