@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_date
-from logloom.session import checkpointed, join_lookup
+from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 from logloom.streaming.batches import BatchTable, Progress, query_id, run
 
@@ -172,8 +172,9 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
 
     The message text is the key (exact comparison). Null values and messages
     longer than ``max_chars`` characters go to ``quarantine`` with their
-    coordinates. New rows are checkpointed before they are appended to the
-    table they were compared with; existing rows are never touched.
+    coordinates. The store's files are listed when the batch is planned and
+    new files only appear when the append commits, so the comparison never
+    sees the rows being added; existing rows are never touched.
     """
     bad = BatchTable(quarantine)
 
@@ -190,9 +191,10 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-        fresh = checkpointed(good)
+        fresh = good.persist()
         if not fresh.isEmpty():
             fresh.write.mode("append").parquet(store)
+        fresh.unpersist()
         msgs.unpersist()
 
     return run(stream.select(*COORDINATES, "value"), process, checkpoint, trigger)
@@ -206,8 +208,8 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
 
     A batch's records are anti-joined with the archive on (topic, event_date,
     partition, offset). The topics and dates the batch touches (a small set)
-    become partition filters, so only those archive partitions are read. Copies in later batches and
-    replayed batches add nothing.
+    become partition filters, so only those archive partitions are read.
+    Copies in later batches and replayed batches add nothing.
     """
     keys = ["topic", "event_date", "partition", "offset"]
 
@@ -226,11 +228,8 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        fresh = checkpointed(recs)
-        if not fresh.isEmpty():
-            (fresh.select("partition", "offset", "key", "value", "timestamp", "timestampType",
-                          "topic", "event_date")
-             .write.mode("append").partitionBy("topic", "event_date").parquet(target))
+        (recs.select("partition", "offset", "key", "value", "timestamp", "timestampType", "topic", "event_date")
+         .write.mode("append").partitionBy("topic", "event_date").parquet(target))
         cached.unpersist()
 
     return run(stream, process, checkpoint, trigger)
