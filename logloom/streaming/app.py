@@ -14,20 +14,24 @@ checkpoints.
 
 Run with ``spark-submit -m logloom.streaming.app JOB CONFIG``; JOB is one of
 ``partition-report``, ``throughput``, ``commit-after-output``,
-``record-progress``, ``archive``.
+``record-progress``, ``archive``, ``message-store`` (needs ``store`` and
+``quarantine``), ``txn-batch`` and ``txn-partition`` (need ``connect``: a
+``module:function`` returning a DB-API connection, or ``{"sqlite": path}``).
 """
 
 from __future__ import annotations
 
+import importlib
 import json
 import os
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from logloom.sources.log import KafkaLog, LogTable, TlsSettings
-from logloom.streaming import jobs
+from logloom.streaming import jobs, transactional
+from logloom.streaming.transactional import SqliteConnect
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,9 @@ class StreamSettings:
     start: str = "earliest"
     tls: TlsSettings | None = None
     group: str = "report-group"
+    store: str | None = None
+    quarantine: str | None = None
+    connect: object = field(default=None, repr=False)
 
     @classmethod
     def from_mapping(cls, conf: dict) -> StreamSettings:
@@ -56,7 +63,18 @@ class StreamSettings:
         return cls(checkpoint=conf["checkpoint"], target=conf["target"], brokers=conf.get("brokers"),
                    topics=tuple(conf.get("topics", ())), log_table=conf.get("log_table"),
                    log_glob=conf.get("log_glob"), trigger=conf.get("trigger", "5 seconds"),
-                   start=conf.get("start", "earliest"), tls=tls, group=conf.get("group", "report-group"))
+                   start=conf.get("start", "earliest"), tls=tls, group=conf.get("group", "report-group"),
+                   store=conf.get("store"), quarantine=conf.get("quarantine"),
+                   connect=conf.get("connect"))
+
+    def connection_factory(self):
+        """The configured DB-API connection factory."""
+        if isinstance(self.connect, dict) and "sqlite" in self.connect:
+            return SqliteConnect(self.connect["sqlite"])
+        if isinstance(self.connect, str) and ":" in self.connect:
+            module, name = self.connect.split(":", 1)
+            return getattr(importlib.import_module(module), name)
+        raise ValueError("configure connect as module:function or {\"sqlite\": path}")
 
     def source(self):
         if self.brokers:
@@ -73,6 +91,12 @@ JOBS = {
                                                                       s.trigger),
     "record-progress": lambda s, st: jobs.record_progress_job(st, s.target, s.checkpoint, s.trigger),
     "archive": lambda s, st: jobs.archive_job(st, s.target, s.checkpoint, s.trigger),
+    "message-store": lambda s, st: jobs.idempotent_messages_job(st, s.store, s.quarantine, s.checkpoint,
+                                                                s.trigger),
+    "txn-batch": lambda s, st: transactional.txn_batch_job(st, s.connection_factory(), s.topics, s.checkpoint,
+                                                           s.trigger),
+    "txn-partition": lambda s, st: transactional.txn_partition_job(st, s.connection_factory(), s.checkpoint,
+                                                                   s.trigger),
 }
 
 

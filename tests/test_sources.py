@@ -47,3 +47,20 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, data01):
         plan = buf.getvalue()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_app_runs_a_configured_job(spark, data01, scratch, monkeypatch):
+    import os
+
+    from logloom.streaming import app, jobs
+
+    conf = {"checkpoint": os.path.join(scratch, "c"), "target": os.path.join(scratch, "t"),
+            "log_table": data01, "log_glob": "log_records.parquet", "trigger": None}
+    path = os.path.join(scratch, "conf.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(conf, fh)
+    app.main(["throughput", path])
+    row = jobs.throughput_result(spark, conf["target"]).first()
+    assert row.records > 0 and row.value_bytes > 0
+    settings = app.StreamSettings.from_mapping({**conf, "connect": {"sqlite": os.path.join(scratch, "x.db")}})
+    assert callable(settings.connection_factory())
