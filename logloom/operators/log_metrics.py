@@ -189,3 +189,20 @@ def offset_holes(log: DataFrame) -> DataFrame:
                     F.col("offset").alias("hole_until"),
                     (F.col("offset") - prev - 1).alias("missing"))
             .distinct())
+
+
+def key_churn_hourly(log: DataFrame) -> DataFrame:
+    """Per topic and UTC hour: active non-null keys, those seen for the first time in that
+    hour, and those seen in an earlier hour (keys as raw bytes).
+
+    Built from one row per (topic, key, hour), aggregated map-side, so a hot
+    key costs one row per hour and task.
+    """
+    active = (log.where(F.col("key").isNotNull())
+              .select("topic", "key", epoch_hour("timestamp").alias("hour_start")).distinct())
+    first = active.groupBy("topic", "key").agg(F.min("hour_start").alias("first_hour"))
+    return (active.join(first, ["topic", "key"])
+            .groupBy("topic", "hour_start")
+            .agg(F.count(F.lit(1)).alias("active_keys"),
+                 F.count_if(F.col("hour_start") == F.col("first_hour")).alias("new_keys"),
+                 F.count_if(F.col("hour_start") > F.col("first_hour")).alias("returning_keys")))

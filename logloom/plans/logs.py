@@ -94,6 +94,11 @@ def offset_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.offset_holes(_log(spark, data_dir))
 
 
+def key_churn_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour: active keys, keys new in that hour and returning keys."""
+    return lm.key_churn_hourly(_log(spark, data_dir))
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per topic."""
     return sketches.approx_distinct_keys(_log(spark, data_dir))
@@ -174,3 +179,13 @@ FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "of
       FROM ({_COORDS}))
 WHERE "offset" - prev > 1
 """
+
+KEY_CHURN_HOURLY_SQL = """
+WITH a AS (SELECT DISTINCT topic, key, date_trunc('hour', "timestamp") AS hour_start
+           FROM log_records WHERE key IS NOT NULL),
+f AS (SELECT topic, key, min(hour_start) AS first_hour FROM a GROUP BY ALL)
+SELECT a.topic, a.hour_start, count(*) AS active_keys,
+       count(*) FILTER (WHERE a.hour_start = f.first_hour) AS new_keys,
+       count(*) FILTER (WHERE a.hour_start > f.first_hour) AS returning_keys
+FROM a JOIN f ON a.topic = f.topic AND a.key = f.key GROUP BY a.topic, a.hour_start
+"""

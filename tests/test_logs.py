@@ -25,6 +25,8 @@ SQL_CASES = [
     (ledger_plans.consumer_lag, ledger_plans.CONSUMER_LAG_SQL),
     (ledger_plans.metric_ledger_audit, ledger_plans.METRIC_LEDGER_AUDIT_SQL),
     (ledger_plans.bounded_offset_read, ledger_plans.BOUNDED_OFFSET_READ_SQL),
+    (ledger_plans.consumer_time_lag, ledger_plans.CONSUMER_TIME_LAG_SQL),
+    (plans.key_churn_hourly, plans.KEY_CHURN_HOURLY_SQL),
 ]
 
 
