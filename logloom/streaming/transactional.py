@@ -14,7 +14,8 @@ micro-batch:
 
 ``txn_batch_job`` commits one transaction per micro-batch on the driver.
 ``txn_partition_job`` commits one transaction per log partition on the
-executors, so one partition can commit while another fails; failures (a
+executors, so one partition can commit while another fails. A retried task
+finds its partition already at the new offset and skips it. Failures (a
 topic without exactly one counter, a partition whose ledger row is repeated)
 are recorded in ``txn_failures``.
 
@@ -163,6 +164,12 @@ def txn_batch_job(stream: DataFrame, connect: Callable, topics: Iterable[str], c
     return run(assigned, process, checkpoint, trigger)
 
 
+def _already_applied(con, topic: str, part: int, next_off: int) -> bool:
+    """True when a previous attempt of this task already committed the partition's update."""
+    rows = con.execute("SELECT off FROM txn_offsets WHERE topic = ? AND part = ?", (topic, part)).fetchall()
+    return len(rows) == 1 and rows[0][0] == next_off
+
+
 def _commit_partitions(connect: Callable):
     def commit(rows) -> None:
         con = connect()
@@ -171,6 +178,8 @@ def _commit_partitions(connect: Callable):
                 try:
                     if r.metric_rows != 1:
                         raise TransactionError(f"topic has {r.metric_rows} metric rows")
+                    if _already_applied(con, r.topic, r.partition, r.next_off):
+                        continue
                     _commit(con, [(r.topic, r.partition, r.off, r.records, r.next_off)])
                     con.commit()
                 except Exception as exc:

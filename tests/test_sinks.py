@@ -140,3 +140,15 @@ def test_record_store_counts_batches_stored_without_progress(spark, scratch):
     rows = jobs.record_progress_result(spark, target)
     assert rows.count() == 6 and rows.select("offset").distinct().count() == 6
     assert rows.where(F.col("offset") == 5).first().value == "v5"
+
+
+def test_retried_partition_commit_is_a_no_op(spark, scratch):
+    from pyspark.sql import Row
+
+    connect = seed_store(scratch, [("good", 0, 0)], [("good", 100)])
+    commit = transactional._commit_partitions(connect)
+    row = Row(topic="good", partition=0, off=0, records=4, next_off=4, metric_rows=1)
+    commit([row])
+    commit([row])  # the same task attempted again after its commit
+    assert state(connect) == ([("good", 0, 4)], [("good", 104)])
+    assert transactional._fetch(connect, "SELECT count(*) FROM txn_failures") == [(0,)]
