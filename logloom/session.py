@@ -12,9 +12,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES) -> int:
+    """Shuffle partitions so each holds about ``partition_bytes`` of input (at least 8, at
+    most 100,000); adaptive execution then coalesces small ones and splits skewed ones."""
+    return int(min(max(8, -(-input_bytes // partition_bytes)), 100_000))
+
+
 def build_session(app: str = "logloom", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and UTC time."""
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None) -> SparkSession:
+    """A session with adaptive execution, skew-join splitting and UTC time.
+
+    ``input_bytes`` (the size of the largest table a job reads) sizes the
+    shuffle partitions when ``shuffle_partitions`` is not given.
+    """
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -22,6 +38,8 @@ def build_session(app: str = "logloom", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
+               .config("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
