@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, is_valid_utf8, record_line
-from logloom.operators.sequences import block_carry, ordered_blocks
+from logloom.operators.sequences import MAX_GROUP_ROWS, block_carry, largest_group, ordered_blocks
 from logloom.sources.ledger import usable_ledger
 from logloom.sources.log import COORDINATES
 
@@ -152,39 +152,55 @@ def new_messages(log: DataFrame, stored: DataFrame, column: str = "msg") -> Data
     return msgs.join(stored.select(F.col(column).alias("msg")), "msg", "left_anti")
 
 
-def late_records(log: DataFrame, delay_seconds: float = 0.0) -> DataFrame:
+def late_records(log: DataFrame, delay_seconds: float = 0.0, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Records whose timestamp is more than ``delay_seconds`` behind the greatest timestamp
     of a lower offset in the same partition.
 
-    The running maximum is a prefix scan over each partition's offsets, done
-    over range-partitioned blocks so a very large partition is spread over
-    many tasks.
+    The running maximum is a prefix scan over each partition's offsets. When a
+    log partition is larger than one task should sort, the scan runs over
+    range-partitioned blocks with a carry from earlier blocks, so a very large
+    partition is spread over many tasks.
     """
     part = ["topic", "partition"]
-    blocks = ordered_blocks(log.select(*COORDINATES, "timestamp"), part, [F.col("offset")])
-    inner = (Window.partitionBy("_blk", *part).orderBy("offset")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    carry = block_carry(blocks, part, F.col("timestamp"), F.max, "_carry")
-    scanned = blocks.withColumn("_prev", F.max("timestamp").over(inner))
-    joined = scanned.join(carry, ["_blk", *part])
-    earlier = F.greatest("_prev", "_carry")
-    micros = F.unix_micros(earlier) - F.unix_micros("timestamp")
-    return (joined.where(micros > F.lit(int(round(delay_seconds * 1_000_000))))
-            .select(*COORDINATES, "timestamp", earlier.alias("max_earlier_timestamp"),
+    recs = log.select(*COORDINATES, "timestamp")
+    if largest_group(recs, part) <= max_group_rows:
+        w = Window.partitionBy(*part).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+        scanned = recs.withColumn("_earlier", F.max("timestamp").over(w))
+    else:
+        blocks = ordered_blocks(recs, part, [F.col("offset")])
+        inner = (Window.partitionBy("_blk", *part).orderBy("offset")
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        carry = block_carry(blocks, part, F.col("timestamp"), F.max, "_carry")
+        scanned = (blocks.withColumn("_prev", F.max("timestamp").over(inner))
+                   .join(carry, ["_blk", *part])
+                   .withColumn("_earlier", F.greatest("_prev", "_carry")))
+    micros = F.unix_micros("_earlier") - F.unix_micros("timestamp")
+    return (scanned.where(micros > F.lit(int(round(delay_seconds * 1_000_000))))
+            .select(*COORDINATES, "timestamp", F.col("_earlier").alias("max_earlier_timestamp"),
                     (micros / F.lit(1_000_000.0)).alias("lateness_seconds"))
             .distinct())
 
 
-def offset_holes(log: DataFrame) -> DataFrame:
-    """Runs of missing offsets between each partition's first and last record."""
+def offset_holes(log: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Runs of missing offsets between each partition's first and last record.
+
+    The previous offset comes from a window per log partition, or, for a
+    partition larger than one task should sort, from range-partitioned blocks
+    with the last offset of the earlier blocks carried in.
+    """
     part = ["topic", "partition"]
-    blocks = ordered_blocks(log.select(*COORDINATES), part, [F.col("offset")])
-    inner = Window.partitionBy("_blk", *part).orderBy("offset")
-    carry = block_carry(blocks, part, F.col("offset"), F.max, "_carry")
-    scanned = blocks.withColumn("_prev", F.lag("offset").over(inner))
-    prev = F.coalesce("_prev", "_carry")
-    return (scanned.join(carry, ["_blk", *part])
-            .where(F.col("offset") - prev > 1)
+    recs = log.select(*COORDINATES)
+    if largest_group(recs, part) <= max_group_rows:
+        scanned = recs.withColumn("_p", F.lag("offset").over(Window.partitionBy(*part).orderBy("offset")))
+    else:
+        blocks = ordered_blocks(recs, part, [F.col("offset")])
+        inner = Window.partitionBy("_blk", *part).orderBy("offset")
+        carry = block_carry(blocks, part, F.col("offset"), F.max, "_carry")
+        scanned = (blocks.withColumn("_prev", F.lag("offset").over(inner))
+                   .join(carry, ["_blk", *part])
+                   .withColumn("_p", F.coalesce("_prev", "_carry")))
+    prev = F.col("_p")
+    return (scanned.where(F.col("offset") - prev > 1)
             .select("topic", "partition", (prev + 1).alias("hole_from"),
                     F.col("offset").alias("hole_until"),
                     (F.col("offset") - prev - 1).alias("missing"))

@@ -8,6 +8,10 @@ its contiguous block locally, and a small table of block sizes supplies each
 block's starting number. The tagged blocks are written once as a table in
 the shared working folder, so the block sizes and the rows they number come
 from the same materialized data, also after an executor is lost.
+
+The largest group is measured first (a partial aggregation over the group
+columns). When it fits one task (``MAX_GROUP_ROWS``), a plain window is the
+cheaper plan and is used instead.
 """
 
 from __future__ import annotations
@@ -20,15 +24,32 @@ from pyspark.sql import functions as F
 from logloom.session import checkpointed
 
 
+# Rows a single task may sort for one window group; larger groups are split into blocks.
+MAX_GROUP_ROWS = 5_000_000
+
+
+def largest_group(df: DataFrame, partition_by: Sequence[str]) -> int:
+    """Rows in the largest ``partition_by`` group (all rows when there is no group)."""
+    group = list(partition_by)
+    if not group:
+        return df.count()
+    return df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
 def number_rows(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (),
-                name: str = "row_index") -> DataFrame:
+                name: str = "row_index", max_group_rows: int = MAX_GROUP_ROWS,
+                largest: int | None = None) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... in ``order`` within each ``partition_by`` group.
 
     ``order`` must be a total order within a group (ties broken), so the
     numbering does not depend on how the input is split. Null group values
-    form their own group.
+    form their own group. ``largest`` is the size of the largest group when
+    already known.
     """
     group = list(partition_by)
+    if (largest if largest is not None else largest_group(df, group)) <= max_group_rows:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     keys = [*group, *order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = (ranged.withColumn("_blk", F.spark_partition_id())
@@ -62,9 +83,9 @@ def file_order() -> list[Column]:
     return [F.col("file_name").asc(), F.col("byte_offset").asc()]
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``line_no`` 0, 1, 2, ... over all distinct lines in file order."""
-    numbered = number_rows(distinct_lines(lines), file_order(), (), "line_no")
+    numbered = number_rows(distinct_lines(lines), file_order(), (), "line_no", max_group_rows)
     return numbered.select("line_no", "file_name", "byte_offset", "value")
 
 
@@ -148,7 +169,7 @@ def block_carry(blocks: DataFrame, partition_by: Sequence[str], value: Column, a
     return per_block.select("_blk", *partition_by, agg(F.col("_v")).over(w).alias(name))
 
 
-def number_text_lines(spark, path: str) -> DataFrame:
+def number_text_lines(spark, path: str, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Read text files at ``path`` and number their lines 0, 1, 2, ... in file order.
 
     File order is the file path, then the line's position in the file: the
@@ -158,4 +179,4 @@ def number_text_lines(spark, path: str) -> DataFrame:
 
     lines = text_scan(spark, path)
     order = [F.col("file_name").asc(), F.col("block_start").asc(), F.col("scan_position").asc()]
-    return number_rows(lines, order, (), "line_no").select("line_no", "file_name", "value")
+    return number_rows(lines, order, (), "line_no", max_group_rows).select("line_no", "file_name", "value")

@@ -31,7 +31,8 @@ def test_numbering_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(f"f{i % 3}", i * 10, f"line {i}") for i in range(500)],
                                "file_name string, byte_offset long, value string")
     a = {tuple(r) for r in sequences.number_lines(df).collect()}
-    b = {tuple(r) for r in sequences.number_lines(df.repartition(17).union(df.limit(50))).collect()}
+    b = {tuple(r) for r in sequences.number_lines(df.repartition(17).union(df.limit(50)),
+                                                  max_group_rows=0).collect()}
     assert a == b and sorted(r[0] for r in a) == list(range(500))
 
 
@@ -69,7 +70,8 @@ def test_text_files_numbered_in_file_order(spark, scratch):
             fh.write("\n".join(rows) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = sorted((r.line_no, r.value) for r in sequences.number_text_lines(spark, scratch).collect())
+        got = sorted((r.line_no, r.value)
+                     for r in sequences.number_text_lines(spark, scratch, max_group_rows=0).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [v for name in sorted(files) for v in files[name]]

@@ -174,3 +174,14 @@ def test_accumulate_fails_on_repeated_metric_rows(spark):
     with pytest.raises(ops.LedgerError):
         ops.accumulate_topic_metrics(log_table(d).read(spark), read_table(spark, d, "topic_metrics"),
                                      ["audit.trail"]).collect()
+
+
+@pytest.mark.parametrize("which", ["0.01", "odd"])
+def test_block_scans_match_sql(spark, which):
+    from logloom.operators import log_metrics as lm
+    from logloom.sources.log import log_table
+
+    d = sf_dir(which) if which != "odd" else odd_dir()
+    log = log_table(d).read(spark)
+    assert_same(lm.late_records(log, 0.0, max_group_rows=0), duck(d), plans.LATE_RECORDS_SQL)
+    assert_same(lm.offset_holes(log, max_group_rows=0), duck(d), plans.OFFSET_HOLES_SQL)

@@ -11,12 +11,13 @@ rows_strategy = st.lists(
     min_size=1, max_size=60, unique_by=lambda r: r[1] * 1000 + r[2] * 7 + hash(r[0]) % 97)
 
 
-@settings(max_examples=6, deadline=None)
-@given(rows=rows_strategy, parts=st.integers(1, 7))
-def test_number_rows_matches_sorted_enumeration(spark, rows, parts):
+@settings(max_examples=8, deadline=None)
+@given(rows=rows_strategy, parts=st.integers(1, 7), blocked=st.booleans())
+def test_number_rows_matches_sorted_enumeration(spark, rows, parts, blocked):
     data = [(g, k, v, i) for i, (g, k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, k int, v int, id long").repartition(parts)
-    out = sequences.number_rows(df, [F.col("k").asc(), F.col("v").desc(), F.col("id").asc()], ["g"], "n")
+    out = sequences.number_rows(df, [F.col("k").asc(), F.col("v").desc(), F.col("id").asc()], ["g"], "n",
+                                max_group_rows=0 if blocked else 10**6)
     got = {r.id: r.n for r in out.collect()}
     expected = {}
     for g in {r[0] for r in data}:
