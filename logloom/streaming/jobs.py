@@ -209,7 +209,9 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
     A batch's records are anti-joined with the archive on (topic, event_date,
     partition, offset). The topics and dates the batch touches (a small set)
     become partition filters, so only those archive partitions are read.
-    Copies in later batches and replayed batches add nothing.
+    Copies in later batches and replayed batches add nothing. Rows are
+    rebalanced by (topic, event_date) before the write, so each archive
+    partition gets few, evenly sized files even when one topic dominates.
     """
     keys = ["topic", "event_date", "partition", "offset"]
 
@@ -229,6 +231,7 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         (recs.select("partition", "offset", "key", "value", "timestamp", "timestampType", "topic", "event_date")
+         .hint("rebalance", "topic", "event_date")
          .write.mode("append").partitionBy("topic", "event_date").parquet(target))
         cached.unpersist()
 
