@@ -152,3 +152,21 @@ def test_retried_partition_commit_is_a_no_op(spark, scratch):
     commit([row])  # the same task attempted again after its commit
     assert state(connect) == ([("good", 0, 4)], [("good", 104)])
     assert transactional._fetch(connect, "SELECT count(*) FROM txn_failures") == [(0,)]
+
+
+def test_commit_after_output_replays_rather_than_loses(spark, scratch):
+    from logloom.streaming.batches import BatchTable
+
+    log = os.path.join(scratch, "log")
+    write_log(spark, log, "a", [("t", 0, o, "k", "v") for o in range(4)] + [("t", 1, 0, "k", "v")])
+    target = os.path.join(scratch, "out")
+    # A crashed run wrote its report but never recorded the group's progress.
+    early = spark.createDataFrame([("t", 0, 4, 0, 4)], "topic string, partition int, records long, "
+                                                     "from_offset long, until_offset long")
+    BatchTable(f"{target}/report").write(early, "crashed-query", 0)
+    jobs.commit_after_output_job(stream_of(spark, log), target, os.path.join(scratch, "c"), group="g")
+    got = sorted(tuple(r) for r in jobs.commit_after_output_result(spark, target).collect())
+    assert got == [("g", "t", 0, 4), ("g", "t", 1, 1)]
+    reports = BatchTable(f"{target}/report").read(spark)
+    assert reports.where("query_id = 'crashed-query'").count() == 1
+    assert reports.where("query_id != 'crashed-query'").count() == 2
