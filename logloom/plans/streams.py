@@ -134,11 +134,12 @@ def approx_distinct_keys_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 
 def idempotent_message_sink(spark: SparkSession, data_dir: str, store: str, quarantine: str,
                             checkpoint: str | None = None) -> DataFrame:
-    """Add the log's messages to the message store at ``store`` unless already stored;
-    returns the store afterwards."""
+    """Add the log's messages to the message store at ``store`` (created with
+    :func:`logloom.streaming.jobs.init_message_store`) unless already stored; returns the
+    store afterwards."""
     ckpt = checkpoint or _dirs(spark, "idempotent-store")[1]
     jobs.idempotent_messages_job(_stream(spark, data_dir), store, quarantine, ckpt)
-    return spark.read.parquet(store).select("msg")
+    return jobs.read_message_store(spark, store)
 
 
 DEFAULT_TOPICS = ("web.access", "user.activity", "metrics.host")

@@ -164,6 +164,23 @@ def record_progress_result(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- idempotent message store
 
 MAX_MESSAGE_CHARS = 255
+# Hash buckets of the message store: a micro-batch reads only the buckets its messages fall in.
+STORE_BUCKETS = 256
+
+
+def store_bucket(msg) -> F.Column:
+    return F.pmod(F.xxhash64(msg), F.lit(STORE_BUCKETS)).cast("int")
+
+
+def init_message_store(messages: DataFrame, store: str) -> None:
+    """Create the message store at ``store`` from existing messages (column ``msg``),
+    laid out in hash buckets of the message text."""
+    (messages.select("msg").distinct().withColumn("bucket", store_bucket(F.col("msg")))
+     .write.partitionBy("bucket").parquet(store))
+
+
+def read_message_store(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(store).select("msg")
 
 
 def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, checkpoint: str,
@@ -172,9 +189,11 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
 
     The message text is the key (exact comparison). Null values and messages
     longer than ``max_chars`` characters go to ``quarantine`` with their
-    coordinates. The store's files are listed when the batch is planned and
-    new files only appear when the append commits, so the comparison never
-    sees the rows being added; existing rows are never touched.
+    coordinates. The store is partitioned by a hash bucket of the text, so a
+    batch is compared only with the buckets its messages fall in. The store's
+    files are listed when the batch is planned and new files only appear when
+    the append commits, so the comparison never sees the rows being added;
+    existing rows are never touched.
     """
     bad = BatchTable(quarantine)
 
@@ -184,17 +203,19 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
         msgs = batch.select(*COORDINATES, decode_utf8("value").alias("msg")).persist()
         reason = F.when(F.col("msg").isNull(), "null value").when(F.length("msg") > max_chars, "too long")
         bad.write(msgs.withColumn("reason", reason).where(F.col("reason").isNotNull()), qid, batch_id)
-        good = msgs.where(F.col("msg").isNotNull() & (F.length("msg") <= max_chars)).select("msg").distinct()
-        try:
-            stored = spark.read.parquet(store).select("msg")
-            good = good.join(stored, "msg", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-        fresh = good.persist()
-        if not fresh.isEmpty():
-            fresh.write.mode("append").parquet(store)
-        fresh.unpersist()
+        good = (msgs.where(F.col("msg").isNotNull() & (F.length("msg") <= max_chars)).select("msg").distinct()
+                .withColumn("bucket", store_bucket(F.col("msg")))).persist()
+        buckets = sorted(r.bucket for r in good.select("bucket").distinct().collect())
+        fresh = good
+        if buckets:
+            try:
+                stored = spark.read.parquet(store).where(F.col("bucket").isin(buckets)).select("bucket", "msg")
+                fresh = good.join(stored, ["bucket", "msg"], "left_anti")
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+            fresh.select("msg", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+        good.unpersist()
         msgs.unpersist()
 
     return run(stream.select(*COORDINATES, "value"), process, checkpoint, trigger)

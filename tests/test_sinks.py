@@ -36,15 +36,15 @@ def test_idempotent_store_survives_replays(spark, scratch):
     write_log(spark, log, "a", [("t", 0, 0, "k", "hello"), ("t", 0, 1, "k", "Hello"), ("t", 0, 2, "k", None),
                                 ("t", 1, 0, None, "x" * 256), ("t", 1, 1, "k", "old"), ("t", 1, 2, "k", "hello")])
     store, bad = os.path.join(scratch, "store"), os.path.join(scratch, "bad")
-    spark.createDataFrame([("old",), ("hello ",)], "msg string").write.parquet(store)
+    jobs.init_message_store(spark.createDataFrame([("old",), ("hello ",)], "msg string"), store)
     jobs.idempotent_messages_job(stream_of(spark, log), store, bad, os.path.join(scratch, "c1"))
-    got = sorted(r.msg for r in spark.read.parquet(store).collect())
+    got = sorted(r.msg for r in jobs.read_message_store(spark, store).collect())
     assert got == ["Hello", "hello", "hello ", "old"]
     reasons = sorted(r.reason for r in spark.read.parquet(bad).collect())
     assert reasons == ["null value", "too long"]
     # Replaying the whole log under a new checkpoint changes nothing.
     jobs.idempotent_messages_job(stream_of(spark, log), store, bad, os.path.join(scratch, "c2"))
-    assert sorted(r.msg for r in spark.read.parquet(store).collect()) == got
+    assert sorted(r.msg for r in jobs.read_message_store(spark, store).collect()) == got
 
 
 def test_record_store_resumes_after_last_offset(spark, scratch):
