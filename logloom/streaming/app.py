@@ -76,7 +76,12 @@ class StreamSettings:
             return getattr(importlib.import_module(module), name)
         raise ValueError("configure connect as module:function or {\"sqlite\": path}")
 
-    def source(self):
+    def source(self, ledger: list[tuple[str, int, int]] | None = None):
+        """The log source; with ``ledger`` rows over Kafka, only those partitions are
+        assigned, each starting at its stored offset."""
+        if self.brokers and ledger:
+            return KafkaLog(brokers=self.brokers, assign=tuple((t, p) for t, p, _ in ledger),
+                            start={(t, p): o for t, p, o in ledger}, tls=self.tls)
         if self.brokers:
             return KafkaLog(brokers=self.brokers, topics=self.topics, start=self.start, tls=self.tls)
         if not self.log_table:
@@ -105,7 +110,11 @@ def main(argv: list[str]) -> None:
     with open(path, encoding="utf-8") as fh:
         settings = StreamSettings.from_mapping(json.load(fh))
     spark = SparkSession.builder.appName(f"logloom-{job}").getOrCreate()
-    stream = settings.source().read_stream(spark)
+    ledger = None
+    if job.startswith("txn-"):
+        topics = settings.topics if job == "txn-batch" else None
+        ledger = sorted(set(transactional.read_ledger(settings.connection_factory(), topics)))
+    stream = settings.source(ledger).read_stream(spark)
     query = JOBS[job](settings, stream)
     if settings.trigger:
         query.awaitTermination()

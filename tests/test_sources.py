@@ -64,3 +64,13 @@ def test_app_runs_a_configured_job(spark, data01, scratch, monkeypatch):
     assert row.records > 0 and row.value_bytes > 0
     settings = app.StreamSettings.from_mapping({**conf, "connect": {"sqlite": os.path.join(scratch, "x.db")}})
     assert callable(settings.connection_factory())
+
+
+def test_ledger_assigns_kafka_partitions():
+    from logloom.streaming.app import StreamSettings
+
+    settings = StreamSettings.from_mapping({"checkpoint": "/c", "target": "/t", "brokers": "h:9092",
+                                            "topics": ["a"]})
+    opts = settings.source([("a", 0, 17), ("a", 3, 0)]).options()
+    assert json.loads(opts["assign"]) == {"a": [0, 3]}
+    assert json.loads(opts["startingOffsets"]) == {"a": {"0": 17, "3": 0}}
