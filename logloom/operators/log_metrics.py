@@ -106,22 +106,33 @@ def key_counts(log: DataFrame) -> DataFrame:
     return distinct_records(log, "key").groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
 
 
+def key_counts_with_totals(log: DataFrame) -> DataFrame:
+    """Per (topic, key) counts with the topic's total records beside them (null keys count
+    in the total), from one ``rollup`` over the de-duplicated records."""
+    recs = distinct_records(log, "key")
+    rolled = (recs.rollup("topic", "key")
+              .agg(F.count(F.lit(1)).alias("records"), F.grouping_id().alias("_level"))
+              .where(F.col("topic").isNotNull() | (F.col("_level") == 0)))
+    totals = rolled.where(F.col("_level") == 1).select("topic", F.col("records").alias("total"))
+    keys = rolled.where(F.col("_level") == 0).drop("_level")
+    return keys.join(totals, "topic")
+
+
 def hot_keys_per_topic(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with most records per topic and their share of the topic's records.
 
     Counts are aggregated first (map-side combined, so a hot key costs one row
-    per task); ``row_number() <= k`` then lets Spark keep k rows per task
-    before the final per-topic ranking.
+    per task), together with the topic totals in the same aggregation;
+    ``row_number() <= k`` then lets Spark keep k rows per task before the
+    final per-topic ranking. The null key sorts last, so it never takes a place.
     """
-    counts = key_counts(log)
-    totals = counts.groupBy("topic").agg(F.sum("records").alias("total"))
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
-    top = (counts.where(F.col("key").isNotNull())
-           .withColumn("position", F.row_number().over(w))
-           .where(F.col("position") <= k))
-    return top.join(totals, "topic").select(
-        "topic", "position", decode_utf8("key").alias("key"), "records",
-        (F.col("records") / F.col("total")).alias("share"))
+    counts = key_counts_with_totals(log)
+    w = Window.partitionBy("topic").orderBy(F.col("key").isNull().asc(), F.col("records").desc(),
+                                            F.col("key").asc())
+    top = (counts.withColumn("position", F.row_number().over(w))
+           .where((F.col("position") <= k) & F.col("key").isNotNull()))
+    return top.select("topic", "position", decode_utf8("key").alias("key"), "records",
+                      (F.col("records") / F.col("total")).alias("share"))
 
 
 def latest_value_per_key(log: DataFrame) -> DataFrame:

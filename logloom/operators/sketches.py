@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour
-from logloom.operators.log_metrics import distinct_records, key_counts
+from logloom.operators.log_metrics import distinct_records, key_counts_with_totals
 
 # Rank accuracy of percentile_approx: error at most 1/ACCURACY of the rank.
 QUANTILE_ACCURACY = 10_000
@@ -71,11 +71,10 @@ def approx_heavy_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of their topic's records (null keys count in the total).
 
     Per-key counts are combined on each task before the shuffle, so a hot key
-    costs one row per task; the reported counts are exact.
+    costs one row per task; the topic totals come from the same aggregation,
+    and the reported counts are exact.
     """
-    counts = key_counts(log)
-    totals = counts.groupBy("topic").agg(F.sum("records").alias("n"))
-    return (counts.where(F.col("key").isNotNull()).join(totals, "topic")
-            .where(F.col("records") >= F.lit(share) * F.col("n"))
+    counts = key_counts_with_totals(log)
+    return (counts.where(F.col("key").isNotNull() & (F.col("records") >= F.lit(share) * F.col("total")))
             .select("topic", decode_utf8("key").alias("key"),
                     F.col("records").cast("double").alias("est_records")))
