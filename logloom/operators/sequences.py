@@ -25,7 +25,7 @@ from logloom.session import checkpointed
 
 
 # Rows a single task may sort for one window group; larger groups are split into blocks.
-MAX_GROUP_ROWS = 5_000_000
+MAX_GROUP_ROWS = 1_000_000
 
 
 def largest_group(df: DataFrame, partition_by: Sequence[str]) -> int:
