@@ -233,3 +233,16 @@ def key_churn_hourly(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("active_keys"),
                  F.count_if(F.col("hour_start") == F.col("first_hour")).alias("new_keys"),
                  F.count_if(F.col("hour_start") > F.col("first_hour")).alias("returning_keys")))
+
+
+def partition_skew_report(log: DataFrame) -> DataFrame:
+    """Per topic: partitions with records, records, the busiest partition's records, its
+    share of the topic, and its size over the mean partition size."""
+    per = distinct_records(log).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"))
+    return (per.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("partitions"), F.sum("n").alias("records"),
+                 F.max("n").alias("max_partition_records"))
+            .select("topic", "partitions", "records", "max_partition_records",
+                    (F.col("max_partition_records") / F.col("records")).alias("max_share"),
+                    (F.col("max_partition_records") * F.col("partitions") / F.col("records"))
+                    .alias("max_over_mean")))

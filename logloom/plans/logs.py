@@ -94,6 +94,11 @@ def offset_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.offset_holes(_log(spark, data_dir))
 
 
+def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: how unevenly records are spread over its partitions."""
+    return lm.partition_skew_report(_log(spark, data_dir))
+
+
 def key_churn_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour: active keys, keys new in that hour and returning keys."""
     return lm.key_churn_hourly(_log(spark, data_dir))
@@ -189,3 +194,10 @@ SELECT a.topic, a.hour_start, count(*) AS active_keys,
        count(*) FILTER (WHERE a.hour_start > f.first_hour) AS returning_keys
 FROM a JOIN f ON a.topic = f.topic AND a.key = f.key GROUP BY a.topic, a.hour_start
 """
+
+PARTITION_SKEW_REPORT_SQL = f"""
+WITH p AS (SELECT topic, "partition", count(*) AS n FROM ({_COORDS}) GROUP BY ALL)
+SELECT topic, count(*) AS partitions, CAST(sum(n) AS BIGINT) AS records, max(n) AS max_partition_records,
+       max(n) / sum(n) AS max_share, max(n) * count(*) / sum(n) AS max_over_mean
+FROM p GROUP BY topic
+"""

@@ -27,6 +27,7 @@ SQL_CASES = [
     (ledger_plans.bounded_offset_read, ledger_plans.BOUNDED_OFFSET_READ_SQL),
     (ledger_plans.consumer_time_lag, ledger_plans.CONSUMER_TIME_LAG_SQL),
     (plans.key_churn_hourly, plans.KEY_CHURN_HOURLY_SQL),
+    (plans.partition_skew_report, plans.PARTITION_SKEW_REPORT_SQL),
 ]
 
 
