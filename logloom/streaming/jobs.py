@@ -165,7 +165,7 @@ def record_progress_result(spark: SparkSession, target: str) -> DataFrame:
 
 MAX_MESSAGE_CHARS = 255
 # Hash buckets of the message store: a micro-batch reads only the buckets its messages fall in.
-STORE_BUCKETS = 256
+STORE_BUCKETS = 64
 
 
 def store_bucket(msg) -> F.Column:
@@ -176,7 +176,7 @@ def init_message_store(messages: DataFrame, store: str) -> None:
     """Create the message store at ``store`` from existing messages (column ``msg``),
     laid out in hash buckets of the message text."""
     (messages.select("msg").distinct().withColumn("bucket", store_bucket(F.col("msg")))
-     .write.partitionBy("bucket").parquet(store))
+     .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(store))
 
 
 def read_message_store(spark: SparkSession, store: str) -> DataFrame:
@@ -190,7 +190,8 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
     The message text is the key (exact comparison). Null values and messages
     longer than ``max_chars`` characters go to ``quarantine`` with their
     coordinates. The store is partitioned by a hash bucket of the text, so a
-    batch is compared only with the buckets its messages fall in. The store's
+    batch is compared only with the buckets its messages fall in, and each
+    batch adds one file per bucket it touches. The store's
     files are listed when the batch is planned and new files only appear when
     the append commits, so the comparison never sees the rows being added;
     existing rows are never touched.
@@ -214,7 +215,8 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc):
                     raise
-            fresh.select("msg", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+            (fresh.select("msg", "bucket").hint("rebalance", "bucket")
+             .write.mode("append").partitionBy("bucket").parquet(store))
         good.unpersist()
         msgs.unpersist()
 
