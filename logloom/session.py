@@ -40,6 +40,10 @@ def build_session(app: str = "logloom", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
                .config("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
+               # Redact store passwords and other secrets in source options wherever Spark
+               # prints a plan or writes an event log.
+               .config("spark.sql.redaction.options.regex", "(?i)url|password|secret|token|credential")
+               .config("spark.redaction.regex", "(?i)secret|password|token|credential")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
