@@ -1,6 +1,6 @@
 import json
 
-from logloom.sources.log import EARLIEST, KafkaLog, TlsSettings, seek_offsets
+from logloom.sources.log import EARLIEST, KafkaLog, seek_offsets
 from logloom.streaming.app import StreamSettings
 
 
