@@ -146,7 +146,7 @@ class Progress:
 
 
 def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-        trigger: str | None = None, name: str | None = None) -> StreamingQuery:
+        trigger: str | None = None, name: str | None = None, output_mode: str | None = None) -> StreamingQuery:
     """Start ``process`` on every micro-batch with checkpointed progress.
 
     Without ``trigger`` the query processes everything available and returns
@@ -154,6 +154,8 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
     keeps running and the query handle is returned.
     """
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if output_mode:
+        writer = writer.outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     if trigger is None:

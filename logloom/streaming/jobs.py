@@ -372,6 +372,40 @@ def event_time_window_counts_result(spark: SparkSession, target: str) -> DataFra
     return rows.groupBy("window_start", "window_end", "topic").agg(F.sum("records").alias("records"))
 
 
+def stateful_window_counts_job(stream: DataFrame, target: str, checkpoint: str, length: str = "6 seconds",
+                               slide: str = "2 seconds", delay: str = "7 hours", trigger: str | None = None):
+    """Records per topic in sliding event-time windows, kept in Spark's own state store.
+
+    The watermark trails the greatest timestamp seen by ``delay``: copies are
+    dropped with state that expires behind it, window counts are updated in
+    place, and state older than the watermark is released, so state stays
+    bounded on an endless stream. Records later than the watermark when they
+    arrive are dropped; :func:`window_partials_job` keeps every record instead,
+    at the cost of merging partial counts when read.
+    """
+    updates = BatchTable(f"{target}/updates")
+    counts = (stream.select(*COORDINATES, "timestamp").withWatermark("timestamp", delay)
+              .dropDuplicates([*COORDINATES, "timestamp"])
+              .groupBy(F.window("timestamp", length, slide).alias("w"), "topic")
+              .agg(F.count(F.lit(1)).alias("records")))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        updates.write(batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                   "topic", "records"), query_id(batch), batch_id)
+
+    return run(counts, process, checkpoint, trigger, output_mode="update")
+
+
+def stateful_window_counts_result(spark: SparkSession, target: str) -> DataFrame:
+    """The latest count of every window and topic."""
+    rows = BatchTable(f"{target}/updates").read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
+                                         "records long")
+    return (rows.groupBy("window_start", "window_end", "topic")
+            .agg(F.max_by("records", F.struct("query_id", "batch_id")).alias("records")))
+
+
 # ---------------------------------------------------------------- distinct keys per hour
 
 HLL_LG_K = 14

@@ -92,3 +92,11 @@ def test_hourly_distinct_keys_within_bound(spark):
     for r in got:
         e = exact[(r.topic, int(r.hour_start.timestamp() * 1_000_000))]
         assert abs(r.distinct_keys - e) <= 0.05 * e
+
+
+def test_stateful_window_counts_match_exact_counts(spark, scratch):
+    d = sf_dir("0.01")
+    target = os.path.join(scratch, "out")
+    jobs.stateful_window_counts_job(LogTable(d, "log_records.parquet").read_stream(spark), target,
+                                    os.path.join(scratch, "c"))
+    assert_same(jobs.stateful_window_counts_result(spark, target), duck(d), plans.EVENT_TIME_WINDOW_COUNTS_SQL)
