@@ -13,7 +13,6 @@ makes a restart with a new checkpoint continue instead of recounting.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,6 @@ from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
-_BATCH_DIR = re.compile(r"query_id=([^/]+)/batch_id=(-?[0-9]+)/")
 
 
 def query_id(batch: DataFrame) -> str:
@@ -60,65 +58,101 @@ class BatchTable:
             return None
         return df.where((F.col("query_id") != qid) | (F.col("batch_id") < batch_id))
 
+    # Directory-level lookups: they list or probe folders, never every file of the table.
 
-def batch_dirs(df: DataFrame) -> set[tuple[str, int]]:
-    """The (query id, batch id) partitions holding files of a batch table."""
-    out = set()
-    for f in df.inputFiles():
-        m = _BATCH_DIR.search(f)
-        if m:
-            out.add((m.group(1), int(m.group(2))))
-    return out
+    def _batch_dir(self, qid: str, batch_id: int) -> str:
+        return f"{self.path}/query_id={qid}/batch_id={int(batch_id)}"
 
+    def has_batch(self, spark: SparkSession, qid: str, batch_id: int) -> bool:
+        fs, p = _hadoop_path(spark, self._batch_dir(qid, batch_id))
+        return bool(fs.exists(p))
 
-def _pairs_filter(pairs):
-    cond = None
-    for q, b in pairs:
-        c = (F.col("query_id") == q) & (F.col("batch_id") == b)
-        cond = c if cond is None else cond | c
-    return cond
+    def query_ids(self, spark: SparkSession) -> list[str]:
+        return [n.split("=", 1)[1] for n in _child_dirs(spark, self.path) if n.startswith("query_id=")]
+
+    def batch_ids(self, spark: SparkSession, qid: str) -> list[int]:
+        return [int(n.split("=", 1)[1]) for n in _child_dirs(spark, f"{self.path}/query_id={qid}")
+                if n.startswith("batch_id=")]
+
+    def read_batches(self, spark: SparkSession, pairs) -> DataFrame | None:
+        """Only the given (query id, batch id) partitions, read by their folders."""
+        leaves = [self._batch_dir(q, b) for q, b in sorted(pairs)]
+        if not leaves:
+            return None
+        return spark.read.option("basePath", self.path).parquet(*leaves)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+
+
+def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+# Batch folders probed backwards from the current batch before falling back to a listing.
+_PROBES = 32
 
 
 class Progress:
     """Next offset per log partition after the batches consumed so far.
 
-    Each batch writes a full snapshot (earlier positions merged with its own),
-    so a batch reads one snapshot per query instead of the whole history.
+    Each batch writes a full snapshot (earlier positions merged with its own).
+    A batch reads one snapshot per query: for its own query the latest one,
+    found by probing the folders of the preceding batch ids; for queries of
+    earlier runs (a lost checkpoint) their last one, listed once per run.
     """
 
     def __init__(self, path: str):
         self.table = BatchTable(path)
-
-    def _latest_snapshots(self, spark: SparkSession, qid: str, batch_id: int) -> tuple[DataFrame | None,
-                                                                                        dict[str, int]]:
-        df = self.table.read(spark)
-        if df is None:
-            return None, {}
-        latest: dict[str, int] = {}
-        for q, b in batch_dirs(df):
-            if q == qid and b >= batch_id:
-                continue
-            latest[q] = max(latest.get(q, -1), b)
-        if not latest:
-            return None, {}
-        return df.where(_pairs_filter(latest.items())), latest
+        self._earlier_runs: dict[str, dict] | None = None
+
+    def _runs(self, spark: SparkSession, qid: str, written: BatchTable | None) -> dict[str, dict]:
+        """Per earlier query: its last snapshot and its stored batches after that snapshot."""
+        if self._earlier_runs is None:
+            runs = {}
+            for q in set(self.table.query_ids(spark)) | set(written.query_ids(spark) if written else []):
+                if q == qid:
+                    continue
+                snaps = self.table.batch_ids(spark, q)
+                last = max(snaps) if snaps else -1
+                tail = [b for b in (written.batch_ids(spark, q) if written else []) if b > last]
+                runs[q] = {"snapshot": last, "tail": tail}
+            self._earlier_runs = runs
+        return self._earlier_runs
+
+    def _own_snapshot(self, spark: SparkSession, qid: str, batch_id: int) -> int:
+        for b in range(batch_id - 1, max(batch_id - 1 - _PROBES, -1), -1):
+            if self.table.has_batch(spark, qid, b):
+                return b
+        older = [b for b in self.table.batch_ids(spark, qid) if b < batch_id - _PROBES]
+        return max(older) if older else -1
 
     def positions(self, spark: SparkSession, qid: str, batch_id: int,
                   written: BatchTable | None = None) -> DataFrame | None:
         """Next offset per partition from the latest snapshots; with ``written`` (a table of
         stored records), batches stored after those snapshots count too, so a crash
         between storing records and recording progress loses nothing."""
-        snap, latest = self._latest_snapshots(spark, qid, batch_id)
+        runs = self._runs(spark, qid, written)
+        own = self._own_snapshot(spark, qid, batch_id)
+        snaps = [(q, r["snapshot"]) for q, r in runs.items() if r["snapshot"] >= 0]
+        if own >= 0:
+            snaps.append((qid, own))
+        tails = [(q, b) for q, r in runs.items() for b in r["tail"]]
+        if written is not None:
+            tails += [(qid, b) for b in range(own + 1, batch_id) if written.has_batch(spark, qid, b)]
         parts = []
+        snap = self.table.read_batches(spark, snaps)
         if snap is not None:
             parts.append(snap.select("topic", "partition", "next_offset"))
-        stored = written.read(spark) if written is not None else None
+        stored = written.read_batches(spark, tails) if written is not None else None
         if stored is not None:
-            tail = {(q, b) for q, b in batch_dirs(stored)
-                    if not (q == qid and b >= batch_id) and b > latest.get(q, -1)}
-            if tail:
-                parts.append(stored.where(_pairs_filter(tail)).groupBy("topic", "partition")
-                             .agg((F.max("offset") + 1).alias("next_offset")))
+            parts.append(stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
         if not parts:
             return None
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
