@@ -51,13 +51,6 @@ class BatchTable:
                 return None
             raise
 
-    def read_before(self, spark: SparkSession, qid: str, batch_id: int) -> DataFrame | None:
-        """Rows written by earlier batches: all other queries, and this query's lower batch ids."""
-        df = self.read(spark)
-        if df is None:
-            return None
-        return df.where((F.col("query_id") != qid) | (F.col("batch_id") < batch_id))
-
     # Directory-level lookups: they list or probe folders, never every file of the table.
 
     def _batch_dir(self, qid: str, batch_id: int) -> str:
