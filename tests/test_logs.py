@@ -186,3 +186,16 @@ def test_block_scans_match_sql(spark, which):
     log = log_table(d).read(spark)
     assert_same(lm.late_records(log, 0.0, max_group_rows=0), duck(d), plans.LATE_RECORDS_SQL)
     assert_same(lm.offset_holes(log, max_group_rows=0), duck(d), plans.OFFSET_HOLES_SQL)
+
+
+def test_partition_report_sorts_as_text(spark):
+    import datetime as dt
+
+    from logloom.operators import log_metrics as lm
+    from logloom.sources.log import LOG_SCHEMA
+
+    t = dt.datetime(2026, 3, 2)
+    rows = [(None, None, "a", p, o, t, 0) for p in (2, 10, 1) for o in range(p)]
+    got = [(r.position, r.line) for r in
+           lm.sorted_partition_report(spark.createDataFrame(rows, LOG_SCHEMA)).orderBy("position").collect()]
+    assert got == [(1, "a 1 1"), (2, "a 10 10"), (3, "a 2 2")]
