@@ -74,3 +74,13 @@ def test_ledger_assigns_kafka_partitions():
     opts = settings.source([("a", 0, 17), ("a", 3, 0)]).options()
     assert json.loads(opts["assign"]) == {"a": [0, 3]}
     assert json.loads(opts["startingOffsets"]) == {"a": {"0": 17, "3": 0}}
+
+
+def test_cli_runs_a_named_job(spark, data01, scratch):
+    import os
+
+    from logloom import cli
+
+    out = os.path.join(scratch, "topic_counts")
+    cli.main(["logs.topic_counts", data01, out])
+    assert spark.read.parquet(out).count() == 5
