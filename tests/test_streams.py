@@ -100,3 +100,36 @@ def test_stateful_window_counts_match_exact_counts(spark, scratch):
     jobs.stateful_window_counts_job(LogTable(d, "log_records.parquet").read_stream(spark), target,
                                     os.path.join(scratch, "c"))
     assert_same(jobs.stateful_window_counts_result(spark, target), duck(d), plans.EVENT_TIME_WINDOW_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("name", ["seek", "assigned", "windows", "offsets", "records"])
+def test_many_batches_equal_one_batch(spark, scratch, name):
+    from pyspark.sql import functions as F
+
+    from logloom.sources.ledger import usable_ledger
+    from logloom.sources.tables import read_table
+
+    d = sf_dir("0.01")
+    files = split_log(d, os.path.join(scratch, "log"), parts=6)
+    src = LogTable(files, "*.parquet", max_files_per_trigger=1)
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "c")
+    led = usable_ledger(read_table(spark, d, "offset_ledger"))
+    if name in ("seek", "assigned"):
+        starts = led.select("topic", F.col("part").alias("partition"), F.col("off").alias("start"))
+        if name == "seek":
+            starts = starts.where(F.col("topic") == "web.access")
+        jobs.offsets_read_job(src.read_stream(spark), target, ckpt, starts, name == "assigned")
+        sql = plans.SEEK_STREAM_READ_SQL if name == "seek" else plans.ASSIGNED_STREAM_READ_SQL
+        assert_same(jobs.offsets_read_result(spark, target), duck(d), sql)
+    elif name == "windows":
+        jobs.sliding_window_records_job(src.read_stream(spark), target, ckpt)
+        assert_same(jobs.sliding_window_records_result(spark, target), duck(d), plans.SLIDING_WINDOW_RECORDS_SQL)
+    elif name == "offsets":
+        jobs.window_partials_job(src.read_stream(spark), target, ckpt, by_partition=True)
+        assert_same(jobs.window_offset_ranges_result(spark, target), duck(d), plans.WINDOW_OFFSET_RANGES_SQL)
+    else:
+        jobs.record_progress_job(src.read_stream(spark), target, ckpt)
+        got = jobs.record_progress_result(spark, target)
+        assert got.count() == got.select("topic", "partition", "offset").distinct().count()
+        assert_same(got.select("topic", "partition", "offset"), duck(d),
+                    'SELECT DISTINCT topic, "partition", "offset" FROM log_records')
