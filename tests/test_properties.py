@@ -38,3 +38,27 @@ def test_group_summary_matches_python(spark, rows):
         sal = sorted(r[3] for r in data if r[0] == d and r[3] is not None)
         expected[d] = (sum(1 for r in data if r[0] == d), sal, sum(sal) if sal else None)
     assert got == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(n=st.integers(0, 25), size=st.integers(1, 4))
+def test_sliding_runs_match_python(spark, n, size):
+    df = spark.createDataFrame([(i, f"l{i}") for i in range(n)], "line_no long, value string")
+    got = sorted((r.run_start, tuple(r.lines)) for r in sequences.sliding_runs(df, n, size).collect())
+    values = [f"l{i}" for i in range(n)]
+    if n == 0:
+        expected = []
+    elif n < size:
+        expected = [(0, tuple(values))]
+    else:
+        expected = [(s, tuple(values[s:s + size])) for s in range(n - size + 1)]
+    assert got == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(n=st.integers(0, 5000), size=st.integers(1, 1200))
+def test_chunk_bounds_match_python(spark, n, size):
+    got = sorted(tuple(r) for r in sequences.chunk_bounds(n, spark, size).collect())
+    expected = [(c, c * size, min((c + 1) * size, n) - 1, min((c + 1) * size, n) - c * size)
+                for c in range((n + size - 1) // size)]
+    assert got == expected
