@@ -8,7 +8,8 @@ Example configuration::
              "password_env": "KAFKA_STORE_PASSWORD"}}
 
 Without ``brokers`` the log is read from ``log_table`` (a Parquet folder,
-optionally with ``log_glob``). Store passwords are read from the environment
+optionally with ``log_glob``). ``max_per_trigger`` caps a micro-batch: offsets
+per trigger over Kafka, files per trigger over a log table. Store passwords are read from the environment
 variable named by ``password_env`` and never written to outputs or
 checkpoints.
 
@@ -48,6 +49,7 @@ class StreamSettings:
     group: str = "report-group"
     store: str | None = None
     quarantine: str | None = None
+    max_per_trigger: int | None = None
     connect: object = field(default=None, repr=False)
 
     @classmethod
@@ -65,6 +67,7 @@ class StreamSettings:
                    log_glob=conf.get("log_glob"), trigger=conf.get("trigger", "5 seconds"),
                    start=conf.get("start", "earliest"), tls=tls, group=conf.get("group", "report-group"),
                    store=conf.get("store"), quarantine=conf.get("quarantine"),
+                   max_per_trigger=conf.get("max_per_trigger"),
                    connect=conf.get("connect"))
 
     def connection_factory(self):
@@ -81,12 +84,14 @@ class StreamSettings:
         assigned, each starting at its stored offset."""
         if self.brokers and ledger:
             return KafkaLog(brokers=self.brokers, assign=tuple((t, p) for t, p, _ in ledger),
-                            start={(t, p): o for t, p, o in ledger}, tls=self.tls)
+                            start={(t, p): o for t, p, o in ledger}, tls=self.tls,
+                            max_offsets_per_trigger=self.max_per_trigger)
         if self.brokers:
-            return KafkaLog(brokers=self.brokers, topics=self.topics, start=self.start, tls=self.tls)
+            return KafkaLog(brokers=self.brokers, topics=self.topics, start=self.start, tls=self.tls,
+                            max_offsets_per_trigger=self.max_per_trigger)
         if not self.log_table:
             raise ValueError("configure either brokers or log_table")
-        return LogTable(self.log_table, self.log_glob)
+        return LogTable(self.log_table, self.log_glob, max_files_per_trigger=self.max_per_trigger)
 
 
 JOBS = {

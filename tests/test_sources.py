@@ -84,3 +84,14 @@ def test_cli_runs_a_named_job(spark, data01, scratch):
     out = os.path.join(scratch, "topic_counts")
     cli.main(["logs.topic_counts", data01, out])
     assert spark.read.parquet(out).count() == 5
+
+
+def test_rate_limit_reaches_the_source():
+    from logloom.streaming.app import StreamSettings
+
+    kafka = StreamSettings.from_mapping({"checkpoint": "/c", "target": "/t", "brokers": "h:9092",
+                                         "topics": ["a"], "max_per_trigger": 5000})
+    assert kafka.source().options()["maxOffsetsPerTrigger"] == "5000"
+    table = StreamSettings.from_mapping({"checkpoint": "/c", "target": "/t", "log_table": "/logs",
+                                         "max_per_trigger": 2})
+    assert table.source().max_files_per_trigger == 2
