@@ -35,7 +35,8 @@ LATEST = -1
 
 @dataclass(frozen=True)
 class LogTable:
-    """A log archived as Parquet: a folder, optionally narrowed by a file-name glob."""
+    """A log archived as Parquet: a folder (optionally narrowed by a file-name glob) or a
+    single file."""
 
     path: str
     glob: str | None = None
@@ -48,17 +49,30 @@ class LogTable:
         return reader.parquet(self.path)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The log as a file stream. A file source watches a folder, so a single file is
+        streamed from its folder with its name as the glob."""
+        path, glob = self.path, self.glob
+        if glob is None and not _is_dir(spark, path):
+            path, _, glob = path.rstrip("/").rpartition("/")
         reader = spark.readStream.schema(LOG_SCHEMA)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.path)
+        return reader.parquet(path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def log_table(data_dir: str, name: str = "log_records", **kw) -> LogTable:
-    """The log table ``<data_dir>/<name>.parquet``, readable in batch and as a stream."""
-    return LogTable(path=data_dir.rstrip("/"), glob=f"{name}.parquet", **kw)
+    """The log table ``<data_dir>/<name>.parquet`` (a file or a folder of files), readable
+    in batch and as a stream."""
+    return LogTable(path=f"{data_dir.rstrip('/')}/{name}.parquet", **kw)
 
 
 @dataclass(frozen=True)
