@@ -85,7 +85,9 @@ def file_order() -> list[Column]:
 
 def number_lines(lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``line_no`` 0, 1, 2, ... over all distinct lines in file order."""
-    numbered = number_rows(distinct_lines(lines), file_order(), (), "line_no", max_group_rows)
+    # The raw row count bounds the distinct count and, on Parquet, comes from file metadata.
+    numbered = number_rows(distinct_lines(lines), file_order(), (), "line_no", max_group_rows,
+                           largest=lines.count())
     return numbered.select("line_no", "file_name", "byte_offset", "value")
 
 
