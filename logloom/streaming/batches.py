@@ -1,9 +1,9 @@
 """Per-micro-batch outputs that survive replays, restarts and copies in the log.
 
 Every job here runs ``foreachBatch``. Its outputs are written as partitions
-keyed by (query id, batch id): Spark may deliver a batch again after a crash,
-and the replay then replaces only that batch's own partition (dynamic
-partition overwrite), so nothing is written twice.
+keyed by (query id, batch id, attempt): Spark may deliver a batch again after
+a crash, and readers take only the latest attempt of each batch, so a replay
+supersedes the earlier output and nothing counts twice.
 
 Each job also records, per log partition, the next offset after the records
 it consumed. A later batch keeps only records at or beyond that offset, which
@@ -13,6 +13,8 @@ makes a restart with a new checkpoint continue instead of recounting.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,23 +35,26 @@ def query_id(batch: DataFrame) -> str:
 
 
 class BatchTable:
-    """A Parquet table partitioned by ``query_id`` and ``batch_id``."""
+    """A Parquet table partitioned by ``query_id``, ``batch_id`` and ``attempt``.
+
+    Every write appends a new attempt folder; readers take the latest attempt of
+    each batch. A replayed batch therefore supersedes its earlier, possibly
+    partial, output without anything being deleted or overwritten.
+    """
 
     def __init__(self, path: str):
         self.path = path
 
     def write(self, df: DataFrame, qid: str, batch_id: int) -> None:
+        attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
         (df.withColumn("query_id", F.lit(qid)).withColumn("batch_id", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("query_id", "batch_id").parquet(self.path))
+         .withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("query_id", "batch_id", "attempt").parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        """The latest attempt of every batch."""
+        pairs = [(q, b) for q in self.query_ids(spark) for b in self.batch_ids(spark, q)]
+        return self.read_batches(spark, pairs)
 
     # Directory-level lookups: they list or probe folders, never every file of the table.
 
@@ -67,9 +72,14 @@ class BatchTable:
         return [int(n.split("=", 1)[1]) for n in _child_dirs(spark, f"{self.path}/query_id={qid}")
                 if n.startswith("batch_id=")]
 
+    def _latest_attempt(self, spark: SparkSession, qid: str, batch_id: int) -> str | None:
+        folder = self._batch_dir(qid, batch_id)
+        attempts = [n for n in _child_dirs(spark, folder) if n.startswith("attempt=")]
+        return f"{folder}/{max(attempts)}" if attempts else None
+
     def read_batches(self, spark: SparkSession, pairs) -> DataFrame | None:
-        """Only the given (query id, batch id) partitions, read by their folders."""
-        leaves = [self._batch_dir(q, b) for q, b in sorted(pairs)]
+        """Only the given (query id, batch id) partitions, each at its latest attempt."""
+        leaves = [leaf for q, b in sorted(set(pairs)) if (leaf := self._latest_attempt(spark, q, b))]
         if not leaves:
             return None
         return spark.read.option("basePath", self.path).parquet(*leaves)

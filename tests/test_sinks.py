@@ -170,3 +170,14 @@ def test_commit_after_output_replays_rather_than_loses(spark, scratch):
     reports = BatchTable(f"{target}/report").read(spark)
     assert reports.where("query_id = 'crashed-query'").count() == 1
     assert reports.where("query_id != 'crashed-query'").count() == 2
+
+
+def test_replayed_batch_supersedes_its_earlier_attempt(spark, scratch):
+    from logloom.streaming.batches import BatchTable
+
+    table = BatchTable(os.path.join(scratch, "t"))
+    table.write(spark.createDataFrame([(1,), (2,)], "x int"), "q", 0)
+    table.write(spark.createDataFrame([(3,)], "x int"), "q", 1)
+    table.write(spark.createDataFrame([(1,), (2,), (5,)], "x int"), "q", 0)  # the replay of batch 0
+    assert sorted((r.batch_id, r.x) for r in table.read(spark).collect()) == [(0, 1), (0, 2), (0, 5), (1, 3)]
+    assert table.has_batch(spark, "q", 1) and not table.has_batch(spark, "q", 2)
