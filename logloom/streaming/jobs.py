@@ -416,7 +416,7 @@ def hourly_key_sketches_job(stream: DataFrame, target: str, checkpoint: str, tri
     """Per batch, a mergeable HLL sketch of the non-null keys per topic and UTC hour.
 
     Copies and replays carry keys already sketched, so no de-duplication is
-    needed; replayed batches replace their own sketches.
+    needed; a replayed batch supersedes its own earlier sketches.
     """
     out = BatchTable(f"{target}/sketches")
 
