@@ -33,6 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.session import BROADCAST_MAX_ROWS
 from logloom.sources.log import COORDINATES
 from logloom.streaming.batches import run
 
@@ -105,14 +106,16 @@ def check_ledger(ledger: list[tuple[str, int, int]], metric_rows: dict[str, int]
 
 
 def ledger_frame(spark: SparkSession, ledger: list[tuple[str, int, int]]) -> DataFrame:
-    """The ledger (one row per log partition, a small table) as a lookup DataFrame."""
-    return spark.createDataFrame(ledger, "topic string, partition int, off long")
+    """The ledger (one row per log partition) as a lookup DataFrame, marked for broadcast
+    when its row count is within the broadcast bound."""
+    df = spark.createDataFrame(ledger, "topic string, partition int, off long")
+    return F.broadcast(df) if len(ledger) <= BROADCAST_MAX_ROWS else df
 
 
 def consumed_summary(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per ledger partition: records at or beyond ``off`` (each once) and the next offset."""
     recs = batch.select(*COORDINATES).distinct()
-    return (recs.join(F.broadcast(ledger), ["topic", "partition"])
+    return (recs.join(ledger, ["topic", "partition"])
             .where(F.col("offset") >= F.col("off"))
             .groupBy("topic", "partition", "off")
             .agg(F.count(F.lit(1)).alias("records"), (F.max("offset") + 1).alias("next_off")))
@@ -141,7 +144,7 @@ def txn_batch_job(stream: DataFrame, connect: Callable, topics: Iterable[str], c
     ledger = read_ledger(connect, topics)
     check_ledger(ledger, metric_row_counts(connect), topics)
     starts = ledger_frame(spark, ledger).withColumnRenamed("off", "_start")
-    assigned = (stream.select(*COORDINATES).join(F.broadcast(starts), ["topic", "partition"])
+    assigned = (stream.select(*COORDINATES).join(starts, ["topic", "partition"])
                 .where(F.col("offset") >= F.col("_start")).drop("_start"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -203,7 +206,7 @@ def txn_partition_job(stream: DataFrame, connect: Callable, checkpoint: str, tri
     spark = stream.sparkSession
     ledger = sorted(set(read_ledger(connect)))
     starts = ledger_frame(spark, ledger).withColumnRenamed("off", "_start")
-    assigned = (stream.select(*COORDINATES).join(F.broadcast(starts), ["topic", "partition"])
+    assigned = (stream.select(*COORDINATES).join(starts, ["topic", "partition"])
                 .where(F.col("offset") >= F.col("_start")).drop("_start"))
     commit = _commit_partitions(connect)
 
