@@ -66,15 +66,15 @@ class BatchTable:
         return bool(fs.exists(p))
 
     def query_ids(self, spark: SparkSession) -> list[str]:
-        return [n.split("=", 1)[1] for n in _child_dirs(spark, self.path) if n.startswith("query_id=")]
+        return [n.split("=", 1)[1] for n in child_dirs(spark, self.path) if n.startswith("query_id=")]
 
     def batch_ids(self, spark: SparkSession, qid: str) -> list[int]:
-        return [int(n.split("=", 1)[1]) for n in _child_dirs(spark, f"{self.path}/query_id={qid}")
+        return [int(n.split("=", 1)[1]) for n in child_dirs(spark, f"{self.path}/query_id={qid}")
                 if n.startswith("batch_id=")]
 
     def _latest_attempt(self, spark: SparkSession, qid: str, batch_id: int) -> str | None:
         folder = self._batch_dir(qid, batch_id)
-        attempts = [n for n in _child_dirs(spark, folder) if n.startswith("attempt=")]
+        attempts = [n for n in child_dirs(spark, folder) if n.startswith("attempt=")]
         return f"{folder}/{max(attempts)}" if attempts else None
 
     def read_batches(self, spark: SparkSession, pairs) -> DataFrame | None:
@@ -91,7 +91,8 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):
         return []

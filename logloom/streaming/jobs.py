@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_date
 from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
-from logloom.streaming.batches import BatchTable, Progress, query_id, run
+from logloom.streaming.batches import BatchTable, Progress, child_dirs, query_id, run
 
 # ---------------------------------------------------------------- partition reports
 
@@ -209,12 +209,11 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
         buckets = sorted(r.bucket for r in good.select("bucket").distinct().collect())
         fresh = good
         if buckets:
-            try:
-                stored = spark.read.parquet(store).where(F.col("bucket").isin(buckets)).select("bucket", "msg")
+            existing = set(child_dirs(spark, store))
+            folders = [f"{store}/bucket={b}" for b in buckets if f"bucket={b}" in existing]
+            if folders:
+                stored = spark.read.option("basePath", store).parquet(*folders).select("bucket", "msg")
                 fresh = good.join(stored, ["bucket", "msg"], "left_anti")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
-                    raise
             (fresh.select("msg", "bucket").hint("rebalance", "bucket")
              .write.mode("append").partitionBy("bucket").parquet(store))
         good.unpersist()
