@@ -229,8 +229,8 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
     """Archive raw records into a table partitioned by topic and UTC event date, each once.
 
     A batch's records are anti-joined with the archive on (topic, event_date,
-    partition, offset). The topics and dates the batch touches (a small set)
-    become partition filters, so only those archive partitions are read.
+    partition, offset). Only the archive folders of the topics and dates the
+    batch touches (a small set) are listed and read.
     Copies in later batches and replayed batches add nothing. Rows are
     rebalanced by (topic, event_date) before the write, so each archive
     partition gets few, evenly sized files even when one topic dominates.
@@ -242,16 +242,14 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
         cached = batch.withColumn("event_date", utc_date("timestamp")).distinct().persist()
         recs = cached
         touched = recs.select("topic", "event_date").distinct().collect()
-        try:
-            existing = spark.read.parquet(target).select(*keys)
-            if touched:
-                existing = existing.where(
-                    F.col("topic").isin(sorted({r.topic for r in touched}))
-                    & F.col("event_date").isin(sorted({r.event_date for r in touched})))
+        folders = []
+        for topic in sorted({r.topic for r in touched}):
+            dates = set(child_dirs(spark, f"{target}/topic={topic}"))
+            folders += [f"{target}/topic={topic}/event_date={r.event_date}" for r in touched
+                        if r.topic == topic and f"event_date={r.event_date}" in dates]
+        if folders:
+            existing = spark.read.option("basePath", target).parquet(*folders).select(*keys)
             recs = recs.join(existing, keys, "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         (recs.select("partition", "offset", "key", "value", "timestamp", "timestampType", "topic", "event_date")
          .hint("rebalance", "topic", "event_date")
          .write.mode("append").partitionBy("topic", "event_date").parquet(target))
