@@ -62,3 +62,41 @@ def test_chunk_bounds_match_python(spark, n, size):
     expected = [(c, c * size, min((c + 1) * size, n) - 1, min((c + 1) * size, n) - c * size)
                 for c in range((n + size - 1) // size)]
     assert got == expected
+
+
+log_rows = st.lists(st.tuples(st.sampled_from([0, 1, 2]), st.integers(0, 40), st.integers(0, 30)),
+                    min_size=1, max_size=80)
+
+
+@settings(max_examples=6, deadline=None)
+@given(rows=log_rows, blocked=st.booleans())
+def test_late_records_and_holes_match_python(spark, rows, blocked):
+    import datetime as dt
+
+    from logloom.operators import log_metrics
+    from logloom.sources.log import LOG_SCHEMA
+
+    t0 = dt.datetime(2026, 3, 2)
+    # One timestamp per coordinate, so repeated coordinates are exact copies.
+    first = {}
+    for p, o, s in rows:
+        first.setdefault((p, o), s)
+    data = [(None, None, "t", p, o, t0 + dt.timedelta(seconds=first[(p, o)]), 0) for p, o, _ in rows]
+    log = spark.createDataFrame(data, LOG_SCHEMA).repartition(3)
+    limit = 0 if blocked else 10**6
+    got_late = {(r.partition, r.offset): r.lateness_seconds
+                for r in log_metrics.late_records(log, 0.0, max_group_rows=limit).collect()}
+    got_holes = sorted((r.partition, r.hole_from, r.hole_until)
+                       for r in log_metrics.offset_holes(log, max_group_rows=limit).collect())
+    exp_late, exp_holes = {}, []
+    for p in {p for p, _ in first}:
+        offs = sorted(o for q, o in first if q == p)
+        best = None
+        for o in offs:
+            s = first[(p, o)]
+            if best is not None and best > s:
+                exp_late[(p, o)] = float(best - s)
+            best = s if best is None else max(best, s)
+        exp_holes += [(p, a + 1, b) for a, b in zip(offs, offs[1:]) if b - a > 1]
+    assert got_late == exp_late
+    assert got_holes == sorted(exp_holes)
