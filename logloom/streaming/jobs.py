@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_date
+from logloom.operators.sketches import HLL_LG_K
 from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 from logloom.streaming.batches import BatchTable, Progress, child_dirs, query_id, run
@@ -405,8 +406,6 @@ def stateful_window_counts_result(spark: SparkSession, target: str) -> DataFrame
 
 # ---------------------------------------------------------------- distinct keys per hour
 
-HLL_LG_K = 14
-
 
 def hourly_key_sketches_job(stream: DataFrame, target: str, checkpoint: str, trigger: str | None = None,
                             lg_k: int = HLL_LG_K):
