@@ -100,3 +100,31 @@ def test_late_records_and_holes_match_python(spark, rows, blocked):
         exp_holes += [(p, a + 1, b) for a, b in zip(offs, offs[1:]) if b - a > 1]
     assert got_late == exp_late
     assert got_holes == sorted(exp_holes)
+
+
+emp_rows = st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-3, 3))),
+                    min_size=1, max_size=30)
+
+
+@settings(max_examples=6, deadline=None)
+@given(rows=emp_rows, blocked=st.booleans())
+def test_rankings_match_python(spark, rows, blocked):
+    data = [(d, i, f"n{i}", None if s is None else s * 100) for i, (d, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "depName string, empNo long, name string, salary long")
+    got = {r.empNo: r for r in rankings.employee_window_rankings(df, max_group_rows=0 if blocked else 10**6)
+           .collect()}
+    for dep in {r[0] for r in data}:
+        members = [r for r in data if r[0] == dep]
+        key = lambda r: (r[3] is None, -(r[3] or 0))  # salary descending, nulls last
+        ordered = sorted(members, key=lambda r: (key(r), r[1]))
+        n = len(members)
+        for pos, r in enumerate(ordered, start=1):
+            before = sum(1 for m in members if key(m) < key(r))
+            peers = [m[3] for m in members if m[3] is not None and (r[3] is None or m[3] >= r[3])]
+            g = got[r[1]]
+            assert g.rank == before + 1 and g.row_number == pos
+            assert g.dense_rank == len({key(m) for m in members if key(m) < key(r)}) + 1
+            assert g.running_salaries == sorted(peers, reverse=True)
+            assert g.running_sum == (sum(peers) if peers else None)
+            assert g.running_avg == (int(sum(peers) / len(peers)) if peers else None)
+            assert g.percent_rank == (0.0 if n == 1 else before / (n - 1))
