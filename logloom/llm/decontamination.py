@@ -234,11 +234,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", min
                   cut_words: int | None = None) -> DataFrame:
     """Remove contaminated documents, and from the others, if ``cut_words`` is given, each
     stretch of at least so many words that lies inside passages. All other texts stay as they are."""
-    columns = docs.columns
-    docs = find_passages(docs, benchmark, text).where(~contaminated(min_share))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).cast("string").alias("text"))
+    rows = find_passages(rows, benchmark).where(~contaminated(min_share))
     if cut_words is not None:
-        docs = docs.withColumn(text, without(F.col(text), F.filter("passages.hits", lambda h: h.words >= cut_words)))
-    return docs.select(columns)
+        cut = without(F.col("text"), F.filter("passages.hits", lambda h: h.words >= cut_words))
+        rows = rows.withColumn("doc", F.col("doc").withField(text, cut))
+    return rows.select("doc.*")
 
 
 def without(text: Column, spans: Column) -> Column:

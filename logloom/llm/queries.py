@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm import secret_scan
 from logloom.llm.decontamination import contaminated, find_passages
+from logloom.llm.language_model import score_texts
+from logloom.llm.personal_data import KINDS, personal_spans, span_classifier
 from logloom.llm.quality import KEEP_FROM, held_out, quality_score
 from logloom.llm.sentencepiece_bpe import decoder, encoder
 from logloom.llm.shuffle import shuffle_into_shards
@@ -68,3 +72,38 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return shuffle_into_shards(rows).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                                             F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under an n-gram model of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    remainder = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7, F.lit(0))
+    scored = score_texts(docs, remainder != 2)
+    return scored.select("doc_id", (remainder == 2).alias("held_out"), *scored.columns[1:])
+
+
+def span_digest(spans: Column) -> Column:
+    """Spans in order as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data in every document: counts and a digest of the sure spans, and the whole list."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    spans = docs.select("doc_id", personal_spans(F.col("text"), span_classifier(docs)).alias("s"))
+    return _digests(spans, KINDS)
+
+
+def _digests(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Counts by kind and a digest of the sure spans in ``s``, and all spans as text."""
+    sure = found.withColumn("sure", F.filter("s", lambda s: s["sure"]))
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return sure.select("doc_id", *[count(kind) for kind in kinds], F.sha2(span_digest(F.col("sure")), 256).alias("base_sha256"),
+                       span_digest(F.col("s")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All secrets in every document: counts and a digest of the sure spans, and the whole list."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    spans = docs.select("doc_id", secret_scan.secret_spans(docs)(F.col("text")).alias("s"))
+    return _digests(spans, secret_scan.KINDS)

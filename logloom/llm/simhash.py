@@ -186,3 +186,14 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     classes = checkpointed(nodes.join(least, "root").select("fingerprint", "component_id"))
     return prints.join(classes, "fingerprint").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Keep one row of each near-duplicate group, as it is.
+
+    Rows are numbered and stored first, so that repeated rows and null or repeated ids are told
+    apart and every later step sees the same numbers.
+    """
+    stored = checkpointed(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = simhash_groups(stored.select("row", F.col("doc")[text].alias("text")), "row", "text", shingle_words, max_bits)
+    return stored.join(groups.where("row = component_id"), "row", "left_semi").select("doc.*")
