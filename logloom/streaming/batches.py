@@ -5,10 +5,10 @@ keyed by (query id, batch id, attempt): Spark may deliver a batch again after
 a crash, and readers take only the latest attempt of each batch, so a replay
 supersedes the earlier output and nothing counts twice.
 
-Each job also records, per log partition, the next offset after the records
-it consumed. A later batch keeps only records at or beyond that offset, which
-is how a Kafka consumer resumes; it drops copies of records archived twice and
-makes a restart with a new checkpoint continue instead of recounting.
+Each job also records the coordinates (topic, partition, offset) of what it consumed.
+A later batch keeps only records that are not among them, in whatever order they
+arrive. This drops copies of records archived twice and makes a restart with a new
+checkpoint continue instead of recounting.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -61,10 +60,6 @@ class BatchTable:
     def _batch_dir(self, qid: str, batch_id: int) -> str:
         return f"{self.path}/query_id={qid}/batch_id={int(batch_id)}"
 
-    def has_batch(self, spark: SparkSession, qid: str, batch_id: int) -> bool:
-        fs, p = _hadoop_path(spark, self._batch_dir(qid, batch_id))
-        return bool(fs.exists(p))
-
     def query_ids(self, spark: SparkSession) -> list[str]:
         return [n.split("=", 1)[1] for n in child_dirs(spark, self.path) if n.startswith("query_id=")]
 
@@ -99,88 +94,76 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-# Batch folders probed backwards from the current batch before falling back to a listing.
-_PROBES = 32
+def stored_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished data files in the folder ``path`` (none when it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+# Offsets of one topic that share a folder. A batch looks up only the folders that it touches.
+BLOCK_OFFSETS = 1_000_000
+
+
+def offset_block() -> Column:
+    """The folder of a record: its topic's hash and the stretch that its offset lies in."""
+    return F.concat(F.lit("b"), F.lower(F.hex(F.xxhash64("topic"))), F.lit("-"), F.floor(F.col("offset") / BLOCK_OFFSETS))
+
+
+class RecordStore:
+    """Rows about log records, each stored once, in folders by topic and stretch of offsets."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def near(self, recs: DataFrame) -> DataFrame | None:
+        """What is stored in the folders that ``recs`` belong to."""
+        spark, found = recs.sparkSession, []
+        for row in recs.select(offset_block().alias("block")).distinct().collect():
+            fs, folder = _hadoop_path(spark, f"{self.path}/block={row.block}")
+            if fs.exists(folder):
+                found.append(folder.toString())
+        return spark.read.option("basePath", self.path).parquet(*sorted(found)) if found else None
+
+    def append(self, rows: DataFrame) -> None:
+        rows.withColumn("block", offset_block()).hint("rebalance", "block").write.mode("append").partitionBy("block").parquet(self.path)
+
+    def add(self, rows: DataFrame, *more_keys: str) -> None:
+        """Append the rows whose coordinates (and ``more_keys``) are not stored yet. A batch that
+        is delivered again adds only what is missing."""
+        keys = [*COORDINATES, *more_keys]
+        stored = self.near(rows)
+        self.append(rows if stored is None else rows.join(stored.select(*keys), keys, "left_anti"))
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All rows with the columns of ``schema``; none if nothing was stored."""
+        if not child_dirs(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(f"{schema}, block string").parquet(self.path).drop("block")
 
 
 class Progress:
-    """Next offset per log partition after the batches consumed so far.
+    """Coordinates of the records that batches have consumed, with the query and batch that did.
 
-    Each batch writes a full snapshot (earlier positions merged with its own).
-    A batch reads one snapshot per query: for its own query the latest one,
-    found by probing the folders of the preceding batch ids; for queries of
-    earlier runs (a lost checkpoint) their last one, listed once per run.
+    A batch that is delivered again does not see its own earlier attempt, so it consumes the
+    same records as before.
     """
 
     def __init__(self, path: str):
-        self.table = BatchTable(path)
-        self._earlier_runs: dict[str, dict] | None = None
-
-    def _runs(self, spark: SparkSession, qid: str, written: BatchTable | None) -> dict[str, dict]:
-        """Per earlier query: its last snapshot and its stored batches after that snapshot."""
-        if self._earlier_runs is None:
-            runs = {}
-            for q in set(self.table.query_ids(spark)) | set(written.query_ids(spark) if written else []):
-                if q == qid:
-                    continue
-                snaps = self.table.batch_ids(spark, q)
-                last = max(snaps) if snaps else -1
-                tail = [b for b in (written.batch_ids(spark, q) if written else []) if b > last]
-                runs[q] = {"snapshot": last, "tail": tail}
-            self._earlier_runs = runs
-        return self._earlier_runs
-
-    def _own_snapshot(self, spark: SparkSession, qid: str, batch_id: int) -> int:
-        for b in range(batch_id - 1, max(batch_id - 1 - _PROBES, -1), -1):
-            if self.table.has_batch(spark, qid, b):
-                return b
-        older = [b for b in self.table.batch_ids(spark, qid) if b < batch_id - _PROBES]
-        return max(older) if older else -1
-
-    def positions(self, spark: SparkSession, qid: str, batch_id: int,
-                  written: BatchTable | None = None) -> DataFrame | None:
-        """Next offset per partition from the latest snapshots; with ``written`` (a table of
-        stored records), batches stored after those snapshots count too, so a crash
-        between storing records and recording progress loses nothing."""
-        runs = self._runs(spark, qid, written)
-        own = self._own_snapshot(spark, qid, batch_id)
-        snaps = [(q, r["snapshot"]) for q, r in runs.items() if r["snapshot"] >= 0]
-        if own >= 0:
-            snaps.append((qid, own))
-        tails = [(q, b) for q, r in runs.items() for b in r["tail"]]
-        if written is not None:
-            tails += [(qid, b) for b in range(own + 1, batch_id) if written.has_batch(spark, qid, b)]
-        parts = []
-        snap = self.table.read_batches(spark, snaps)
-        if snap is not None:
-            parts.append(snap.select("topic", "partition", "next_offset"))
-        stored = written.read_batches(spark, tails) if written is not None else None
-        if stored is not None:
-            parts.append(stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")))
-        if not parts:
-            return None
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return merged.groupBy("topic", "partition").agg(F.max("next_offset").alias("_next"))
+        self.store = RecordStore(path)
 
-    def new_records(self, batch: DataFrame, qid: str, batch_id: int, *columns,
-                    written: BatchTable | None = None) -> DataFrame:
-        """The batch's records not consumed before, each once."""
+    def new_records(self, batch: DataFrame, qid: str, batch_id: int, *columns) -> DataFrame:
+        """The batch's records that no other batch has consumed, each once."""
         extra = [c for c in columns if not (isinstance(c, str) and c in COORDINATES)]
         recs = batch.select(*COORDINATES, *extra).distinct()
-        pos = self.positions(batch.sparkSession, qid, batch_id, written)
-        if pos is None:
+        stored = self.store.near(batch)
+        if stored is None:
             return recs
-        kept = join_lookup(recs, pos, ["topic", "partition"], "left")
-        return kept.where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).drop("_next")
+        others = stored.where((F.col("query_id") != qid) | (F.col("batch_id") != batch_id)).select(*COORDINATES)
+        return recs.join(others, COORDINATES, "left_anti")
 
     def record(self, recs: DataFrame, qid: str, batch_id: int) -> None:
-        """Write the snapshot after this batch: earlier positions merged with its records."""
-        nxt = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        pos = self.positions(recs.sparkSession, qid, batch_id)
-        if pos is not None:
-            nxt = (nxt.unionByName(pos.withColumnRenamed("_next", "next_offset"))
-                   .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")))
-        self.table.write(nxt, qid, batch_id)
+        self.store.append(recs.select(*COORDINATES, F.lit(qid).alias("query_id"), F.lit(int(batch_id)).cast("long").alias("batch_id")))
 
 
 def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

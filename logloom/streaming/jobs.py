@@ -9,6 +9,8 @@ micro-batches, and a restart (or a replayed batch) counts nothing twice.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_dat
 from logloom.operators.sketches import HLL_LG_K
 from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
-from logloom.streaming.batches import BatchTable, Progress, child_dirs, query_id, run
+from logloom.streaming.batches import BatchTable, Progress, RecordStore, child_dirs, query_id, run
 
 # ---------------------------------------------------------------- partition reports
 
@@ -52,9 +54,13 @@ def partition_report_result(spark: SparkSession, target: str) -> DataFrame:
         F.max("until_offset").alias("until_offset"))
 
 
-def batch_reports(spark: SparkSession, target: str) -> DataFrame | None:
+def batch_reports(spark: SparkSession, target: str) -> DataFrame:
     """The per-micro-batch report rows, keyed by query and batch id."""
-    return BatchTable(f"{target}/report").read(spark)
+    rows = BatchTable(f"{target}/report").read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "query_id string, batch_id int, topic string, partition int, records long, "
+                                         "from_offset long, until_offset long")
+    return rows
 
 
 # ---------------------------------------------------------------- throughput
@@ -104,7 +110,7 @@ def commit_after_output_job(stream: DataFrame, target: str, checkpoint: str, gro
     """
     report = BatchTable(f"{target}/report")
     committed = BatchTable(f"{target}/committed")
-    progress = Progress(f"{target}/progress")
+    progress = Progress(f"{target}/progress/{quote(group, safe='')}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         qid = query_id(batch)
@@ -134,32 +140,22 @@ def commit_after_output_result(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- record store with coordinates
 
 
-def record_progress_job(stream: DataFrame, target: str, checkpoint: str, trigger: str | None = None):
-    """Store each record with its coordinates, decoded; resume each partition after its
-    largest stored offset, so replays and restarts add nothing.
+RECORDS = "topic string, partition int, offset long, key string, value string"
 
-    The resume point comes from the latest progress snapshot plus any stored
-    batches written after it, so the stored table is never rescanned whole.
-    """
-    store = BatchTable(f"{target}/records")
-    progress = Progress(f"{target}/progress")
+
+def record_progress_job(stream: DataFrame, target: str, checkpoint: str, trigger: str | None = None):
+    """Store each record with its coordinates, decoded. The stored coordinates are the progress:
+    replays, restarts and copies add nothing, and records may arrive in any order."""
+    store = RecordStore(f"{target}/records")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        qid = query_id(batch)
-        recs = progress.new_records(batch, qid, batch_id, "key", "value", written=store).persist()
-        store.write(recs.select(*COORDINATES, decode_utf8("key").alias("key"),
-                                decode_utf8("value").alias("value")), qid, batch_id)
-        progress.record(recs, qid, batch_id)
-        recs.unpersist()
+        store.add(batch.distinct().select(*COORDINATES, decode_utf8("key").alias("key"), decode_utf8("value").alias("value")))
 
     return run(stream.select(*COORDINATES, "key", "value"), process, checkpoint, trigger)
 
 
 def record_progress_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/records").read(spark)
-    if rows is None:
-        return spark.createDataFrame([], "topic string, partition int, offset long, key string, value string")
-    return rows.select(*COORDINATES, "key", "value")
+    return RecordStore(f"{target}/records").read(spark, RECORDS)
 
 
 # ---------------------------------------------------------------- idempotent message store
@@ -260,8 +256,9 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
 
 
 def archive_result(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*COORDINATES, "key", "value", "timestamp",
-                                             "timestampType", "event_date")
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, event_date date"
+    rows = spark.read.schema(schema).parquet(target) if child_dirs(spark, target) else spark.createDataFrame([], schema)
+    return rows.select(*COORDINATES, "key", "value", "timestamp", "timestampType", "event_date")
 
 
 # ---------------------------------------------------------------- filtered reads
@@ -275,26 +272,16 @@ def offsets_read_job(stream: DataFrame, target: str, checkpoint: str, starts: Da
     those partitions are read; otherwise every other partition is read from
     its earliest offset. The start table is a stream-static lookup.
     """
-    out, progress = BatchTable(f"{target}/read"), Progress(f"{target}/progress")
+    out = RecordStore(f"{target}/read")
     joined = join_lookup(stream.select(*COORDINATES), starts, ["topic", "partition"],
                          "inner" if assigned_only else "left")
     kept = joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        qid = query_id(batch)
-        recs = progress.new_records(batch, qid, batch_id).persist()
-        out.write(recs, qid, batch_id)
-        progress.record(recs, qid, batch_id)
-        recs.unpersist()
-
-    return run(kept, process, checkpoint, trigger)
+    return run(kept, lambda batch, batch_id: out.add(batch.distinct()), checkpoint, trigger)
 
 
 def offsets_read_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/read").read(spark)
-    if rows is None:
-        return spark.createDataFrame([], "topic string, partition int, offset long")
-    return rows.select(*COORDINATES).distinct()
+    return RecordStore(f"{target}/read").read(spark, "topic string, partition int, offset long")
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -305,26 +292,19 @@ def sliding_window_records_job(stream: DataFrame, target: str, checkpoint: str,
                                trigger: str | None = None):
     """Every record in each window of ``length`` sliding by ``slide`` that contains its own
     timestamp (epoch-aligned, UTC). Stateless: late records are never dropped."""
-    out, progress = BatchTable(f"{target}/windows"), Progress(f"{target}/progress")
+    out = RecordStore(f"{target}/windows")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        qid = query_id(batch)
-        recs = progress.new_records(batch, qid, batch_id, "timestamp").persist()
         w = F.window("timestamp", length, slide)
-        out.write(recs.select(w.start.alias("window_start"), w.end.alias("window_end"),
-                              *COORDINATES, "timestamp"), qid, batch_id)
-        progress.record(recs, qid, batch_id)
-        recs.unpersist()
+        out.add(batch.distinct().select(w.start.alias("window_start"), w.end.alias("window_end"), *COORDINATES, "timestamp"),
+                "window_start")
 
     return run(stream.select(*COORDINATES, "timestamp"), process, checkpoint, trigger)
 
 
 def sliding_window_records_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/windows").read(spark)
-    if rows is None:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
-                                         "partition int, offset long, timestamp timestamp")
-    return rows.select("window_start", "window_end", *COORDINATES, "timestamp")
+    return RecordStore(f"{target}/windows").read(spark, "window_start timestamp, window_end timestamp, topic string, "
+                                                        "partition int, offset long, timestamp timestamp")
 
 
 def window_partials_job(stream: DataFrame, target: str, checkpoint: str, by_partition: bool,
@@ -401,7 +381,7 @@ def stateful_window_counts_result(spark: SparkSession, target: str) -> DataFrame
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
                                          "records long")
     return (rows.groupBy("window_start", "window_end", "topic")
-            .agg(F.max_by("records", F.struct("query_id", "batch_id")).alias("records")))
+            .agg(F.max_by("records", F.struct("attempt", "batch_id")).alias("records")))
 
 
 # ---------------------------------------------------------------- distinct keys per hour

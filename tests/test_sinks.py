@@ -124,18 +124,18 @@ def test_record_store_counts_batches_stored_without_progress(spark, scratch):
     from pyspark.sql import functions as F
 
     from logloom.functions.text import decode_utf8
-    from logloom.streaming.batches import BatchTable
+    from logloom.streaming.batches import RecordStore
 
     log = os.path.join(scratch, "log")
     write_log(spark, log, "a", [("t", 0, o, "k", f"v{o}") for o in range(3)])
     target = os.path.join(scratch, "out")
     jobs.record_progress_job(stream_of(spark, log), target, os.path.join(scratch, "c1"))
     write_log(spark, log, "b", [("t", 0, o, "k", f"v{o}") for o in range(3, 6)])
-    # A crashed run stored file b's records but never recorded its progress.
+    # A crashed run stored file b's records but never finished its batch.
     crashed = (spark.read.parquet(os.path.join(log, "b.parquet"))
                .select("topic", "partition", "offset", decode_utf8("key").alias("key"),
                        decode_utf8("value").alias("value")))
-    BatchTable(f"{target}/records").write(crashed, "crashed-query", 0)
+    RecordStore(f"{target}/records").append(crashed)
     jobs.record_progress_job(stream_of(spark, log), target, os.path.join(scratch, "c2"))
     rows = jobs.record_progress_result(spark, target)
     assert rows.count() == 6 and rows.select("offset").distinct().count() == 6
@@ -146,8 +146,8 @@ def test_retried_partition_commit_is_a_no_op(spark, scratch):
     from pyspark.sql import Row
 
     connect = seed_store(scratch, [("good", 0, 0)], [("good", 100)])
-    commit = transactional._commit_partitions(connect)
-    row = Row(topic="good", partition=0, off=0, records=4, next_off=4, metric_rows=1)
+    commit = transactional._commit_partitions(connect, "query", 0)
+    row = Row(topic="good", partition=0, off=0, records=4, next_off=4)
     commit([row])
     commit([row])  # the same task attempted again after its commit
     assert state(connect) == ([("good", 0, 4)], [("good", 104)])
@@ -180,4 +180,67 @@ def test_replayed_batch_supersedes_its_earlier_attempt(spark, scratch):
     table.write(spark.createDataFrame([(3,)], "x int"), "q", 1)
     table.write(spark.createDataFrame([(1,), (2,), (5,)], "x int"), "q", 0)  # the replay of batch 0
     assert sorted((r.batch_id, r.x) for r in table.read(spark).collect()) == [(0, 1), (0, 2), (0, 5), (1, 3)]
-    assert table.has_batch(spark, "q", 1) and not table.has_batch(spark, "q", 2)
+    assert sorted(table.batch_ids(spark, "q")) == [0, 1]
+
+
+@pytest.mark.parametrize("by_partition", [False, True])
+def test_late_files_count(spark, scratch, by_partition):
+    log, checkpoint = os.path.join(scratch, "log"), os.path.join(scratch, "c")
+    connect = seed_store(scratch, [("t", 0, 3)], [("t", 100)])
+
+    def job():
+        stream = LogTable(log, "*.parquet", max_files_per_trigger=1).read_stream(spark)
+        if by_partition:
+            transactional.txn_partition_job(stream, connect, checkpoint)
+        else:
+            transactional.txn_batch_job(stream, connect, ["t"], checkpoint)
+
+    write_log(spark, log, "a", [("t", 0, o, "k", "v") for o in (5, 6, 9)])
+    write_log(spark, log, "b", [("t", 0, o, "k", "v") for o in (2, 3, 5, 7)])  # lower offsets and a copy arrive later
+    job()
+    assert state(connect) == ([("t", 0, 10)], [("t", 105)])
+    write_log(spark, log, "c", [("t", 0, 4, "k", "v")])
+    job()  # a restart accepts what lies below the present offset
+    assert state(connect) == ([("t", 0, 10)], [("t", 106)])
+
+
+class DropsOnce:
+    """A connection factory whose connection is lost once, before partition 1 can commit."""
+
+    def __init__(self, connect, flag):
+        self.connect, self.flag = connect, flag
+
+    def __call__(self):
+        con, flag = self.connect(), self.flag
+
+        class Connection:
+            def execute(self, sql, params=()):
+                if "UPDATE txn_offsets" in sql and params[2] == 1 and not os.path.exists(flag):
+                    open(flag, "w").close()
+                    raise ConnectionError("connection lost")
+                return con.execute(sql, params)
+
+            def __getattr__(self, name):
+                return getattr(con, name)
+
+        return Connection()
+
+
+def test_lost_connection_fails_the_batch_and_loses_nothing(spark, scratch):
+    store = seed_store(scratch, [("t", 0, 0), ("t", 1, 0)], [("t", 0)])
+    connect = DropsOnce(store, os.path.join(scratch, "dropped"))
+    log, checkpoint = os.path.join(scratch, "log"), os.path.join(scratch, "c")
+    write_log(spark, log, "a", [("t", p, o, "k", "v") for p in (0, 1) for o in range(5)])
+    with pytest.raises(Exception, match="connection lost"):
+        transactional.txn_partition_job(stream_of(spark, log), connect, checkpoint)
+    write_log(spark, log, "b", [("t", p, o, "k", "v") for p in (0, 1) for o in range(5, 8)])
+    transactional.txn_partition_job(stream_of(spark, log), connect, checkpoint)
+    assert state(store) == ([("t", 0, 8), ("t", 1, 8)], [("t", 16)])
+
+
+def test_repeated_ledger_rows_are_one_partition(spark, scratch):
+    connect = seed_store(scratch, [("t", 0, 2), ("t", 0, 2), (None, 0, 1)], [("t", 0)])
+    log = os.path.join(scratch, "log")
+    write_log(spark, log, "a", [("t", 0, o, "k", "v") for o in range(5)])
+    transactional.txn_partition_job(stream_of(spark, log), connect, os.path.join(scratch, "c"))
+    assert [tuple(r) for r in transactional.partition_result(spark, connect).collect()] == [("t", 0, 5, True, 3)]

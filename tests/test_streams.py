@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -30,9 +31,10 @@ def test_matches_sql(spark, job, sql):
 
 
 def split_log(src_dir, out_dir, parts=3, copies=True):
-    """The log table cut into ``parts`` files in row order, plus a file of copies."""
+    """The log table dealt over ``parts`` files without any order, plus a file of copies."""
     t = pq.read_table(os.path.join(src_dir, "log_records.parquet"))
     n = t.num_rows
+    t = t.take(np.random.default_rng(1).permutation(n))
     os.makedirs(out_dir, exist_ok=True)
     for i in range(parts):
         pq.write_table(t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts),
@@ -133,3 +135,21 @@ def test_many_batches_equal_one_batch(spark, scratch, name):
         assert got.count() == got.select("topic", "partition", "offset").distinct().count()
         assert_same(got.select("topic", "partition", "offset"), duck(d),
                     'SELECT DISTINCT topic, "partition", "offset" FROM log_records')
+
+
+def test_empty_log_gives_empty_results(spark, scratch):
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    for job, result in ((jobs.archive_job, jobs.archive_result), (jobs.partition_report_job, jobs.batch_reports),
+                        (jobs.record_progress_job, jobs.record_progress_result)):
+        target = os.path.join(scratch, job.__name__)
+        job(LogTable(empty).read_stream(spark), target, f"{target}-c")
+        assert result(spark, target).count() == 0
+
+
+def test_groups_on_one_target_progress_apart(spark, scratch):
+    d, target = sf_dir("0.001"), os.path.join(scratch, "out")
+    for group in ("one", "two"):
+        jobs.commit_after_output_job(LogTable(d, "log_records.parquet").read_stream(spark), target, os.path.join(scratch, group), group)
+    rows = jobs.commit_after_output_result(spark, target).groupBy("consumer_group").count().collect()
+    assert {r.consumer_group for r in rows} == {"one", "two"} and len({r["count"] for r in rows}) == 1
