@@ -14,7 +14,7 @@ from logloom.llm.words import WHITE_SPACE, Words, hash_words, mix, split_words,
 #: The weight vector has 2**BUCKET_BITS hash buckets.
 BUCKET_BITS = 18
 #: At most so many labelled documents are learnt from, chosen by a hash of their ids.
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 3_000
 #: A document is kept if its score reaches this.
 KEEP_FROM = 0.3
 WORDS = word_table(WHITE_SPACE)
@@ -62,7 +62,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, alpha: float = 2
     for k in range(len(texts)):
         buckets, _ = ngrams(texts.slice(k, 1))
         at, counts = np.unique(buckets, return_counts=True)
-        rows.append((np.r_[at.astype(np.int64), size - 1], np.r_[counts / max(len(buckets), 1), 1.0]))
+        rows.append((np.r_[at, size - 1].astype(np.int32), np.r_[counts / max(len(buckets), 1), 1.0].astype(np.float32)))
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for k in order.permutation(len(rows)):

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from logloom.llm.words import text_bytes, text_function
 
 SPACE = "▁"
-#: Segments whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Segments whose ids a Python worker remembers in each of two generations. When the younger is
+#: full it becomes the older, and segments that occur again move back, so frequent ones stay.
+REMEMBERED = 120_000
 
 
 class PieceVocabulary:
@@ -40,6 +41,7 @@ class PieceVocabulary:
         if len(self.bytes) != 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("needs a vocabulary with byte fallback whose pieces never end one word and begin the next")
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         plain = [bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
                  else piece.replace(SPACE, " ").encode() for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
         self.pieces = pa.array(plain, pa.large_binary())
@@ -75,7 +77,8 @@ class PieceVocabulary:
         """The ids of distinct segments. New ones are compared with the library in one call; it puts
         the first space before each text by itself."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
+        self.known.update((s, self.older[s]) for s in segments if s in self.older)
         new = [s for s in segments if s not in self.known]
         ids = [self.encode_segment(s.replace(" ", SPACE)) for s in new]
         for segment, own, theirs in zip(new, ids, self.library.encode([s[1:] for s in new], num_threads=1)):

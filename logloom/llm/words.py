@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: A-Z to a-z, every other byte as it is.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-SLICE_BYTES = 2_000_000
+#: Bytes of text that are handled at once, which bounds the memory of temporary arrays.
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -66,7 +67,9 @@ def text_function(run: Callable[[pa.Array], pa.Array], returns: str) -> Callable
     @F.arrow_udf(returns)
     def whole(texts: pa.Array) -> pa.Array:
         parts = [run(part) for part in slices(texts)]
-        return pa.concat_arrays(parts or [run(texts)])
+        whole = pa.concat_arrays(parts or [run(texts)])
+        pa.default_memory_pool().release_unused()
+        return whole
 
     return whole.asNondeterministic()
 
