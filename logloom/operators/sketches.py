@@ -6,10 +6,10 @@ their shuffles carry sketch buffers or per-key counts, never raw records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.text import byte_length, decode_utf8, epoch_hour
+from logloom.functions.text import byte_length, decode_utf8
 from logloom.operators.log_metrics import distinct_records, key_counts_with_totals
 
 # Rank accuracy of percentile_approx: error at most 1/ACCURACY of the rank.
@@ -19,44 +19,22 @@ QUANTILE_ACCURACY = 10_000
 HLL_LG_K = 14
 
 
+def sketched_key() -> Column:
+    """The record key with a byte in front, because sketches leave out values of length zero."""
+    return F.concat(F.lit(b"\0"), F.col("key"))
+
+
 def approx_distinct_keys(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null keys per topic, from a mergeable HLL sketch per task.
 
     Copies and repeats carry the same key, so no de-duplication is needed.
     """
     return (log.select("topic", "key").groupBy("topic")
-            .agg(F.hll_sketch_agg("key", lg_k).alias("s"))
+            .agg(F.hll_sketch_agg(sketched_key(), lg_k).alias("s"))
             .select("topic", F.coalesce(F.hll_sketch_estimate("s").cast("double"), F.lit(0.0))
                     .alias("distinct_keys")))
 
 
-def key_sketches(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """A mergeable HLL sketch of non-null keys per topic and UTC hour."""
-    return (log.where(F.col("key").isNotNull())
-            .select("topic", epoch_hour("timestamp").alias("hour_start"), "key")
-            .groupBy("topic", "hour_start")
-            .agg(F.hll_sketch_agg("key", lg_k).alias("sketch")))
-
-
-def hours_with_records(log: DataFrame) -> DataFrame:
-    return log.select("topic", epoch_hour("timestamp").alias("hour_start")).distinct()
-
-
-def merge_key_sketches(sketches: DataFrame, hours: DataFrame) -> DataFrame:
-    """Union sketches per topic and hour and estimate; hours with only null keys give 0."""
-    merged = (sketches.groupBy("topic", "hour_start")
-              .agg(F.hll_union_agg("sketch", True).alias("sketch")))
-    return (hours.join(merged, ["topic", "hour_start"], "left")
-            .select("topic", "hour_start",
-                    F.coalesce(F.hll_sketch_estimate("sketch").cast("double"), F.lit(0.0))
-                    .alias("distinct_keys")))
-
-
-def approx_distinct_keys_hourly(log: DataFrame) -> DataFrame:
-    """Estimated distinct non-null keys per topic and UTC hour of the record timestamp."""
-    return merge_key_sketches(key_sketches(log), hours_with_records(log).distinct())
-
-
 def approx_value_size_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per topic: number of non-null values and estimated 50th, 95th and 99th percentile size."""
     sizes = (distinct_records(log, byte_length("value").alias("size"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import graph
+from logloom.session import new_work_dir
 from logloom.sources.tables import read_table
 
 
@@ -12,10 +13,17 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.parse_friend_lines(read_table(spark, data_dir, "friend_lines")).lists
 
 
-def parse_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User id and friend ids of every readable line; unreadable lines are quarantined
-    (see :class:`logloom.operators.graph.FriendParse`)."""
-    return _lists(spark, data_dir)
+def parse_friend_lists(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """User id and friend ids of every readable line.
+
+    Two tables go to the folder ``quarantine`` (by default a new one under the working folder):
+    ``rejected`` has the other lines with a reason, ``report`` counts lines and dropped friend tokens.
+    """
+    parsed = graph.parse_friend_lines(read_table(spark, data_dir, "friend_lines"))
+    folder = quarantine or new_work_dir(spark, "friend-quarantine")
+    parsed.rejected.write.parquet(f"{folder}/rejected")
+    parsed.report().write.parquet(f"{folder}/report")
+    return parsed.lists
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:

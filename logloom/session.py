@@ -17,9 +17,9 @@ SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES) -> int:
-    """Shuffle partitions so each holds about ``partition_bytes`` of input (at least 8, at
-    most 100,000); adaptive execution then coalesces small ones and splits skewed ones."""
-    return int(min(max(8, -(-input_bytes // partition_bytes)), 100_000))
+    """Shuffle partitions so each holds about ``partition_bytes`` of input (at least 8);
+    adaptive execution then coalesces small ones and splits skewed ones."""
+    return int(max(8, -(-input_bytes // partition_bytes)))
 
 
 def build_session(app: str = "logloom", master: str | None = None,

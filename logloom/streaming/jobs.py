@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_date
-from logloom.operators.sketches import HLL_LG_K
+from logloom.operators.sketches import HLL_LG_K, sketched_key
 from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 from logloom.streaming.batches import BatchTable, Progress, RecordStore, child_dirs, query_id, run
@@ -398,7 +398,7 @@ def hourly_key_sketches_job(stream: DataFrame, target: str, checkpoint: str, tri
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sketches = (batch.select("topic", epoch_hour("timestamp").alias("hour_start"), "key")
-                    .groupBy("topic", "hour_start").agg(F.hll_sketch_agg("key", lg_k).alias("sketch")))
+                    .groupBy("topic", "hour_start").agg(F.hll_sketch_agg(sketched_key(), lg_k).alias("sketch")))
         out.write(sketches, query_id(batch), batch_id)
 
     return run(stream.select("topic", "timestamp", "key"), process, checkpoint, trigger)

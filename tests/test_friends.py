@@ -28,15 +28,24 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(x,) for x in lines], "value string")
 
 
-SAMPLE = ["600, 400 200 100", "500, 300 100 900", "300, 200 100 450", "1000, 600 500 200"]
+# Made-up users: 12 lists 11, 15 lists 13, and 14 shares nobody.
+LISTS = ["11, 21 22 23 24", "12, 22 23 11", "13, 30 24", "14, 31", "15, 13 23"]
 
 
-def test_sample_pairs(spark):
-    lists = graph.parse_friend_lines(lines_df(spark, SAMPLE)).lists
+def test_pairs_worked_out_by_hand(spark):
+    lists = graph.parse_friend_lines(lines_df(spark, LISTS)).lists
     got = {(r.a, r.b): r.shared for r in graph.common_friends(graph.friend_edges(lists)).collect()}
-    assert got == {(300, 500): 1, (300, 600): 2, (300, 1000): 1, (500, 600): 1, (600, 1000): 1}
+    assert got == {(11, 12): 2, (11, 13): 1, (11, 15): 1, (12, 15): 1}
     conn = {(r.a, r.b): r.shared for r in graph.connected_common_friends(lists).collect()}
-    assert conn == {(300, 500): 1, (500, 1000): 0, (600, 1000): 1}
+    assert conn == {(11, 12): 2, (13, 15): 0}
+
+
+def test_unreadable_lines_go_to_quarantine(spark, scratch):
+    lists = plans.parse_friend_lists(spark, sf_dir("0.01"), f"{scratch}/q")
+    report = spark.read.parquet(f"{scratch}/q/report").first()
+    rejected = spark.read.parquet(f"{scratch}/q/rejected")
+    assert rejected.where("reason is null").count() == 0 and rejected.count() == report.rejected_lines > 0
+    assert report.lines == lists.count() + report.rejected_lines and report.dropped_tokens > 0
 
 
 def test_dirty_lines_and_report(spark):

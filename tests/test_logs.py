@@ -199,3 +199,22 @@ def test_partition_report_sorts_as_text(spark):
     got = [(r.position, r.line) for r in
            lm.sorted_partition_report(spark.createDataFrame(rows, LOG_SCHEMA)).orderBy("position").collect()]
     assert got == [(1, "a 1 1"), (2, "a 10 10"), (3, "a 2 2")]
+
+
+def test_empty_keys_count_as_keys(spark):
+    from logloom.operators.sketches import approx_distinct_keys
+
+    rows = [("t", bytearray(k)) for k in (b"", b"a", b"b", b"")] + [("t", None), ("u", bytearray(b"")), ("v", None)]
+    got = approx_distinct_keys(spark.createDataFrame(rows, "topic string, key binary")).collect()
+    assert {r.topic: r.distinct_keys for r in got} == {"t": 3.0, "u": 1.0, "v": 0.0}
+
+
+def test_seeded_ledger_has_one_usable_row_for_each_partition(spark, scratch):
+    from logloom.plans import ledger
+
+    odd = sf_dir("0.01").replace("sf0.01", "odd")
+    spark.read.parquet(f"{odd}/offset_ledger.parquet").write.parquet(f"{scratch}/ledger")
+    first = ledger.seed_offset_ledger(spark, f"{scratch}/ledger", odd)
+    assert first.where("topic is null or part is null or off is null").count() == 0
+    assert first.count() == first.select("topic", "part").distinct().count() and first.where("seeded").count() > 0
+    assert ledger.seed_offset_ledger(spark, f"{scratch}/ledger", odd).where("seeded").count() == 0
