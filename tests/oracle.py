@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["log_records", "offset_ledger", "topic_metrics", "stored_messages", "employees",
-          "friend_lines", "access_lines", "chunk_rows", "load_manifest"]
+          "friend_lines", "access_lines", "chunk_rows", "load_manifest", "group_commits"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

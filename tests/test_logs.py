@@ -23,6 +23,7 @@ SQL_CASES = [
     (ledger_plans.offset_guard, ledger_plans.OFFSET_GUARD_SQL),
     (ledger_plans.accumulate_topic_metrics, ledger_plans.ACCUMULATE_TOPIC_METRICS_SQL),
     (ledger_plans.consumer_lag, ledger_plans.CONSUMER_LAG_SQL),
+    (ledger_plans.topic_lag_alerts, ledger_plans.TOPIC_LAG_ALERTS_SQL),
     (ledger_plans.metric_ledger_audit, ledger_plans.METRIC_LEDGER_AUDIT_SQL),
     (ledger_plans.bounded_offset_read, ledger_plans.BOUNDED_OFFSET_READ_SQL),
     (ledger_plans.consumer_time_lag, ledger_plans.CONSUMER_TIME_LAG_SQL),
