@@ -107,15 +107,10 @@ def key_counts(log: DataFrame) -> DataFrame:
 
 
 def key_counts_with_totals(log: DataFrame) -> DataFrame:
-    """Per (topic, key) counts with the topic's total records beside them (null keys count
-    in the total), from one ``rollup`` over the de-duplicated records."""
-    recs = distinct_records(log, "key")
-    rolled = (recs.rollup("topic", "key")
-              .agg(F.count(F.lit(1)).alias("records"), F.grouping_id().alias("_level"))
-              .where(F.col("topic").isNotNull() | (F.col("_level") == 0)))
-    totals = rolled.where(F.col("_level") == 1).select("topic", F.col("records").alias("total"))
-    keys = rolled.where(F.col("_level") == 0).drop("_level")
-    return keys.join(totals, "topic")
+    """Per (topic, key) counts with the topic's total records beside them; null keys count
+    in the total. The totals add up the counts, so records are counted once."""
+    keys = key_counts(log)
+    return keys.join(keys.groupBy("topic").agg(F.sum("records").alias("total")), "topic")
 
 
 def hot_keys_per_topic(log: DataFrame, k: int = 10) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.session import checkpointed
+from logloom.session import checkpointed, join_lookup
 
 
 # Rows a single task may sort for one window group; larger groups are split into blocks.
@@ -94,9 +94,12 @@ def number_lines(lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Data
 def head_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` lines in file order, numbered from 0.
 
-    A top-n sort: each task keeps its first ``n`` rows and only those are merged.
+    The places of the first lines are found without their texts; each task keeps ``n`` of them
+    and only those are merged. Texts are then read for these places alone.
     """
-    head = distinct_lines(lines).orderBy(*file_order()).limit(n)
+    place = ["file_name", "byte_offset"]
+    first = lines.select(*place).distinct().orderBy(*file_order()).limit(n)
+    head = distinct_lines(join_lookup(lines, first, place, "left_semi"))
     w = Window.orderBy(*file_order())
     return head.select((F.row_number().over(w) - 1).cast("long").alias("line_no"),
                        "file_name", "value")
@@ -116,13 +119,6 @@ def chunk_bounds(line_count: int, spark, size: int = 1000) -> DataFrame:
                                       last.alias("last_index"), (last - first + 1).alias("lines"))
 
 
-def numbered_chunk_bounds(numbered: DataFrame, size: int = 1000, index: str = "line_no") -> DataFrame:
-    """Chunk bounds from numbered rows, aggregated (used where the rows are needed anyway)."""
-    return (numbered.groupBy((F.col(index) / size).cast("long").alias("chunk"))
-            .agg(F.min(index).alias("first_index"), F.max(index).alias("last_index"),
-                 F.count(F.lit(1)).alias("lines")))
-
-
 def sliding_runs(numbered: DataFrame, row_count: int, size: int = 2, index: str = "line_no",
                  value: str = "value") -> DataFrame:
     """Every run of ``size`` consecutive rows, stepping by one, as ``run_start, lines``.
