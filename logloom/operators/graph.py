@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.adjacency import as_long, friend_tokens, stripped_line, uid_text
+from logloom.session import checkpointed, join_weighed
 
 # Users per bucket of a popular friend: a grid cell yields at most this squared pairs.
 BUCKET_USERS = 2_000
@@ -134,3 +135,32 @@ def friend_suggestions(lists: DataFrame, k: int = 5, bucket_users: int = BUCKET_
     w = Window.partitionBy("uid").orderBy(F.col("shared").desc(), F.col("suggested").asc())
     return (both.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .select("uid", "position", "suggested", "shared"))
+
+
+def friend_influence(lists: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """Each user's influence: a share of ``1 - damping`` spread evenly, the rest passed on in equal parts
+    by the users who list them. Users who list nobody pass theirs on to everyone. Influences sum to 1.
+
+    Starts from equal influences and repeats the passing. After k rounds no influence is further from
+    the exact one, in proportion, than (k + 1) / (1 - damping) times the greatest change of the last
+    round, so the rounds end once that product is within ``tolerance``.
+    """
+    edges = friend_edges(lists)
+    listed = edges.groupBy("uid").agg(F.count(F.lit(1)).alias("lists"))
+    everyone = checkpointed(users(lists).union(edges.select("friend")).distinct().join(listed, "uid", "left"))
+    n = everyone.count()
+    links = checkpointed(edges)
+    state = everyone.withColumn("influence", F.lit(1.0 / max(n, 1)))
+    idle, change, rounds = everyone.where("lists is null").count() / max(n, 1), float("inf"), 0
+    while n and change > tolerance * (1 - damping) / (rounds + 1):
+        passing = state.where("lists is not null").select("uid", (F.col("influence") / F.col("lists")).alias("part"))
+        received = (join_weighed(links, passing, "uid", "inner", n).groupBy(F.col("friend").alias("uid"))
+                    .agg(F.sum("part").alias("received")))
+        influence = (1 - damping + damping * idle) / n + damping * F.coalesce("received", F.lit(0.0))
+        state = checkpointed(state.withColumnRenamed("influence", "before").join(received, "uid", "left")
+                             .select("uid", "lists", influence.alias("influence"), "before"))
+        idle, change = state.agg(F.coalesce(F.sum(F.when(F.col("lists").isNull(), F.col("influence"))), F.lit(0.0)),
+                                 F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()
+        rounds += 1
+        state = state.drop("before")
+    return state.select("uid", "influence")

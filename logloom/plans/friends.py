@@ -51,6 +51,11 @@ def friend_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.friend_in_degree(graph.friend_edges(_lists(spark, data_dir)))
 
 
+def friend_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """How influential each user is, given how influential the users are who list them."""
+    return graph.friend_influence(_lists(spark, data_dir), damping)
+
+
 # DuckDB statements over a view ``friend_lines``.
 _PARSED = r"""
 WITH l AS (SELECT regexp_replace(value, '^\s+|\s+$', '', 'g') AS line FROM friend_lines),

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import publish, sequences
+from logloom.operators import access_log, publish, sequences
 from logloom.session import new_work_dir
 from logloom.sources.tables import read_table
 
@@ -42,6 +42,17 @@ def ordered_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.ordered_concat(sequences.distinct_lines(_lines(spark, data_dir)))
 
 
+def access_log_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The requests in the shipped lines as a typed table partitioned by day.
+
+    ``folder`` (by default a new one under the working folder) receives ``requests`` and
+    ``quarantine``, the lines that cannot be read with the reason.
+    """
+    folder = folder or new_work_dir(spark, "access-log")
+    access_log.write_access_log(_lines(spark, data_dir), f"{folder}/requests", f"{folder}/quarantine")
+    return access_log.read_access_log(spark, f"{folder}/requests")
+
+
 def publish_lines(spark: SparkSession, data_dir: str, topic: str = "test-topic") -> DataFrame:
     """Publish every line as a record keyed by its line number; returns the records read back."""
     numbered = sequences.number_lines(_lines(spark, data_dir))
@@ -155,3 +166,15 @@ SELECT per.load_id, count(*) AS chunks, count(*) FILTER (WHERE is_committed) AS
 FROM per LEFT JOIN ab ON per.load_id = ab.load_id LEFT JOIN vis ON per.load_id = vis.load_id
 GROUP BY per.load_id
 """
+
+ACCESS_LOG_TABLE_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, byte_offset, regexp_replace(value, '\r$', '') AS v FROM access_lines),
+p AS (SELECT file_name, byte_offset, unnest(regexp_extract(v,
+        '^([^ ]+) [^ ]+ ([^ ]+) \[([^\]]+)\] "([^ "]*) ((?:[^"\\]|\\.)*) ([^ "]*)" ([0-9]{3}) ([0-9]+|-) "((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"$',
+        ['client', 'user', 't', 'method', 'path', 'protocol', 'status', 'bytes', 'referer', 'agent'])) FROM l),
+r AS (SELECT *, try_strptime(t, '%d/%b/%Y:%H:%M:%S %z') AS "time" FROM p WHERE client <> '')
+SELECT file_name, byte_offset, client, nullif("user", '-') AS "user", "time", method, path, protocol,
+       CAST(status AS INTEGER) AS status, TRY_CAST(bytes AS BIGINT) AS bytes, nullif(referer, '-') AS referer,
+       nullif(agent, '-') AS agent, CAST(timezone('UTC', "time") AS DATE) AS event_date
+FROM r WHERE "time" IS NOT NULL
+"""

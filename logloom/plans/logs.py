@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import log_metrics as lm
-from logloom.operators import sketches
-from logloom.sources.log import log_table
+from logloom.operators import payments, repartition, sketches
+from logloom.session import new_work_dir
+from logloom.sources.log import KafkaLog, LogTable, log_table
 from logloom.sources.tables import read_table
 
 
@@ -104,6 +105,21 @@ def key_churn_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.key_churn_hourly(_log(spark, data_dir))
 
 
+def daily_payment_totals(spark: SparkSession, data_dir: str, topic: str = "payments", quarantine: str | None = None) -> DataFrame:
+    """Payments per day, currency and status, exact to the cent. Unreadable messages are written to the
+    folder ``quarantine`` with their coordinates (by default a new one under the working folder)."""
+    parsed = payments.parse_payments(_log(spark, data_dir), topic)
+    payments.unreadable_payments(parsed).write.parquet(quarantine or new_work_dir(spark, "payment-quarantine"))
+    return payments.daily_payment_totals(parsed)
+
+
+def repartition_topics(spark: SparkSession, data_dir: str, partitions: int = 64, sink: LogTable | KafkaLog | None = None) -> DataFrame:
+    """Republish every topic with ``partitions`` partitions to ``sink``, a table or a message broker
+    (by default a new table under the working folder)."""
+    sink = sink or LogTable(new_work_dir(spark, "republished"))
+    return sink.publish(repartition.repartition_topics(_log(spark, data_dir), partitions))
+
+
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per topic."""
     return sketches.approx_distinct_keys(_log(spark, data_dir))
@@ -201,3 +217,14 @@ SELECT topic, count(*) AS partitions, CAST(sum(n) AS BIGINT) AS records, max(n)
        max(n) / sum(n) AS max_share, max(n) * count(*) / sum(n) AS max_over_mean
 FROM p GROUP BY topic
 """
+
+DAILY_PAYMENT_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM log_records
+           WHERE topic = 'payments' AND value IS NOT NULL),
+j AS (SELECT "timestamp", TRY(decode(value)) AS v FROM r),
+p AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, upper(v ->> '$.currency') AS currency, v ->> '$.status' AS status,
+             TRY_CAST(v ->> '$.amount' AS DECIMAL(38, 2)) AS amount
+      FROM j WHERE json_valid(v))
+SELECT day, currency, status, count(*) AS payments, CAST(sum(amount) AS DECIMAL(38, 2)) AS amount
+FROM p WHERE currency IS NOT NULL AND status IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+"""

@@ -132,6 +132,13 @@ def approx_distinct_keys_hourly(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.hourly_key_sketches_result(spark, target)
 
 
+def activity_sessions(spark: SparkSession, data_dir: str, topic: str = "user.activity", idle_seconds: int = 1800) -> DataFrame:
+    """Each user's activity in sessions that end after half an hour without any."""
+    target, ckpt = _dirs(spark, "activity")
+    jobs.activity_job(_stream(spark, data_dir), target, ckpt, topic, idle_seconds)
+    return jobs.activity_sessions_result(spark, target, idle_seconds)
+
+
 def idempotent_message_sink(spark: SparkSession, data_dir: str, store: str, quarantine: str,
                             checkpoint: str | None = None) -> DataFrame:
     """Add the log's messages to the message store at ``store`` (created with
@@ -259,3 +266,12 @@ SELECT ok.topic, ok.part,
        CASE WHEN mc.k = 1 THEN CAST(mc.metric + coalesce(c.n, 0) AS BIGINT) END AS metric
 FROM ok LEFT JOIN mc ON ok.topic = mc.topic LEFT JOIN c ON ok.topic = c.topic
 """
+
+ACTIVITY_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", decode(key) AS "user", "timestamp" AS t FROM log_records
+           WHERE topic = 'user.activity' AND key IS NOT NULL),
+s AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM r
+      WINDOW w AS (PARTITION BY "user" ORDER BY t, "partition", "offset")),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY "user" ORDER BY t, "partition", "offset") AS session FROM s)
+SELECT "user", min(t) AS session_start, max(t) AS session_end, count(*) AS records FROM n GROUP BY "user", session
+"""

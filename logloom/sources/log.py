@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logloom.session import checkpointed, join_lookup
+
 LOG_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -61,6 +63,11 @@ class LogTable:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.parquet(path)
 
+    def publish(self, records: DataFrame) -> DataFrame:
+        """Append records, in the log schema or with more columns, and read the table back."""
+        records.write.mode("append").parquet(self.path)
+        return records.sparkSession.read.schema(records.schema).parquet(self.path)
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
@@ -165,6 +172,21 @@ class KafkaLog:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return spark.readStream.format("kafka").options(**self.options(True)).load()
 
+    def publish_options(self) -> dict[str, str]:
+        """Options of a write that waits for all replicas and keeps retried records in order."""
+        return {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", "kafka.enable.idempotence": "true",
+                **(self.tls.options() if self.tls else {}), **dict(self.extra)}
+
+    def publish(self, records: DataFrame) -> DataFrame:
+        """Send records to their topics and partitions in the order of ``offset``; returns what was sent.
+
+        One task sends all records of a partition, because the broker appends them as they come.
+        """
+        sent = checkpointed(records)
+        (sent.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+         .select("topic", "partition", "key", "value").write.format("kafka").options(**self.publish_options()).save())
+        return sent
+
 
 def seek_offsets(partitions, listed: dict[tuple[str, int], int]) -> dict[tuple[str, int], int]:
     """Start offsets naming every partition: listed ones at their offset, others at earliest."""
@@ -188,8 +210,6 @@ def offset_range_filter(log: DataFrame, ranges: DataFrame) -> DataFrame:
     bounds (topics, lowest start, highest end) are added as plain filters so
     they reach the Parquet scan; the exact match is a join on the partition.
     """
-    from logloom.session import join_lookup
-
     bounds = ranges.agg(F.collect_set("topic").alias("topics"),
                         F.min("from_offset").alias("lo"),
                         F.max("until_offset").alias("hi")).first()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_date
@@ -411,3 +411,43 @@ def hourly_key_sketches_result(spark: SparkSession, target: str) -> DataFrame:
     return (rows.groupBy("topic", "hour_start").agg(F.hll_union_agg("sketch", True).alias("s"))
             .select("topic", "hour_start",
                     F.coalesce(F.hll_sketch_estimate("s").cast("double"), F.lit(0.0)).alias("distinct_keys")))
+
+
+# ---------------------------------------------------------------- sessions of activity
+
+
+def activity_job(stream: DataFrame, target: str, checkpoint: str, topic: str = "user.activity",
+                 idle_seconds: int = 1800, trigger: str | None = None):
+    """Per batch, each user's records by slot of ``idle_seconds``: their number, first and last time.
+
+    Records of one slot always belong to one session, so slots hold all that sessions need, however
+    many records a user has. :func:`activity_sessions_result` joins them, with the same idle time.
+    """
+    out, progress = BatchTable(f"{target}/slots"), Progress(f"{target}/progress")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        qid = query_id(batch)
+        recs = progress.new_records(batch, qid, batch_id, "timestamp", "user").persist()
+        slot = F.floor(F.unix_micros("timestamp") / F.lit(idle_seconds * 1_000_000))
+        out.write(recs.where("user is not null").groupBy("user", slot.alias("slot"))
+                  .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records")),
+                  qid, batch_id)
+        progress.record(recs, qid, batch_id)
+        recs.unpersist()
+
+    users = stream.where(F.col("topic") == topic).select(*COORDINATES, "timestamp", decode_utf8("key").alias("user"))
+    return run(users, process, checkpoint, trigger)
+
+
+def activity_sessions_result(spark: SparkSession, target: str, idle_seconds: int = 1800) -> DataFrame:
+    """Sessions over all batches: a user's activity with no pause longer than ``idle_seconds``."""
+    rows = BatchTable(f"{target}/slots").read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "user string, session_start timestamp, session_end timestamp, records long")
+    slots = rows.groupBy("user", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))
+    by_time = Window.partitionBy("user").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    opens = F.when(pause <= idle_seconds * 1_000_000, 0).otherwise(1)
+    return (slots.withColumn("opens", opens).withColumn("session", F.sum("opens").over(by_time)).groupBy("user", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("records").alias("records"))
+            .drop("session"))

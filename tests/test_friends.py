@@ -1,5 +1,6 @@
 import itertools
 
+import numpy as np
 import pytest
 
 from logloom.operators import graph
@@ -72,3 +73,43 @@ def test_salted_pairs_equal_plain_intersection(spark):
     exp = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2)
            if sets[a] & sets[b]}
     assert got == exp
+
+
+def exact_influence(edges, damping=0.85):
+    """The linear equations of influence, solved directly."""
+    ids = sorted({u for edge in edges for u in edge})
+    at = {u: i for i, u in enumerate(ids)}
+    passed = np.zeros((len(ids), len(ids)))
+    for u, v in edges:
+        passed[at[v], at[u]] = 1
+    lists = passed.sum(axis=0)
+    passed = np.where(lists > 0, passed / np.maximum(lists, 1), 1 / len(ids))
+    solved = np.linalg.solve(np.eye(len(ids)) - damping * passed, np.full(len(ids), (1 - damping) / len(ids)))
+    return dict(zip(ids, solved))
+
+
+def check_influence(lists, damping=0.85):
+    exp = exact_influence([tuple(r) for r in graph.friend_edges(lists).collect()], damping)
+    got = {r.uid: r.influence for r in graph.friend_influence(lists, damping).collect()}
+    assert got.keys() == exp.keys() and sum(got.values()) == pytest.approx(1, abs=1e-9)
+    assert all(abs(got[u] - exp[u]) <= 0.001 * exp[u] for u in exp)
+
+
+def test_influence_solves_its_equations(spark):
+    check_influence(graph.parse_friend_lines(lines_df(spark, LISTS)).lists)
+
+
+def test_influence_in_slow_rings(spark):
+    # Made-up rings that pass influence on to each other , fed by one outsider.
+    ring = ["1, 2", "2, 1", "3, 4", "4, 5", "5, 3", "6, 1"]
+    check_influence(graph.parse_friend_lines(lines_df(spark, ring)).lists, 0.5)
+
+
+def test_influence_of_a_site(spark):
+    check_influence(plans._lists(spark, sf_dir("0.01")))
+
+
+def test_influence_of_nobody_and_of_a_loner(spark):
+    assert graph.friend_influence(graph.parse_friend_lines(lines_df(spark, ["no list"])).lists).count() == 0
+    alone = graph.friend_influence(graph.parse_friend_lines(lines_df(spark, ["7, 7"])).lists).collect()
+    assert [tuple(r) for r in alone] == [(7, pytest.approx(1.0))]

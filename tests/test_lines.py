@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.operators import publish, sequences
+from logloom.operators import access_log, publish, sequences
 from logloom.plans import lines as plans
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
@@ -17,6 +17,7 @@ CASES = [
     (plans.read_committed_lines, plans.READ_COMMITTED_LINES_SQL),
     (plans.chunk_integrity, plans.CHUNK_INTEGRITY_SQL),
     (plans.load_status, plans.LOAD_STATUS_SQL),
+    (plans.access_log_table, plans.ACCESS_LOG_TABLE_SQL),
 ]
 
 
@@ -95,3 +96,23 @@ def test_common_friends_property(spark):
         exp = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2)
                if sets[a] & sets[b]}
         assert got == exp
+
+
+def test_odd_access_lines(spark, scratch):
+    # Made-up lines: quotes inside fields, spaces in the path, and each way of being unreadable.
+    head = 'h - - [28/Feb/2026:13:05:09 +0100] '
+    good = ['1.2.3.4 - bob [02/Mar/2026:13:05:09 +0000] "GET /a  b HTTP/1.1" 200 12 "-" "x \\"q\\" y"\r',
+            head + '"GET / HTTP/1.0" 404 - "" "' + '\\"x' * 20_000 + '"']
+    bad = {"junk": "not an access log line", "a\nb\nc\nd\ne\nf\ng\nh": "not an access log line",
+           head + '"GET / HTTP/1.0" 404 9 "" "a\\"': "not an access log line",
+           head + '"GET /" 404 9 "" "a"': "request without method, path and protocol",
+           head + '"GET / HTTP/1.0" 404 99999999999999999999 "" "a"': "size out of range",
+           head.replace("28", "30") + '"GET / HTTP/1.0" 404 9 "" "a"': "time does not exist"}
+    lines = [("f", i, value) for i, value in enumerate([*good, "", "\r", *bad])]
+    access_log.write_access_log(spark.createDataFrame(lines * 2, "file_name string, byte_offset long, value string"),
+                                f"{scratch}/t", f"{scratch}/q")
+    first, second = access_log.read_access_log(spark, f"{scratch}/t").orderBy("byte_offset").collect()
+    assert (first.user, first.method, first.path, first.protocol, first.status, first.bytes, first.referer, first.agent) == \
+        ("bob", "GET", "/a  b", "HTTP/1.1", 200, 12, None, 'x \\"q\\" y')
+    assert second.user is None and second.bytes is None and second.referer == "" and len(second.agent) == 60_000
+    assert {r.text: r.reason for r in spark.read.parquet(f"{scratch}/q").collect()} == bad

@@ -29,6 +29,8 @@ SQL_CASES = [
     (ledger_plans.consumer_time_lag, ledger_plans.CONSUMER_TIME_LAG_SQL),
     (plans.key_churn_hourly, plans.KEY_CHURN_HOURLY_SQL),
     (plans.partition_skew_report, plans.PARTITION_SKEW_REPORT_SQL),
+    (plans.daily_payment_totals, plans.DAILY_PAYMENT_TOTALS_SQL),
+    (ledger_plans.group_rewinds, ledger_plans.GROUP_REWINDS_SQL),
 ]
 
 

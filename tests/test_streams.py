@@ -21,6 +21,7 @@ CASES = [
     (plans.sliding_window_records, plans.SLIDING_WINDOW_RECORDS_SQL),
     (plans.window_offset_ranges, plans.WINDOW_OFFSET_RANGES_SQL),
     (plans.event_time_window_counts, plans.EVENT_TIME_WINDOW_COUNTS_SQL),
+    (plans.activity_sessions, plans.ACTIVITY_SESSIONS_SQL),
 ]
 
 
@@ -76,6 +77,15 @@ def test_windows_and_throughput_over_many_batches(spark, scratch):
     assert_same(jobs.archive_result(spark, t3), duck(d), plans.ARCHIVE_LOG_TABLE_SQL)
 
 
+def test_sessions_join_over_batches_and_restarts(spark, scratch):
+    d = sf_dir("0.01")
+    src = LogTable(split_log(d, os.path.join(scratch, "log")), "*.parquet", max_files_per_trigger=1)
+    target = os.path.join(scratch, "out")
+    for checkpoint in ("first", "first", "second"):
+        jobs.activity_job(src.read_stream(spark), target, os.path.join(scratch, checkpoint))
+        assert_same(jobs.activity_sessions_result(spark, target), duck(d), plans.ACTIVITY_SESSIONS_SQL)
+
+
 def test_empty_stream_throughput(spark, scratch):
     empty = os.path.join(scratch, "empty")
     os.makedirs(empty)
