@@ -106,22 +106,17 @@ def connected_pairs(edges: DataFrame, user_ids: DataFrame) -> DataFrame:
                           F.greatest("uid", "friend").alias("b")).distinct()
 
 
-def friend_sets(lists: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each user's friend set (possibly empty), without the user."""
-    sets = edges.groupBy("uid").agg(F.collect_set("friend").alias("fs"))
-    return users(lists).join(sets, "uid", "left").select(
-        "uid", F.coalesce("fs", F.array().cast("array<bigint>")).alias("fs"))
-
-
 def connected_common_friends(lists: DataFrame) -> DataFrame:
-    """Pairs a < b of users where one lists the other, with their common friends (0 included)."""
-    edges = friend_edges(lists)
-    sets = friend_sets(lists, edges)
-    pairs = connected_pairs(edges, users(lists))
-    sa = sets.select(F.col("uid").alias("a"), F.col("fs").alias("fa"))
-    sb = sets.select(F.col("uid").alias("b"), F.col("fs").alias("fb"))
-    return (pairs.join(sa, "a").join(sb, "b")
-            .select("a", "b", F.size(F.array_intersect("fa", "fb")).cast("long").alias("shared")))
+    """Pairs a < b of users where one lists the other, with their common friends (0 included).
+
+    Each friend of the one is looked up among the edges of the other, so no row carries a whole list.
+    """
+    edges = checkpointed(friend_edges(lists))
+    pairs = checkpointed(connected_pairs(edges, users(lists)))
+    shared = (pairs.join(edges.withColumnRenamed("uid", "a"), "a")
+              .join(edges.withColumnRenamed("uid", "b"), ["b", "friend"], "left_semi")
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    return pairs.join(shared, ["a", "b"], "left").select("a", "b", F.coalesce("shared", F.lit(0)).cast("long").alias("shared"))
 
 
 def friend_suggestions(lists: DataFrame, k: int = 5, bucket_users: int = BUCKET_USERS) -> DataFrame:

@@ -195,14 +195,6 @@ def seek_offsets(partitions, listed: dict[tuple[str, int], int]) -> dict[tuple[s
     return out
 
 
-def read_log(spark: SparkSession, source) -> DataFrame:
-    return source.read(spark)
-
-
-def read_log_stream(spark: SparkSession, source) -> DataFrame:
-    return source.read_stream(spark)
-
-
 def offset_range_filter(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Records of ``log`` inside the half-open ``[from_offset, until_offset)`` of a listed partition.
 

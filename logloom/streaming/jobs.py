@@ -264,18 +264,21 @@ def archive_result(spark: SparkSession, target: str) -> DataFrame:
 # ---------------------------------------------------------------- filtered reads
 
 
-def offsets_read_job(stream: DataFrame, target: str, checkpoint: str, starts: DataFrame,
-                     assigned_only: bool, trigger: str | None = None):
-    """Read from given start offsets and store the coordinates of what was read.
+def from_offsets(stream: DataFrame, starts: DataFrame, assigned_only: bool) -> DataFrame:
+    """The stream from given start offsets on (``starts``: ``topic, partition, start``).
 
-    ``starts`` has ``topic, partition, start``. With ``assigned_only`` only
-    those partitions are read; otherwise every other partition is read from
-    its earliest offset. The start table is a stream-static lookup.
+    With ``assigned_only`` only those partitions are read; otherwise every other partition is
+    read from its earliest offset. The start table is a stream-static lookup.
     """
+    joined = join_lookup(stream, starts, ["topic", "partition"], "inner" if assigned_only else "left")
+    return joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
+
+
+def offsets_read_job(stream: DataFrame, target: str, checkpoint: str, starts: DataFrame,
+                     assigned_only: bool, trigger: str | None = None):
+    """Read from given start offsets (:func:`from_offsets`) and store the coordinates of what was read."""
     out = RecordStore(f"{target}/read")
-    joined = join_lookup(stream.select(*COORDINATES), starts, ["topic", "partition"],
-                         "inner" if assigned_only else "left")
-    kept = joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start")
+    kept = from_offsets(stream.select(*COORDINATES), starts, assigned_only)
 
     return run(kept, lambda batch, batch_id: out.add(batch.distinct()), checkpoint, trigger)
 

@@ -1,7 +1,12 @@
 import json
+import os
+
+import pytest
 
 from logloom.sources.log import EARLIEST, KafkaLog, seek_offsets
+from logloom.streaming import app, jobs
 from logloom.streaming.app import StreamSettings
+from tests.conftest import sf_dir
 
 
 def test_subscribe_seek_options_name_every_partition():
@@ -49,11 +54,7 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, data01):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_app_runs_a_configured_job(spark, data01, scratch, monkeypatch):
-    import os
-
-    from logloom.streaming import app, jobs
-
+def test_app_runs_a_configured_job(spark, data01, scratch):
     conf = {"checkpoint": os.path.join(scratch, "c"), "target": os.path.join(scratch, "t"),
             "log_table": data01, "log_glob": "log_records.parquet", "trigger": None}
     path = os.path.join(scratch, "conf.json")
@@ -67,8 +68,6 @@ def test_app_runs_a_configured_job(spark, data01, scratch, monkeypatch):
 
 
 def test_ledger_assigns_kafka_partitions():
-    from logloom.streaming.app import StreamSettings
-
     settings = StreamSettings.from_mapping({"checkpoint": "/c", "target": "/t", "brokers": "h:9092",
                                             "topics": ["a"]})
     opts = settings.source([("a", 0, 17), ("a", 3, 0)]).options()
@@ -87,11 +86,32 @@ def test_cli_runs_a_named_job(spark, data01, scratch):
 
 
 def test_rate_limit_reaches_the_source():
-    from logloom.streaming.app import StreamSettings
-
     kafka = StreamSettings.from_mapping({"checkpoint": "/c", "target": "/t", "brokers": "h:9092",
                                          "topics": ["a"], "max_per_trigger": 5000})
     assert kafka.source().options()["maxOffsetsPerTrigger"] == "5000"
     table = StreamSettings.from_mapping({"checkpoint": "/c", "target": "/t", "log_table": "/logs",
                                          "max_per_trigger": 2})
     assert table.source().max_files_per_trigger == 2
+
+
+def test_seek_assign_and_committed_reads_from_configuration():
+    conf = {"checkpoint": "/c", "target": "/t", "brokers": "h:9092", "topics": ["a", "b"], "partitions": {"a": 2, "b": 1},
+            "start": {"a": {"1": 7}}, "committed_only": True}
+    seek = StreamSettings.from_mapping(conf).source().options()
+    assert json.loads(seek["startingOffsets"]) == {"a": {"0": -2, "1": 7}, "b": {"0": -2}}
+    assert seek["subscribe"] == "a,b" and seek["kafka.isolation.level"] == "read_committed"
+    assigned = StreamSettings.from_mapping({**conf, "assigned_only": True}).source().options()
+    assert json.loads(assigned["assign"]) == {"a": [1]} and json.loads(assigned["startingOffsets"]) == {"a": {"1": 7}}
+
+
+@pytest.mark.parametrize("job", ["event-windows", "window-offsets", "sliding-windows", "activity", "hourly-keys", "record-progress"])
+def test_jobs_start_from_the_command_line(spark, scratch, job):
+    conf = {"checkpoint": f"{scratch}/c", "target": f"{scratch}/out", "trigger": None, "log_table": sf_dir("0.001"),
+            "log_glob": "log_records.parquet", "start": {"user.activity": {"0": 10}}, "assigned_only": job == "record-progress"}
+    with open(f"{scratch}/conf.json", "w", encoding="utf-8") as fh:
+        json.dump(conf, fh)
+    app.main([job, f"{scratch}/conf.json"])
+    assert os.listdir(f"{scratch}/out")
+    if job == "record-progress":
+        read = jobs.record_progress_result(spark, f"{scratch}/out")
+        assert read.where("topic <> 'user.activity' or partition <> 0 or offset < 10").count() == 0 < read.count()
