@@ -108,15 +108,14 @@ def _table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def publish_chunks(numbered: DataFrame, target: str, load_id: int, topic: str = "test-topic",
-                   size: int = 1000, index: str = "line_no", fail_chunks=()) -> DataFrame:
+                   size: int = 1000, index: str = "line_no") -> DataFrame:
     """Publish numbered lines in chunks of ``size`` under ``target`` (``rows`` and ``manifest``).
 
     Chunks already committed for ``load_id`` are skipped; the others are
     written under a new attempt number, then recorded in the manifest as
     committed. A failed write records the attempt as aborted and raises
     :class:`PublishError`; its rows stay invisible and a rerun redoes them
-    under the next attempt number. ``fail_chunks`` makes the
-    listed chunks fail, to exercise that path. Returns what a committed reader
+    under the next attempt number. Returns what a committed reader
     of the load sees: ``chunk, key, value``.
     """
     spark = numbered.sparkSession
@@ -135,13 +134,9 @@ def publish_chunks(numbered: DataFrame, target: str, load_id: int, topic: str =
                                 .agg(F.max("attempt")).first()[0] or 0) + 1)
     out = todo.select(F.lit(load_id).cast("long").alias("load_id"), F.col("chunk").cast("int").alias("chunk"),
                       F.lit(attempt).alias("attempt"), F.lit(topic).alias("topic"),
-                      F.col(index).cast("string").alias("key"), "value", F.col(index).alias("_i"))
-    if fail_chunks:
-        out = out.withColumn("value", F.when(F.col("chunk").isin(list(fail_chunks)),
-                                             F.raise_error(F.lit("chunk write failed")))
-                             .otherwise(F.col("value")))
+                      F.col(index).cast("string").alias("key"), "value")
     try:
-        out.drop("_i").write.mode("append").parquet(rows_path)
+        out.write.mode("append").parquet(rows_path)
     except Exception as exc:
         aborted = (todo.groupBy("chunk")
                    .agg(F.min(index).alias("first_index"), F.max(index).alias("last_index"),

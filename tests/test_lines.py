@@ -46,7 +46,8 @@ def test_chunks_failed_run_then_rerun(spark, scratch):
     # Lines invented for the test; chunk 1 is made to fail on the first run.
     df = spark.createDataFrame([(i, f"l{i}") for i in range(25)], "line_no long, value string")
     with pytest.raises(publish.PublishError):
-        publish.publish_chunks(df, scratch, load_id=7, size=10, fail_chunks=[1])
+        broken = F.when(F.col("line_no") == 15, F.raise_error(F.lit("unreadable line"))).otherwise(F.col("value"))
+        publish.publish_chunks(df.withColumn("value", broken), scratch, load_id=7, size=10)
     first = publish.publish_chunks(df, scratch, load_id=7, size=10)
     got = sorted((r.chunk, int(r.key), r.value) for r in first.collect())
     assert got == [(i // 10, i, f"l{i}") for i in range(25)]
