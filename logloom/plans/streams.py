@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.session import new_work_dir
 from logloom.sources.ledger import usable_ledger
-from logloom.sources.log import log_table
+from logloom.sources.log import KafkaLog, LogTable, log_table
 from logloom.sources.tables import read_table
 from logloom.streaming import jobs, transactional
 
@@ -26,10 +26,12 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition: records read and the offsets covered, from a stream read from earliest."""
+def stream_partition_report(spark: SparkSession, data_dir: str, source: LogTable | KafkaLog | None = None) -> DataFrame:
+    """Per partition: records read and the offsets covered, from a stream read from earliest.
+    Reads ``source`` if given, else the log table of the folder."""
     target, ckpt = _dirs(spark, "partition-report")
-    jobs.partition_report_job(_stream(spark, data_dir), target, ckpt)
+    stream = source.read_stream(spark) if source else _stream(spark, data_dir)
+    jobs.partition_report_job(stream, target, ckpt)
     return jobs.partition_report_result(spark, target)
 
 
@@ -49,10 +51,12 @@ def stream_batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.batch_throughput(spark, target)
 
 
-def secure_stream_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partition report; over Kafka the connection uses caller-supplied trust and key
-    stores (:class:`logloom.sources.log.TlsSettings`), which change nothing in the result."""
-    return stream_partition_report(spark, data_dir)
+def secure_stream_partition_report(spark: SparkSession, data_dir: str, source: LogTable | KafkaLog | None = None) -> DataFrame:
+    """The partition report over an encrypted connection: ``source`` is a :class:`KafkaLog` whose
+    :class:`logloom.sources.log.TlsSettings` name the caller's trust and key stores."""
+    if isinstance(source, KafkaLog) and source.tls is None:
+        raise ValueError("a secure report needs trust and key stores")
+    return stream_partition_report(spark, data_dir, source)
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

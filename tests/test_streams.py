@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logloom.plans import streams as plans
-from logloom.sources.log import LogTable
+from logloom.sources.log import KafkaLog, LogTable, log_table
 from logloom.streaming import jobs
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck, spark_rows
@@ -77,6 +77,14 @@ def test_windows_and_throughput_over_many_batches(spark, scratch):
     assert_same(jobs.archive_result(spark, t3), duck(d), plans.ARCHIVE_LOG_TABLE_SQL)
 
 
+def test_secure_report_needs_stores_and_reads_its_source(spark):
+    with pytest.raises(ValueError):
+        plans.secure_stream_partition_report(spark, sf_dir("0.01"), KafkaLog("h:9093", ("a",)))
+    other = log_table(sf_dir("0.001"))
+    assert_same(plans.secure_stream_partition_report(spark, sf_dir("0.01"), other), duck(sf_dir("0.001")),
+                plans.STREAM_PARTITION_REPORT_SQL)
+
+
 def test_sessions_join_over_batches_and_restarts(spark, scratch):
     d = sf_dir("0.01")
     src = LogTable(split_log(d, os.path.join(scratch, "log")), "*.parquet", max_files_per_trigger=1)
