@@ -1,28 +1,36 @@
-"""Log-probabilities of texts under a smoothed n-gram model, held as a weighted backoff automaton."""
+"""Log-probabilities of texts under a smoothed n-gram model, a weighted backoff automaton kept as a table.
+
+A state is a context of up to ``ORDER - 1`` words; its arcs are the n-grams that follow it and its failure
+arc leads to the context one word shorter. All n-grams of the training texts have arcs, however
+rare they are, so the automaton grows with the corpus and no machine holds all of it. Texts are
+handled in chunks, and each chunk fetches the counts of just the arcs and states that it passes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from math import log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.words import WHITE_SPACE, hash_words, slices, split_words, text_function, word_table
+from logloom.llm.words import WHITE_SPACE, hash_words, mix, slices, split_words, word_table
 from logloom.session import checkpointed
 
 ORDER = 3
-#: N-grams with at least this share of all training tokens enter the automaton. No order can
-#: have more than 1 / SHARE of them, however large the corpus, so the automaton can be broadcast.
-SHARE = 5e-6
-DISCOUNT = 0.5
 #: Stands for the end of a text, counted as a token.
 END = np.uint64(0)
-FLUSH_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_000_000
+#: N-grams are dealt by their hash to at least so many buckets, and to more once these would hold
+#: more than ``BUCKET_TOKENS`` tokens each. A common context has its arcs in all of them.
+BUCKETS, BUCKET_TOKENS = 2048, 1_000_000
+#: Failure weights are fitted on so many chunks, one weight for each order and power of two of a state's count.
+FITTED_CHUNKS, CLASSES = 16, 64
 WORDS = word_table(WHITE_SPACE)
+ONE = np.uint64(1)
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,122 +39,150 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_words(words), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands in ``ascending``, or -1."""
-    if not len(ascending):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)
-    return np.where(ascending[at] == values, at, -1)
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers below 2**64, compressed by the places of their bytes."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], decompressed_size=8 * size, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view("<u8").reshape(size)
 
 
-class Grams:
-    """The frequent n-grams of each order. An n-gram is numbered by its place in its order's
-    table, whose keys join the number of its first n - 1 words with that of its last word."""
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending, prepend=np.uint64(0))
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        order = np.argsort(words)
-        self.keys, self.counts = [words[order]], [counts[order]]
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.keys.append(keys[order])
-        self.counts.append(counts[order])
+class Chunk:
+    """The tokens of some texts and the n-grams that end at each of them."""
 
-    def numbers(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the number of the n-gram that ends at each token, or -1."""
-        words = found = _positions(self.keys[0], tokens)
-        yield found
-        for table in self.keys[1:]:
-            found = _positions(table, self.longer(found, words, bounds))
-            yield found
+    def __init__(self, row: dict, order: int):
+        self.sizes = unpacked(row["sizes"]).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.learnt = np.repeat(unpacked(row["learnt"]) > 0, self.sizes)
+        tokens = np.cumsum(unpacked(row["words"]), dtype=np.uint64)[unpacked(row["codes"]).astype(np.int64)]
+        place = np.arange(len(tokens)) - np.repeat(self.starts, self.sizes)
+        #: Where n-grams of each order end: not before the n-th token of a text.
+        self.ends = [np.flatnonzero(place >= n) for n in range(order)]
+        words = grams = mix(tokens + ONE)
+        keys = [words | ONE]  # the lowest bit tells words from longer n-grams
+        for ends in self.ends[1:]:
+            grams = mix(np.r_[END, grams[:-1]] * np.uint64(3) + words)
+            keys.append(grams[ends] & ~ONE)
+        self.keys, self.at = np.unique(np.concatenate(keys), return_inverse=True)
 
-    def longer(self, grams: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Keys of the n-grams one word longer whose parts are all frequent, or -1."""
-        keys = np.full(len(words), -1)
-        known = (grams[:-1] >= 0) & (grams[1:] >= 0)
-        keys[1:][known] = grams[:-1][known] * len(self.keys[0]) + words[1:][known]
-        keys[bounds[:-1]] = -1
-        return keys
+    def own_counts(self) -> np.ndarray:
+        """How often each n-gram occurs in the training texts of the chunk."""
+        learnt = np.concatenate([self.learnt[ends] for ends in self.ends])
+        return np.bincount(self.at, learnt, len(self.keys)).astype(np.uint64)
 
+    def contexts(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each order from 2: the ends of its n-grams, their counts and those of their contexts."""
+        parts = np.split(counts[self.at].astype(np.int64), np.cumsum([len(ends) for ends in self.ends])[:-1])
+        for n in range(1, len(parts)):
+            shorter = np.zeros(len(self.learnt), np.int64)
+            shorter[self.ends[n - 1]] = parts[n - 1]
+            yield self.ends[n], parts[n], shorter[self.ends[n] - 1]
 
-def _counted(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each key occurs, summed within each task before the exchange."""
 
-    def flushed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["key", "count"])
+def _chunks(docs: DataFrame, key: str) -> DataFrame:
+    """The texts' tokens in chunks: a table of distinct words and a number into it for each token."""
+    kind = docs.schema[key].dataType.simpleString()
+
+    def whole(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        ids, learnt, sizes, tokens = zip(*parts)
+        words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+        sizes, learnt, ids = np.concatenate(sizes), np.concatenate(learnt), pa.concat_arrays(ids)
+        return pa.RecordBatch.from_pydict({
+            "chunk": pa.array([number]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            "n_learnt": pa.array([int(sizes[learnt].sum())]), "learnt": pa.array([packed(learnt)]), "sizes": pa.array([packed(sizes)]),
+            "words": pa.array([packed(_steps(words))]), "codes": pa.array([packed(codes)])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[np.ndarray] = []
+        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for texts in slices(batch.column(0)):
-                parts.append(keys(texts))
-                if sum(map(len, parts)) > FLUSH_TOKENS:
-                    yield flushed(parts)
-                    parts = []
+            at = 0
+            for texts in slices(batch.column(2)):
+                tokens, bounds = token_hashes(texts)
+                ids, learnt = (batch.column(k).slice(at, len(texts)) for k in (0, 1))
+                parts.append((ids, learnt.to_numpy(zero_copy_only=False), np.diff(bounds), tokens))
+                at, held = at + len(texts), held + len(tokens)
+                if held >= CHUNK_TOKENS:
+                    yield whole(number, parts)
+                    number, parts, held = number + 1, [], 0
         if parts:
-            yield flushed(parts)
-
-    return texts.mapInArrow(run, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _collected(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where(F.col("count") >= least).toArrow()
-    return rows["key"].to_numpy().copy(), rows["count"].to_numpy().copy()
-
-
-class BackoffAutomaton:
-    """States are frequent n-grams of up to ``ORDER - 1`` words. A token follows an arc to the
-    longest state that still applies, or a failure arc with its weight to the next shorter one."""
-
-    def __init__(self, grams: Grams, total: float):
-        sizes, width = [len(k) for k in grams.keys], len(grams.keys[0])
-        firsts = np.r_[1, 1 + np.cumsum(sizes)]  # state of the first n-gram of each order; 0 is the empty context
-        self.arcs: list[dict[int, tuple[int, float]]] = [{} for _ in range(int(firsts[len(sizes) - 1] if len(sizes) > 1 else 1))]
-        self.fail, self.weight = [0] * len(self.arcs), [0.0] * len(self.arcs)
-        states = len(self.arcs)
-        self.arcs[0] = {w: (1 + w if 1 + w < states else 0, log10((c + 1) / total)) for w, c in enumerate(grams.counts[0].tolist())}
-        for order in range(1, len(sizes)):
-            contexts, words = (x.tolist() for x in divmod(grams.keys[order], width))
-            suffix = [self._step(self.fail[firsts[order - 1] + h] if order > 1 else 0, w)[0] for h, w in zip(contexts, words)]
-            taken: dict[int, tuple[float, float]] = {}
-            for i, (h, w, count) in enumerate(zip(contexts, words, grams.counts[order].tolist())):
-                state, own = int(firsts[order - 1]) + h, int(firsts[order]) + i
-                p = (count - DISCOUNT) / grams.counts[order - 1][h]
-                a, b = taken.get(state, (1.0, 1.0))
-                taken[state] = a - p, b - 10 ** self._step(self.fail[state], w)[1]
-                self.arcs[state][w] = (own if own < states else suffix[i], log10(p))
-                if own < states:
-                    self.fail[own] = suffix[i]
-            for state, (left, below) in taken.items():
-                self.weight[state] = log10(max(left, 1e-9) / max(below, 1e-9))
-
-    def _step(self, state: int, word: int) -> tuple[int, float]:
-        """The next state and the log-probability of a frequent word."""
-        p = 0.0
-        while word not in self.arcs[state]:
-            p += self.weight[state]
-            state = self.fail[state]
-        state, arc = self.arcs[state][word]
-        return state, p + arc
-
-    def score(self, words: list[int]) -> float:
-        """One pass from left to right. A rare word (-1) leads to the empty context, and its own
-        probability there is left out."""
-        arcs, fail, weight = self.arcs, self.fail, self.weight
-        state, p = 0, 0.0
-        for word in words:
-            while (arc := arcs[state].get(word)) is None and state:
-                p += weight[state]
-                state = fail[state]
-            if arc is not None:
-                state, more = arc
-                p += more
-        return p
-
-
-def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", order: int = ORDER,
-                share: float = SHARE) -> DataFrame:
+            yield whole(number, parts)
+
+    return docs.mapInArrow(run, f"chunk long, ids array<{kind}>, n_learnt long, learnt binary, sizes binary, words binary, codes binary")
+
+
+def _counts(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
+    """For each chunk and bucket, how often the chunk's n-grams there occur in all training texts.
+
+    A bucket is a range of hashes, and counts stand in the order of the hashes. ``n_words`` sums to
+    the number of distinct training words.
+    """
+    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                chunk = Chunk(row, order)
+                at, counts = [0, *np.searchsorted(chunk.keys, edges).tolist(), len(chunk.keys)], chunk.own_counts()
+                full = [(b, slice(*ends)) for b, ends in enumerate(pairwise(at)) if ends[0] < ends[1]]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array([b for b, _ in full]), "chunk": pa.array([row["chunk"]] * len(full)),
+                    "grams": pa.array([packed(_steps(chunk.keys[part])) for _, part in full]),
+                    "counts": pa.array([packed(counts[part]) for _, part in full])})
+
+    def summed(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table["grams"].to_pylist()]
+        every, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([unpacked(x) for x in table["counts"].to_pylist()])).astype(np.uint64)
+        n_words = int(((every & ONE > 0) & (totals > 0)).sum())
+        parts = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "n_words": pa.array([n_words] + [0] * (len(keys) - 1)),
+                         "counts": pa.array([packed(part) for part in parts])})
+
+    return (chunks.select("chunk", "learnt", "sizes", "words", "codes").mapInArrow(asked, "bucket long, chunk long, grams binary, counts binary")
+            .groupBy("bucket").applyInArrow(summed, "chunk long, bucket long, n_words long, counts binary"))
+
+
+def _with_counts(chunks: DataFrame, counts: DataFrame, order: int, run: Callable[[pa.Table, Chunk, np.ndarray], pa.Table], returns: str) -> DataFrame:
+    """``run`` on each chunk and the counts of its n-grams."""
+    def one(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        return run(chunk, Chunk(chunk.drop_columns("ids").to_pylist()[0], order), np.concatenate([unpacked(x) for x in counts.sort_by("bucket")["counts"].to_pylist()]))
+
+    return chunks.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "counts").groupBy("chunk")).applyInArrow(one, returns)
+
+
+def _classes(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts, 1)).astype(np.int64)
+
+
+def _failure_weights(chunks: DataFrame, counts: DataFrame, order: int) -> np.ndarray:
+    """For each order and class of a state's count, the share of tokens that no arc of the state would
+    hold if they were not in the training texts themselves."""
+    def run(_: pa.Table, chunk: Chunk, counts: np.ndarray) -> pa.Table:
+        rows = []
+        for n, (ends, own, context) in enumerate(chunk.contexts(counts), 1):
+            used = chunk.learnt[ends] & (context > 1)
+            seen, new = (np.bincount(_classes(context[used] - 1), x, CLASSES) for x in (None, own[used] == 1))
+            rows += [(n, k, int(seen[k]), int(new[k])) for k in np.flatnonzero(seen).tolist()]
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("n", "class", "seen", "new"), columns)})
+
+    sums, picked = np.zeros((2, order, CLASSES)), [r.chunk for r in chunks.where("n_learnt > 0").select("chunk").orderBy(F.xxhash64("chunk")).limit(FITTED_CHUNKS).collect()]
+    some = F.col("chunk").isin(picked)
+    found = _with_counts(chunks.where(some), counts.where(some), order, run, "n long, class long, seen long, new long")
+    for r in found.groupBy("n", "class").agg(F.sum("seen").alias("seen"), F.sum("new").alias("new")).collect():
+        sums[:, r["n"], r["class"]] = r["seen"], r["new"]
+    return (sums[1] + 0.5) / (sums[0] + 1)
+
+
+def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """Score every text with a model of the rows for which ``training`` holds.
 
     Tokens are the lower-cased (A-Z) words between white space and one end for each text. Returns
@@ -154,54 +190,28 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     (add-one unigrams) and ``score``, both as log10 probabilities of the whole text. Null and empty
     texts are one end token. Without training rows every token has the probability one.
 
-    All tokens count. The automaton holds the n-grams with at least ``share`` of them, smoothed
-    by absolute discounting. Words below that share have no arcs: they fall back to their exact
-    add-one probability, which a join with the corpus counts supplies.
+    In a state that training has seen, a token has its share of the arcs' counts and its probability in
+    the next shorter state, mixed by the failure weight. In other states it has the latter alone.
     """
-    spark, content = docs.sparkSession, F.col(text).cast("string")
-    learnt = docs.where(training).select(content.alias("text"))
-    counts = checkpointed(_counted(learnt, lambda texts: token_hashes(texts)[0]))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least, total = max(1.0, share * tokens), tokens + distinct + 1.0
-    words, times = _collected(counts, least)
-    grams = Grams(words.view(np.uint64), times)
-    for _ in range(1, order):
-        shared = spark.sparkContext.broadcast(grams)
-
-        def keys(texts: pa.Array, shared=shared) -> np.ndarray:
-            tokens, bounds = token_hashes(texts)
-            *_, last = numbers = list(shared.value.numbers(tokens, bounds))
-            longer = shared.value.longer(last, numbers[0], bounds)
-            return longer[longer >= 0]
-
-        grams.add(*_collected(_counted(learnt, keys), least))
-    shared = spark.sparkContext.broadcast((grams.keys[0], np.log10(grams.counts[0] + 1.0), BackoffAutomaton(grams, total)))
-
-    def run(texts: pa.Array) -> pa.Array:
-        table, logs, automaton = shared.value
-        tokens, bounds = token_hashes(texts)
-        numbers = _positions(table, tokens)
-        rare = numbers < 0
-        base = np.r_[0.0, np.cumsum(np.where(rare, 0.0, logs[numbers] if len(logs) else 0.0))]
-        own = [np.unique(tokens[a:b][rare[a:b]].view(np.int64), return_counts=True) for a, b in pairwise(bounds)]
-        items = pa.StructArray.from_arrays([pa.array(np.concatenate([x[k] for x in own] or [np.zeros(0, np.int64)])) for k in (0, 1)], ["word", "times"])
-        known = np.r_[0, np.cumsum(~rare)]
-        words = numbers.tolist()
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(bounds)), pa.array(np.diff(known[bounds])), pa.array(np.diff(base[bounds])),
-             pa.array([automaton.score(words[a:b]) for a, b in pairwise(bounds.tolist())], pa.float64()),
-             pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x[0]) for x in own])], pa.int32()), items)],
-            ["n_tokens", "known", "base", "path", "rare"])
-
-    passed = text_function(run, "struct<n_tokens:long,known:long,base:double,path:double,rare:array<struct<word:long,times:long>>>")
-    rows = checkpointed(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key), passed(content).alias("t"))
-                        .select("row", key, "t.*"))
-    seen = F.coalesce(F.col("count"), F.lit(0))
-    rare = (rows.select("row", F.inline("rare")).join(counts.where(F.col("count") < least), F.col("word") == F.col("key"), "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10(seen + 1)).alias("rare_base"), F.sum("times").alias("n_rare"),
-                                F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return rows.join(rare, "row", "left").select(
-        key, "n_tokens", (F.col("known") + zero("rare_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rare_base") - F.col("n_tokens") * log10(total)).alias("base_score"),
-        (F.col("path") + zero("rare_base") - zero("n_rare") * log10(total)).alias("score"))
+    learnt = F.coalesce(training, F.lit(False))
+    chunks = checkpointed(_chunks(docs.select(F.col(key), learnt.alias("learnt"), F.col(text).cast("string").alias("text")), key))
+    tokens = chunks.agg(F.coalesce(F.sum("n_learnt"), F.lit(0))).first()[0]
+    counts = checkpointed(_counts(chunks, max(BUCKETS, tokens // BUCKET_TOKENS), order))
+    total = tokens + counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] + 1.0
+    weights = _failure_weights(chunks, counts, order)
+
+    def run(table: pa.Table, chunk: Chunk, counts: np.ndarray) -> pa.Table:
+        words = counts[chunk.at[:len(chunk.learnt)]].astype(np.int64)
+        base = (words + 1) / total
+        p = base.copy()
+        for n, (ends, own, context) in enumerate(chunk.contexts(counts), 1):
+            known = context > 0
+            ends, own, context = ends[known], own[known], context[known]
+            weight = weights[n][_classes(context)]
+            p[ends] = (1 - weight) * own / context + weight * p[ends]
+        sums = lambda values: pa.array(np.add.reduceat(values, chunk.starts))
+        return pa.table({key: table["ids"].combine_chunks().flatten(), "n_tokens": pa.array(chunk.sizes), "n_known": sums((words > 0).astype(np.int64)),
+                         "train_tokens": pa.array(np.full(len(chunk.sizes), tokens)), "base_score": sums(np.log10(base)), "score": sums(np.log10(p))})
+
+    kind = docs.schema[key].dataType.simpleString()
+    return _with_counts(chunks, counts, order, run, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

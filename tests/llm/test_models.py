@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from logloom.llm.language_model import BackoffAutomaton, Grams, score_texts
+from logloom.llm.language_model import score_texts
 from logloom.llm.quality import KEEP_FROM, held_out, quality_score
 from tests.conftest import sf_dir
 from tests.llm.conftest import sentence
@@ -30,31 +30,49 @@ def test_counts_and_base_scores_match_plain_sums(spark, odd_docs, no_docs):
     count = Counter(w for i, t in texts if i % 2 for w in t)
     total = sum(count.values()) + len(count) + 1
     expected = sorted((i, len(t), sum(count[w] > 0 for w in t), round(sum(math.log10((count[w] + 1) / total) for w in t), 6)) for i, t in texts)
-    for share in (5e-6, 0.01):  # all words in the automaton, or the frequent ones alone
-        got = score_texts(docs, F.col("doc_id") % 2 == 1, share=share).collect()
-        assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == expected
+    got = score_texts(docs, F.col("doc_id") % 2 == 1).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == expected
     assert score_texts(no_docs, F.lit(True)).count() == 0
 
 
-def test_probabilities_of_each_state_sum_to_one():
-    tokens, words = np.random.default_rng(1).integers(0, 6, 500), np.arange(6)
-    grams = Grams(words.astype(np.uint64), np.bincount(tokens, minlength=6))
-    bounds = np.array([0, len(tokens)])
-    for _ in range(2):
-        *_, last = numbers = list(grams.numbers(tokens.astype(np.uint64), bounds))
-        keys, counts = np.unique(grams.longer(last, numbers[0], bounds)[1:], return_counts=True)
-        frequent = (counts > 2) & (keys >= 0)
-        grams.add(keys[frequent], counts[frequent])
-    model = BackoffAutomaton(grams, 500.0 + 6 + 1)
-    unseen = 7 / 507  # what add-one smoothing keeps for the six words' extra counts and the unknown
-    for state in range(len(model.arcs)):
-        known = sum(10 ** model._step(state, w)[1] for w in range(6))
-        below = 1 / 507
-        at = state
-        while at:
-            below *= 10 ** model.weight[at]
-            at = model.fail[at]
-        assert math.isclose(known + below, 1, abs_tol=0.02), (state, known, below, unseen)
+def test_scores_match_a_plain_model_whose_states_sum_to_one(spark):
+    pick = np.random.default_rng(1)
+    texts = [(i, " ".join(pick.choice(list("abcdefgh"[:6 + i % 3]), 12))) for i in range(60)]
+    tokens = {i: (*t.split(), None) for i, t in texts}
+    grams = lambda ids, n: (tokens[i][k:k + n] for i in ids for k in range(len(tokens[i]) - n + 1))
+    learnt = [i for i in tokens if i % 3 != 2]  # the others alone have the word "h"
+    count = Counter(g for n in (1, 2, 3) for g in grams(learnt, n))
+    words = [g for g in count if len(g) == 1]
+    total = sum(count[w] for w in words) + len(words) + 1
+    seen, new = Counter(), Counter()
+    for g in (g for n in (2, 3) for g in grams(learnt, n) if count[g[:-1]] > 1):
+        state = len(g), int(math.log2(count[g[:-1]] - 1))
+        seen[state] += 1
+        new[state] += count[g] == 1
+
+    def p(g):
+        if len(g) == 1:
+            return (count[g] + 1) / total
+        if not count[g[:-1]]:
+            return p(g[1:])
+        state = len(g), int(math.log2(count[g[:-1]]))
+        weight = (new[state] + 0.5) / (seen[state] + 1)
+        return (1 - weight) * count[g] / count[g[:-1]] + weight * p(g[1:])
+
+    for state in {g[:-1] for n in (1, 2, 3) for g in grams(tokens, n)}:
+        assert math.isclose(sum(p((*state, *w)) for w in [*words, ("unseen",)]), 1)
+    got = score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 3 != 2).collect()
+    for r in got:
+        t = tokens[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(p(t[max(0, k - 2):k + 1])) for k in range(len(t))))
+    assert len(got) == len(texts)
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    learnt = sentence(3, 40)
+    rows = [(1, "x " * 20_000)] * 40 + [(1, learnt)] * 2 + [(2, learnt), (4, " ".join(sorted(learnt.split())))]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1).collect()}
+    assert got[2].score > got[2].base_score + 100 and got[2].score > got[4].score + 20
 
 
 def test_context_improves_the_score(spark):
