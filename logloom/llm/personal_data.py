@@ -24,12 +24,14 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: Candidates for the classifier: groups of digits, and e-mail addresses with "at" in brackets.
-LOOSE = (r"(?<![A-Za-z0-9.+])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,5}(?![A-Za-z0-9])"
+#: Candidates for the classifier: 7 to 15 digits with or without separators, other groups of digits, and
+#: e-mail addresses with "at" in brackets.
+LOOSE = (r"(?<![A-Za-z0-9.+])\(?[0-9](?:\)?[\x20./-]{0,2}\(?[0-9]){6,14}(?![A-Za-z0-9]|\)?[\x20./-]{1,2}\(?[0-9])"
+         r"|(?<![A-Za-z0-9.+])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,5}(?![A-Za-z0-9])"
          r"|[A-Za-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,64}(?:\.[A-Za-z0-9-]{1,64}){1,5}")
 #: What a text must hold for a pattern to match at all, for a quick look first.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-LOOSE_HINT = r"[0-9][)\x20./-]|at[\])]"
+LOOSE_HINT = r"[0-9][)\x20./-]|[0-9]{7}|at[\])]"
 CHUNK = 256
 MATCHES = "array<struct<start:int,end:int,text:string,before:string,after:string>>"
 #: Words before personal data, and before other numbers.
