@@ -68,7 +68,7 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared working folder and read it back.
 
     This cuts the lineage: every later use sees the same materialized rows,
@@ -77,7 +77,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "materialized")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
