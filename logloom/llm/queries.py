@@ -16,16 +16,25 @@ from logloom.llm.quality import KEEP_FROM, held_out, quality_score
 from logloom.llm.sentencepiece_bpe import decoder, encoder
 from logloom.llm.shuffle import shuffle_into_shards
 from logloom.llm.simhash import simhash_groups
+from logloom.llm.token_alignment import COUNTS, align_tokenizers, link_counts
+from logloom.llm.token_files import read_token_files, word_encoder, write_token_files
 from logloom.llm.top_k import exact_top_k, usable_vectors
-from logloom.session import checkpointed
+from logloom.session import checkpointed, new_work_dir
 from logloom.sources.tables import read_table
 
-PIECES = "piece_bpe_32k.model"
+PIECES, BYTE_PAIRS, WORD_PAIRS = "piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"
+#: The id that closes each document in token files.
+END_ID = 1
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def piece_model() -> str:
-    """The vocabulary file in the folder named by the environment variable TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    """The sentencepiece model in the folder named by the environment variable TOKENIZER_DIR."""
+    return tokenizer_file(PIECES)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +116,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     spans = docs.select("doc_id", secret_scan.secret_spans(docs)(F.col("text")).alias("s"))
     return _digests(spans, secret_scan.KINDS)
+
+
+def token_file_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ids of all documents to token files, and read back where each document lies and what it holds."""
+    docs = read_table(spark, data_dir, "documents")
+    files = write_token_files(docs, new_work_dir(spark, "tokens"), word_encoder(tokenizer_file(WORD_PAIRS)), END_ID)
+    key_type = docs.schema["doc_id"].dataType.simpleString()
+    return read_token_files(files, key_type=key_type).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how widely its token pairs are shared."""
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_PAIRS), piece_model())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    zero = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return (aligned.select("row", F.col("key").alias("doc_id"), *COUNTS, digest).join(link_counts(aligned), "row", "left")
+            .select("doc_id", *COUNTS, zero("n_best"), zero("count_sum"), "groups_sha256"))
