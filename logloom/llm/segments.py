@@ -3,36 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Stretches that a Python worker remembers in each of two generations.
-REMEMBERED = 120_000
+#: Distinct stretches that a Python worker remembers.
+REMEMBERED = 300_000
+#: Bytes of text whose stretches are looked up at once. Few enough to bound memory, and enough to repeat most stretches.
+LOOKUP_BYTES = 2_000_000
 
 
 class Remembered:
-    """``make`` maps a list of strings to their results. Results are kept in two generations: when the
-    younger is full it becomes the older, and strings that occur again move back."""
+    """``make`` maps distinct strings to their results, of the type ``returns``. Once more than ``size`` are held, only
+    those that the last call needed are kept."""
 
-    def __init__(self, make: Callable[[list[str]], list], size: int = REMEMBERED):
+    def __init__(self, make: Callable[[pa.Array], pa.Array], returns: pa.DataType, size: int = REMEMBERED):
         self.make, self.size = make, size
-        self.young: dict[str, Any] = {}
-        self.old: dict[str, Any] = {}
-
-    def __call__(self, strings: list[str]) -> list:
-        if len(self.young) > self.size:
-            self.young, self.old = {}, self.young
-        self.young.update((s, self.old[s]) for s in strings if s in self.old)
-        new = [s for s in strings if s not in self.young]
-        self.young.update(zip(new, self.make(new)))
-        return [self.young[s] for s in strings]
+        self.strings, self.results = pa.array([], pa.large_string()), pa.array([], returns)
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        """The result of each string."""
+        coded = strings.dictionary_encode()
+        if len(self.strings) > self.size:
+            used = pc.index_in(coded.dictionary, value_set=self.strings).drop_null()
+            self.strings, self.results = self.strings.take(used), self.results.take(used)
+        at = pc.index_in(coded.dictionary, value_set=self.strings)
+        unknown, at = at.is_null().to_numpy(False), at.fill_null(0).to_numpy().copy()
+        if unknown.any():
+            new = coded.dictionary.filter(pa.array(unknown))
+            at[unknown] = len(self.strings) + np.arange(len(new))
+            self.strings, self.results = pa.concat_arrays([self.strings, new]), pa.concat_arrays([self.results, self.make(new).cast(self.results.type)])
+        return self.results.take(pa.array(at[coded.indices.to_numpy()]))
+
+
+def stretches(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """UTF-8 bytes cut at ``starts``."""
+    bounds = np.r_[starts, len(data)].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
-def distinct_stretches(data: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Cut UTF-8 bytes at ``starts``: the distinct stretches, and the number of each stretch's string."""
-    bounds = np.r_[starts, len(data)].astype(np.int64)
-    cut = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    found = cut.dictionary_encode()
-    return found.dictionary.to_pylist(), found.indices.to_numpy()
+def flat(lists: list[list[int]], kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in a row, and the n + 1 bounds between the lists."""
+    bounds = np.cumsum([0, *map(len, lists)])
+    return np.fromiter(chain.from_iterable(lists), kind, int(bounds[-1])), bounds

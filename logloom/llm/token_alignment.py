@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.segments import Remembered, distinct_stretches
+from logloom.llm.segments import LOOKUP_BYTES, Remembered, flat, stretches
 from logloom.llm.words import slices, text_bytes
 from logloom.session import checkpointed
 
@@ -34,6 +34,8 @@ COMMON_PAIRS = 500_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>, broken boolean"
 
+STRETCH = pa.struct([*((name, pa.int64()) for name in COUNTS), ("groups", pa.string()), ("links", pa.large_list(pa.int64())), ("broken", pa.bool_())])
+
 
 def byte_letters() -> dict[str, int]:
     """The bytes that the letters of a byte-level vocabulary stand for: printable ones for themselves,
@@ -80,51 +82,55 @@ class Aligner:
         self.a, self.b = tokenizers.Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
         self.a.encode_special_tokens = True
         letters = byte_letters()
-        self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.known = Remembered(self._align)
-
-    def _align(self, stretches: list[str]) -> list[tuple]:
-        a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
-        b = [ids or [self.b.piece_to_id(SPACE)] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
-        return [self._groups(*ids, s.encode()) for ids, s in zip(zip(a, b), stretches)]
-
-    def _groups(self, a: list[int], b: list[int], text: bytes) -> tuple[int, int, int, int, str, list[int], bool]:
-        """Walk both token lists by the bytes where their tokens end. Tokens that meet are linked, and a
-        common end closes a group."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
-            return 0, 0, 0, 0, "", [], True
-        i = j = from_a = from_b = 0
-        a_end, b_end, groups, links = len(a_parts[0]), len(b_parts[0]), [], []
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                from_a, from_b = i, j
-                if i == len(a):
-                    return len(a), len(b), len(groups), len(links), ";".join(groups), links, False
-            a_end, b_end = a_end + len(a_parts[i]) * step_a, b_end + len(b_parts[j]) * step_b
+        a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        b_bytes = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
+                   for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_bytes, self.b_bytes = (pa.array(x, pa.large_binary()) for x in ([a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)], b_bytes))
+        self.names = pa.array(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))), pa.string())
+        self.known = Remembered(self._align, STRETCH)
+
+    def _align(self, texts: pa.Array) -> pa.Array:
+        """Align distinct stretches. Those that one tokenizer does not spell out byte by byte are set apart."""
+        strings = texts.to_pylist()
+        a = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
+        b = [ids or [self.b.piece_to_id(SPACE)] for ids in self.b.encode([s[1:] for s in strings], num_threads=1)]
+        spelt = lambda ids, parts: text_bytes(parts.take(pa.array(flat(ids)[0])))[0].tobytes()
+        whole, broken = text_bytes(texts)[0].tobytes(), np.zeros(len(a), bool)
+        if not all(spelt(ids, parts) == whole for ids, parts in ((a, self.a_bytes), (b, self.b_bytes))):
+            broken[:] = [any(spelt([ids[i]], parts) != s.encode() for ids, parts in ((a, self.a_bytes), (b, self.b_bytes))) for i, s in enumerate(strings)]
+            for i in np.flatnonzero(broken).tolist():
+                a[i] = b[i] = []
+        return self._groups(a, b, broken)
+
+    def _groups(self, a: list[list[int]], b: list[list[int]], broken: np.ndarray) -> pa.Array:
+        """Both sides' tokens end at certain bytes. Between two neighbouring ends lies one link, and a common end closes a group."""
+        (a, a_at), (b, b_at) = flat(a), flat(b)
+        lengths = lambda ids, parts: np.cumsum(pc.binary_length(parts).to_numpy()[ids])
+        a_ends, b_ends = lengths(a, self.a_bytes), lengths(b, self.b_bytes)
+        ends, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        text_ends = np.r_[0, a_ends][a_at]
+        link_at, group_at = (np.searchsorted(x, text_ends, "right").astype(np.int64) for x in (ends, common))
+        join = lambda bounds, strings, mark: pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), strings), mark)
+        group = lambda ids, own: join(np.r_[0, np.searchsorted(own, common, "right")], self.names.take(pa.array(ids)), ",")
+        groups = pc.binary_join_element_wise(group(a, a_ends), group(b, b_ends), "|")
+        return pa.StructArray.from_arrays([
+            *(pa.array(np.diff(at)) for at in (a_at, b_at, group_at, link_at)), join(group_at, groups, ";"),
+            pa.LargeListArray.from_arrays(link_at, links), pa.array(broken)], fields=list(STRETCH))
 
     def align(self, data: np.ndarray, at: np.ndarray) -> pa.StructArray:
         """Align texts, given as bytes and n + 1 bounds. Each but the empty ones begins with a space."""
         starts = np.union1d(stretch_starts(data), at[:-1][np.diff(at) > 0]).astype(np.int64)
-        strings, number = distinct_stretches(data, starts)
-        found = list(zip(*self.known(strings))) or [()] * 7
+        *counts, groups, links, broken = self.known(stretches(data, starts)).flatten()
         bounds = np.searchsorted(starts, at)
-        sums = [np.diff(np.r_[0, np.cumsum(np.array(column, np.int64)[number])][bounds]) for column in (*found[:4], found[6])]
-        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found[4], pa.string()).take(pa.array(number))), ";")
-        links = pa.array(found[5], pa.list_(pa.int64()))
-        every, code = np.unique(links.flatten().to_numpy(), return_inverse=True)
-        codes = pa.ListArray.from_arrays(links.offsets, pa.array(code)).take(pa.array(number))
-        text = np.repeat(np.arange(len(at) - 1), np.diff(np.asarray(codes.offsets)[bounds]))
-        keys, times = np.unique(text << 32 | codes.flatten().to_numpy(), return_counts=True)
+        sums = [np.diff(np.r_[0, np.cumsum(x.cast(pa.int64()).to_numpy())][bounds]) for x in (*counts, broken)]
+        every, codes = np.unique(links.flatten().to_numpy(), return_inverse=True)
+        text = np.repeat(np.arange(len(at) - 1), sums[3])
+        keys, times = np.unique(text << 32 | codes, return_counts=True)
         own = pa.array(np.searchsorted(keys >> 32, np.arange(len(at))), pa.int32())
         return pa.StructArray.from_arrays([
-            *map(pa.array, sums[:4]), groups, pa.ListArray.from_arrays(own, pa.array(every[keys & 0xFFFFFFFF] if len(keys) else keys)),
+            *map(pa.array, sums[:4]), pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), groups), ";"),
+            pa.ListArray.from_arrays(own, pa.array(every[keys & 0xFFFFFFFF] if len(keys) else keys)),
             pa.ListArray.from_arrays(own, pa.array(times, pa.int32())), pa.array(sums[4] > 0)], names=[part.split()[0] for part in ALIGNED.split(", ")])
 
     def one(self, text: bytes) -> Aligned:
@@ -246,7 +252,7 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, key: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), LOOKUP_BYTES):
                 texts = texts.fill_null("")
                 spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
                 found = aligner(*tokens).align(*text_bytes(spaced))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.segments import Remembered, distinct_stretches
+from logloom.llm.segments import LOOKUP_BYTES, Remembered, flat, stretches
 from logloom.llm.words import WHITE_SPACE, slices, split_words, text_bytes, word_table
 from logloom.session import checkpointed
 
@@ -44,20 +44,18 @@ class WordTokenizer:
 
     def __init__(self, settings: str):
         self.tokenizer = tokenizers.Tokenizer.from_str(settings)
-        if self._ids([" \n\t"]) != [[]]:
+        if self.tokenizer.encode(" \n\t", add_special_tokens=False).ids:
             raise ValueError("needs a tokenizer that drops white space")
-        self.known = Remembered(self._ids)
+        self.known = Remembered(self._ids, pa.large_list(pa.uint32()))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, words: pa.Array) -> pa.Array:
+        ids, bounds = flat([e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)], np.uint32)
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 bounds between the texts."""
         words = split_words(texts, WORDS)
-        if not len(words.starts):
-            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        strings, at = distinct_stretches(text_bytes(texts)[0], words.starts)
-        ids = pa.array(self.known(strings), pa.large_list(pa.uint32())).take(pa.array(at))
+        ids = self.known(stretches(text_bytes(texts)[0], words.starts))
         return ids.flatten().to_numpy(), np.asarray(ids.offsets)[words.bounds] - ids.offsets[0].as_py()
 
 
@@ -144,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, encode: Callable, end: int |
                 store.create_dir(base)
                 name = f"part-{number:06d}-{uuid.uuid4().hex[:12]}.zst"
                 writer = TokenWriter(store.open_output_stream(f"{base}/{name}", compression=None))
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), LOOKUP_BYTES):
                 ids, at = encode(texts)
                 data, at = memoryview(ids.astype("<u4").tobytes()), (at * 4).tolist()
                 for a, b in zip(at, at[1:]):

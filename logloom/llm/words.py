@@ -39,8 +39,9 @@ class Words(NamedTuple):
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column, one text after the other, and the n + 1 text bounds.
-    A null counts as an empty text."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    A null counts as an empty text. Large binary columns without nulls are read as they are."""
+    if not pa.types.is_large_binary(texts.type):
+        texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     if not len(texts) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -48,12 +49,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a string column so that each part holds about ``SLICE_BYTES``, or one longer text."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a string column so that each part holds about ``size`` bytes, or one longer text."""
     _, at = text_bytes(texts)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(at, at[start] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(at, at[start] + size, "right")) - 1
         end = min(max(end, start + 1), len(texts))
         yield texts.slice(start, end - start)
         start = end
