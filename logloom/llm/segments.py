@@ -8,33 +8,31 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-#: Distinct stretches that a Python worker remembers.
-REMEMBERED = 300_000
-#: Bytes of text whose stretches are looked up at once. Few enough to bound memory, and enough to repeat most stretches.
-LOOKUP_BYTES = 2_000_000
+import tokenizers
 
 
 class Remembered:
     """``make`` maps distinct strings to their results, of the type ``returns``. Once more than ``size`` are held, only
-    those that the last call needed are kept."""
+    those that several calls needed are kept."""
 
-    def __init__(self, make: Callable[[pa.Array], pa.Array], returns: pa.DataType, size: int = REMEMBERED):
+    def __init__(self, make: Callable[[pa.Array], pa.Array], returns: pa.DataType, size: int):
         self.make, self.size = make, size
-        self.strings, self.results = pa.array([], pa.large_string()), pa.array([], returns)
+        self.strings, self.results, self.calls = pa.array([], pa.large_string()), pa.array([], returns), np.zeros(0, np.int64)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         """The result of each string."""
         coded = strings.dictionary_encode()
         if len(self.strings) > self.size:
-            used = pc.index_in(coded.dictionary, value_set=self.strings).drop_null()
-            self.strings, self.results = self.strings.take(used), self.results.take(used)
+            kept = pa.array(self.calls > max(1, np.partition(self.calls, -self.size // 2)[-self.size // 2]))
+            self.strings, self.results, self.calls = self.strings.filter(kept), self.results.filter(kept), self.calls[kept] // 2
         at = pc.index_in(coded.dictionary, value_set=self.strings)
         unknown, at = at.is_null().to_numpy(False), at.fill_null(0).to_numpy().copy()
         if unknown.any():
             new = coded.dictionary.filter(pa.array(unknown))
             at[unknown] = len(self.strings) + np.arange(len(new))
             self.strings, self.results = pa.concat_arrays([self.strings, new]), pa.concat_arrays([self.results, self.make(new).cast(self.results.type)])
+            self.calls = np.r_[self.calls, np.zeros(len(new), np.int64)]
+        self.calls[at] += 1
         return self.results.take(pa.array(at[coded.indices.to_numpy()]))
 
 
@@ -48,3 +46,36 @@ def flat(lists: list[list[int]], kind: type = np.int64) -> tuple[np.ndarray, np.
     """The numbers of all lists in a row, and the n + 1 bounds between the lists."""
     bounds = np.cumsum([0, *map(len, lists)])
     return np.fromiter(chain.from_iterable(lists), kind, int(bounds[-1])), bounds
+
+
+class ManyStrings:
+    """Encodes many short strings as a few long texts with a special token between them, which takes a
+    fraction of the time of a text for each string. ``plain`` reads special tokens inside strings as ordinary text."""
+
+    TOGETHER = 100
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer, plain: bool):
+        self.tokenizer, self.plain = tokenizer, plain
+        self.special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+        if not self.special:
+            raise ValueError("needs a tokenizer with a special token")
+        self.mark, self.mark_id = next(iter(self.special.items()))
+
+    def __call__(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in a row, and the n + 1 bounds between the strings."""
+        alone = [i for i, s in enumerate(strings) if any(mark in s for mark in self.special)]
+        joined = strings.copy()
+        for i in alone:
+            joined[i] = ""
+        texts = [self.mark.join([*joined[i:i + self.TOGETHER], ""]) for i in range(0, len(joined), self.TOGETHER)]
+        self.tokenizer.encode_special_tokens = False
+        ids = flat([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])[0]
+        ends = np.flatnonzero(ids == self.mark_id)
+        ids, bounds = np.delete(ids, ends), np.r_[0, ends - np.arange(len(ends))]
+        if alone:
+            self.tokenizer.encode_special_tokens = self.plain
+            own = [e.ids for e in self.tokenizer.encode_batch([strings[i] for i in alone], add_special_tokens=False)]
+            sizes = np.zeros(len(strings), np.int64)
+            sizes[alone] = [len(x) for x in own]
+            ids, bounds = np.insert(ids, np.repeat(bounds[alone], sizes[alone]), flat(own)[0]), bounds + np.r_[0, np.cumsum(sizes)]
+        return ids, bounds

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.segments import LOOKUP_BYTES, Remembered, flat, stretches
+from logloom.llm.segments import ManyStrings, Remembered, flat, stretches
 from logloom.llm.words import slices, text_bytes
 from logloom.session import checkpointed
 
@@ -31,6 +31,8 @@ SPACE = "▁"
 RANGE_BYTES, FAN = 262_144, 16
 #: Id pairs that are sent to every executor with their counts; the others are joined by a shuffle.
 COMMON_PAIRS = 500_000
+#: Distinct stretches that a Python worker remembers.
+REMEMBERED = 150_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>, broken boolean"
 
@@ -79,34 +81,34 @@ class Aligner:
     """Tokenizer A is byte-level, B a merge-type sentencepiece model that puts a space before each text."""
 
     def __init__(self, a: str, b: bytes):
-        self.a, self.b = tokenizers.Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True
+        tokenizer, self.b = tokenizers.Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
+        self.a = ManyStrings(tokenizer, plain=True)
         letters = byte_letters()
-        a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
         b_bytes = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
                    for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_bytes, self.b_bytes = (pa.array(x, pa.large_binary()) for x in ([a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)], b_bytes))
         self.names = pa.array(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))), pa.string())
-        self.known = Remembered(self._align, STRETCH)
+        self.known = Remembered(self._align, STRETCH, REMEMBERED)
 
     def _align(self, texts: pa.Array) -> pa.Array:
         """Align distinct stretches. Those that one tokenizer does not spell out byte by byte are set apart."""
         strings = texts.to_pylist()
-        a = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
-        b = [ids or [self.b.piece_to_id(SPACE)] for ids in self.b.encode([s[1:] for s in strings], num_threads=1)]
-        spelt = lambda ids, parts: text_bytes(parts.take(pa.array(flat(ids)[0])))[0].tobytes()
-        whole, broken = text_bytes(texts)[0].tobytes(), np.zeros(len(a), bool)
-        if not all(spelt(ids, parts) == whole for ids, parts in ((a, self.a_bytes), (b, self.b_bytes))):
-            broken[:] = [any(spelt([ids[i]], parts) != s.encode() for ids, parts in ((a, self.a_bytes), (b, self.b_bytes))) for i, s in enumerate(strings)]
-            for i in np.flatnonzero(broken).tolist():
-                a[i] = b[i] = []
-        return self._groups(a, b, broken)
-
-    def _groups(self, a: list[list[int]], b: list[list[int]], broken: np.ndarray) -> pa.Array:
+        a, b = self.a(strings), flat([ids or [self.b.piece_to_id(SPACE)] for ids in self.b.encode([s[1:] for s in strings], num_threads=1)])
+        whole, at = text_bytes(texts)
+        broken = np.zeros(len(strings), bool)
+        for (ids, bounds), parts in ((a, self.a_bytes), (b, self.b_bytes)):
+            spelt, ends = text_bytes(parts.take(pa.array(ids)))
+            if not np.array_equal(spelt, whole):
+                ends = ends[bounds]
+                broken |= [spelt[i:j].tobytes() != whole[k:m].tobytes() for i, j, k, m in zip(ends, ends[1:], at, at[1:])]
+        if broken.any():
+            a, b = ((ids[~np.repeat(broken, np.diff(bounds))], np.r_[0, np.cumsum(np.diff(bounds) * ~broken)]) for ids, bounds in (a, b))
+        return self._groups(*a, *b, broken)
+
+    def _groups(self, a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray, broken: np.ndarray) -> pa.Array:
         """Both sides' tokens end at certain bytes. Between two neighbouring ends lies one link, and a common end closes a group."""
-        (a, a_at), (b, b_at) = flat(a), flat(b)
-        lengths = lambda ids, parts: np.cumsum(pc.binary_length(parts).to_numpy()[ids])
-        a_ends, b_ends = lengths(a, self.a_bytes), lengths(b, self.b_bytes)
+        a_ends, b_ends = (np.cumsum(pc.binary_length(parts).to_numpy()[ids]) for ids, parts in ((a, self.a_bytes), (b, self.b_bytes)))
         ends, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
         links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
         text_ends = np.r_[0, a_ends][a_at]
@@ -252,12 +254,13 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, key: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1), LOOKUP_BYTES):
+            for texts in slices(batch.column(1)):
                 texts = texts.fill_null("")
                 spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
                 found = aligner(*tokens).align(*text_bytes(spaced))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *found.flatten()], ["key", *(f.name for f in found.type)])
                 at += len(texts)
+                pa.default_memory_pool().release_unused()
 
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))

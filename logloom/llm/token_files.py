@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.segments import LOOKUP_BYTES, Remembered, flat, stretches
+from logloom.llm.segments import ManyStrings, Remembered, stretches
 from logloom.llm.words import WHITE_SPACE, slices, split_words, text_bytes, word_table
 from logloom.session import checkpointed
 
@@ -36,6 +36,8 @@ CHECKSUMS = 0x80
 LEVEL = 3
 #: Tokens that a reader returns at once, in bytes; a longer document comes alone.
 BATCH_BYTES = 4_000_000
+#: Distinct words that a Python worker remembers, and bytes of text whose words it looks up at once.
+REMEMBERED, LOOKUP_BYTES = 1_000_000, 4_000_000
 WORDS = word_table(WHITE_SPACE)
 
 
@@ -43,14 +45,15 @@ class WordTokenizer:
     """A tokenizer that drops white space, so that each distinct word needs to be encoded only once."""
 
     def __init__(self, settings: str):
-        self.tokenizer = tokenizers.Tokenizer.from_str(settings)
-        if self.tokenizer.encode(" \n\t", add_special_tokens=False).ids:
+        tokenizer = tokenizers.Tokenizer.from_str(settings)
+        if tokenizer.encode(" \n\t", add_special_tokens=False).ids:
             raise ValueError("needs a tokenizer that drops white space")
-        self.known = Remembered(self._ids, pa.large_list(pa.uint32()))
+        self.encode_all = ManyStrings(tokenizer, plain=False)
+        self.known = Remembered(self._ids, pa.large_list(pa.uint32()), REMEMBERED)
 
     def _ids(self, words: pa.Array) -> pa.Array:
-        ids, bounds = flat([e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)], np.uint32)
-        return pa.LargeListArray.from_arrays(bounds, ids)
+        ids, bounds = self.encode_all(words.to_pylist())
+        return pa.LargeListArray.from_arrays(bounds, ids.astype(np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 bounds between the texts."""
@@ -148,6 +151,7 @@ def write_token_files(docs: DataFrame, folder: str, encode: Callable, end: int |
                 for a, b in zip(at, at[1:]):
                     writer.add(bytes(data[a:b]) + tail)
             keys.append(batch.select([0]))
+            pa.default_memory_pool().release_unused()
         if writer:
             writer.close(pa.Table.from_batches(keys))
             yield pa.RecordBatch.from_pydict({
