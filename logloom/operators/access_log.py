@@ -62,3 +62,15 @@ def write_access_log(lines: DataFrame, table: str, quarantine: str) -> None:
 
 def read_access_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(REQUESTS).parquet(table)
+
+
+def request_error_rates(lines: DataFrame) -> DataFrame:
+    """Per UTC day and path (without its query string): requests, those with a status of 400 or above, and their share.
+
+    Lines that are no requests count nowhere; a size too large for a number does not matter here.
+    """
+    requests = parse_access_lines(lines).where("reason is null or reason = 'size out of range'")
+    path = F.substring_index("path", "?", 1)
+    return (requests.groupBy(F.col("event_date").alias("day"), path.alias("path"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 400).alias("failed"))
+            .withColumn("error_rate", F.col("failed") / F.col("requests")))

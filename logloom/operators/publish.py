@@ -4,7 +4,7 @@ A chunked load writes its rows tagged ``(load_id, chunk, attempt)`` and then
 appends one manifest row per chunk. A committed reader sees a chunk's rows
 only through a committed manifest row, so rows of a failed or unfinished
 attempt stay invisible, and a rerun writes only chunks the manifest does not
-hold as committed, under a new attempt number.
+hold as committed, under a new attempt number. One failing chunk does not keep the others from being committed.
 """
 
 from __future__ import annotations
@@ -107,53 +107,60 @@ def _table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _write_chunks(chunks: DataFrame, target: str, load_id: int, attempt: int) -> None:
+    """Write the rows of chunks, and then one committed manifest row for each."""
+    chunks.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{target}/rows")
+    written = chunks.sparkSession.read.parquet(f"{target}/rows").where((F.col("attempt") == attempt) & (F.col("load_id") == load_id))
+    _record(written, target, attempt, "committed")
+
+
+def _record(chunks: DataFrame, target: str, attempt: int, state: str) -> None:
+    index = F.col("key").cast("long")
+    (chunks.groupBy("load_id", "chunk").agg(F.min(index).alias("first_index"), F.max(index).alias("last_index"), F.count(F.lit(1)).alias("line_count"))
+     .select("load_id", "chunk", F.lit(attempt).alias("attempt"), "first_index", "last_index", "line_count",
+             F.lit(state).alias("state"), F.current_timestamp().alias("closed_at"))
+     .write.mode("append").parquet(f"{target}/manifest"))
+
+
 def publish_chunks(numbered: DataFrame, target: str, load_id: int, topic: str = "test-topic",
-                   size: int = 1000, index: str = "line_no") -> DataFrame:
+                   size: int = 1000, index: str = "line_no", max_failed: int = 10) -> DataFrame:
     """Publish numbered lines in chunks of ``size`` under ``target`` (``rows`` and ``manifest``).
 
-    Chunks already committed for ``load_id`` are skipped; the others are
-    written under a new attempt number, then recorded in the manifest as
-    committed. A failed write records the attempt as aborted and raises
-    :class:`PublishError`; its rows stay invisible and a rerun redoes them
-    under the next attempt number. Returns what a committed reader
-    of the load sees: ``chunk, key, value``.
+    Chunks already committed for ``load_id`` are skipped. All others are written by one job and then recorded in
+    the manifest. If that job fails, each half of its chunks is tried on its own, and so on, until the
+    chunks that fail are found. They are recorded as aborted, their rows stay invisible, and all other chunks are
+    committed. Then :class:`PublishError` names the failed chunks; a rerun writes only these. After ``max_failed``
+    failed chunks no further ones are tried. Returns what a committed reader of the load sees: ``chunk, key, value``.
     """
     spark = numbered.sparkSession
-    rows_path, manifest_path = f"{target}/rows", f"{target}/manifest"
-    manifest = _table(spark, manifest_path)
-    rows = _table(spark, rows_path)
-    attempt = 1
-    todo = numbered.withColumn("chunk", (F.col(index) / size).cast("long"))
+    manifest, rows = _table(spark, f"{target}/manifest"), _table(spark, f"{target}/rows")
+    todo = numbered.select(F.lit(load_id).cast("long").alias("load_id"), (F.col(index) / size).cast("int").alias("chunk"),
+                           F.lit(topic).alias("topic"), F.col(index).cast("string").alias("key"), "value")
+    earlier = [t.where(F.col("load_id") == load_id).agg(F.max("attempt")).first()[0] or 0 for t in (manifest, rows) if t is not None]
+    attempt = max(earlier, default=0)
     if manifest is not None:
-        mine = manifest.where(F.col("load_id") == load_id)
-        done = committed_attempts(mine).select("chunk")
+        done = committed_attempts(manifest.where(F.col("load_id") == load_id)).select("chunk")
         todo = todo.join(done, "chunk", "left_anti")
-        attempt = max(attempt, (mine.agg(F.max("attempt")).first()[0] or 0) + 1)
-    if rows is not None:
-        attempt = max(attempt, (rows.where(F.col("load_id") == load_id)
-                                .agg(F.max("attempt")).first()[0] or 0) + 1)
-    out = todo.select(F.lit(load_id).cast("long").alias("load_id"), F.col("chunk").cast("int").alias("chunk"),
-                      F.lit(attempt).alias("attempt"), F.lit(topic).alias("topic"),
-                      F.col(index).cast("string").alias("key"), "value")
-    try:
-        out.write.mode("append").parquet(rows_path)
-    except Exception as exc:
-        aborted = (todo.groupBy("chunk")
-                   .agg(F.min(index).alias("first_index"), F.max(index).alias("last_index"),
-                        F.count(F.lit(1)).alias("line_count"))
-                   .select(F.lit(load_id).cast("long").alias("load_id"), F.col("chunk").cast("int").alias("chunk"),
-                           F.lit(attempt).alias("attempt"), "first_index", "last_index", "line_count",
-                           F.lit("aborted").alias("state"), F.current_timestamp().alias("closed_at")))
-        aborted.write.mode("append").parquet(manifest_path)
-        raise PublishError(f"load {load_id} attempt {attempt} failed; nothing was committed") from exc
-    written = spark.read.parquet(rows_path).where((F.col("load_id") == load_id) & (F.col("attempt") == attempt))
-    summary = (written.select("load_id", "chunk", "attempt", F.col("key").cast("long").alias("_i"))
-               .groupBy("load_id", "chunk", "attempt")
-               .agg(F.min("_i").alias("first_index"), F.max("_i").alias("last_index"),
-                    F.count(F.lit(1)).alias("line_count"))
-               .withColumn("state", F.lit("committed"))
-               .withColumn("closed_at", F.current_timestamp()))
-    summary.write.mode("append").parquet(manifest_path)
-    visible = read_committed(spark.read.parquet(rows_path), spark.read.parquet(manifest_path))
+    bounds = todo.agg(F.min("chunk"), F.max("chunk")).first()
+    ranges, failed, cause = [tuple(bounds)] if bounds[0] is not None else [], [], None
+    while ranges and len(failed) < max_failed:
+        first, last = ranges.pop()
+        chunks, attempt = todo.where(F.col("chunk").between(first, last)), attempt + 1
+        try:
+            _write_chunks(chunks, target, load_id, attempt)
+        except Exception as error:
+            if first < last:
+                middle = (first + last) // 2
+                ranges += [(middle + 1, last), (first, middle)]
+            else:
+                cause = error
+                failed.append(first)
+                _record(chunks, target, attempt, "aborted")
+    if failed:
+        left = f"; chunks {sorted(ranges)} were not tried" if ranges else ""
+        raise PublishError(f"load {load_id}: chunks {failed} failed{left}") from cause
+    if _table(spark, f"{target}/rows") is None:
+        return spark.createDataFrame([], "chunk long, key string, value string")
+    visible = read_committed(spark.read.parquet(f"{target}/rows"), spark.read.parquet(f"{target}/manifest"))
     return (visible.where(F.col("load_id") == load_id)
             .select(F.col("chunk").cast("long").alias("chunk"), "key", "value"))

@@ -53,6 +53,11 @@ def access_log_table(spark: SparkSession, data_dir: str, folder: str | None = No
     return access_log.read_access_log(spark, f"{folder}/requests")
 
 
+def request_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and path, the share of web requests that failed."""
+    return access_log.request_error_rates(read_table(spark, data_dir, "access_lines"))
+
+
 def publish_lines(spark: SparkSession, data_dir: str, topic: str = "test-topic") -> DataFrame:
     """Publish every line as a record keyed by its line number; returns the records read back."""
     numbered = sequences.number_lines(_lines(spark, data_dir))
@@ -178,3 +183,15 @@ SELECT file_name, byte_offset, client, nullif("user", '-') AS "user", "time", me
        nullif(agent, '-') AS agent, CAST(timezone('UTC', "time") AS DATE) AS event_date
 FROM r WHERE "time" IS NOT NULL
 """
+
+REQUEST_ERROR_RATES_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, byte_offset, regexp_replace(value, '\r$', '') AS v FROM access_lines),
+p AS (SELECT unnest(regexp_extract(v,
+        '^([^ ]+) [^ ]+ [^ ]+ \[([^\]]+)\] "[^ "]* ((?:[^"\\]|\\.)*) [^ "]*" ([0-9]{3}) (?:[0-9]+|-) "(?:[^"\\]|\\.)*" "(?:[^"\\]|\\.)*"$',
+        ['client', 't', 'path', 'status'])) FROM l),
+r AS (SELECT *, try_strptime(t, '%d/%b/%Y:%H:%M:%S %z') AS "time" FROM p WHERE client <> '')
+SELECT CAST(timezone('UTC', "time") AS DATE) AS "day", split_part(path, '?', 1) AS path, count(*) AS requests,
+       count(*) FILTER (WHERE CAST(status AS INTEGER) >= 400) AS failed,
+       count(*) FILTER (WHERE CAST(status AS INTEGER) >= 400) / count(*) AS error_rate
+FROM r WHERE "time" IS NOT NULL GROUP BY ALL
+"""

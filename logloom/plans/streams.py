@@ -143,6 +143,12 @@ def activity_sessions(spark: SparkSession, data_dir: str, topic: str = "user.act
     return jobs.activity_sessions_result(spark, target, idle_seconds)
 
 
+def follow_new_records(spark: SparkSession, log: LogTable, target: str, checkpoint: str) -> DataFrame:
+    """Records that arrived in ``log`` after the job with this ``checkpoint`` was first started."""
+    jobs.follow_job(log.read_stream(spark), log.read(spark), target, checkpoint)
+    return jobs.follow_result(spark, target)
+
+
 def idempotent_message_sink(spark: SparkSession, data_dir: str, store: str, quarantine: str,
                             checkpoint: str | None = None) -> DataFrame:
     """Add the log's messages to the message store at ``store`` (created with

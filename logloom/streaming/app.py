@@ -101,7 +101,10 @@ class StreamSettings:
     def read_stream(self, spark: SparkSession, ledger: list[tuple[str, int, int]] | None = None) -> DataFrame:
         """The log as a stream from its configured start. A log table has no positions of its own, so
         records before the start are filtered out."""
-        stream, listed = self.source(ledger).read_stream(spark), self.start_offsets()
+        source, listed = self.source(ledger), self.start_offsets()
+        stream = source.read_stream(spark)
+        if self.start == "latest" and not self.brokers:
+            return jobs.from_offsets(stream, jobs.latest_positions(source.read(spark), self.checkpoint), False)
         if self.brokers or not (listed or self.assigned_only):
             return stream
         starts = spark.createDataFrame([(t, p, o) for (t, p), o in listed.items()], "topic string, partition int, start long")
@@ -137,6 +140,8 @@ JOBS = {
     "hourly-keys": lambda s, st: jobs.hourly_key_sketches_job(st, s.target, s.checkpoint, s.trigger),
     "message-store": lambda s, st: jobs.idempotent_messages_job(st, s.store, s.quarantine, s.checkpoint,
                                                                 s.trigger),
+    "message-table": lambda s, st: transactional.message_table_job(st, s.connection_factory(), s.quarantine, s.checkpoint, s.trigger),
+    "follow": lambda s, st: jobs.follow_job(st, s.source().read(st.sparkSession), s.target, s.checkpoint, s.trigger),
     "txn-batch": lambda s, st: transactional.txn_batch_job(st, s.connection_factory(), s.topics, s.checkpoint,
                                                            s.trigger),
     "txn-partition": lambda s, st: transactional.txn_partition_job(st, s.connection_factory(), s.checkpoint,

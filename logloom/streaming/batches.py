@@ -5,10 +5,11 @@ keyed by (query id, batch id, attempt): Spark may deliver a batch again after
 a crash, and readers take only the latest attempt of each batch, so a replay
 supersedes the earlier output and nothing counts twice.
 
-Each job also records the coordinates (topic, partition, offset) of what it consumed.
-A later batch keeps only records that are not among them, in whatever order they
-arrive. This drops copies of records archived twice and makes a restart with a new
-checkpoint continue instead of recounting.
+Each job also records which offsets it consumed, as bitmaps, and marks the batch as done once
+its outputs are written. A later batch keeps only records that no finished batch has consumed, in whatever
+order they arrive, and readers count only finished batches. This drops copies of records
+archived twice, makes a restart with a new checkpoint continue instead of recounting,
+and leaves out what a crashed batch wrote if it is never delivered again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -50,9 +52,9 @@ class BatchTable:
          .withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("query_id", "batch_id", "attempt").parquet(self.path))
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The latest attempt of every batch."""
-        pairs = [(q, b) for q in self.query_ids(spark) for b in self.batch_ids(spark, q)]
+    def read(self, spark: SparkSession, *progress: Progress) -> DataFrame | None:
+        """The latest attempt of every batch, or of those that are finished by one ``progress``."""
+        pairs = set().union(*(p.finished(spark) for p in progress)) if progress else [(q, b) for q in self.query_ids(spark) for b in self.batch_ids(spark, q)]
         return self.read_batches(spark, pairs)
 
     # Directory-level lookups: they list or probe folders, never every file of the table.
@@ -101,6 +103,10 @@ def stored_files(spark: SparkSession, path: str) -> list[str]:
     return [n for n in names if not n.startswith(("_", "."))]
 
 
+BITMAPS = "topic string, partition int, bucket long, bits binary"
+# Bitmaps of 4 KiB that are sent to every executor.
+MAX_BITMAPS = 5_000
+
 # Offsets of one topic that share a folder. A batch looks up only the folders that it touches.
 BLOCK_OFFSETS = 1_000_000
 
@@ -143,27 +149,72 @@ class RecordStore:
 
 
 class Progress:
-    """Coordinates of the records that batches have consumed, with the query and batch that did.
+    """Which offsets the finished batches have consumed.
+
+    Offsets are bits: a row has the 32,768 offsets of one bucket of a log partition. Rows lie in folders by topic and
+    stretch of offsets, and each batch writes the whole state of the folders that it touches, so the next one
+    reads one version of each, however many batches came before. Folders and files are only added.
 
-    A batch that is delivered again does not see its own earlier attempt, so it consumes the
-    same records as before.
+    A batch counts once its marker exists. One that is delivered again does not see its own earlier
+    attempt, so it consumes the same records as before. One query at a time may write to a path.
     """
 
+    BUCKET = ["topic", "partition", "bucket"]
+
     def __init__(self, path: str):
-        self.store = RecordStore(path)
+        self.states, self.done = f"{path}/offsets", f"{path}/done"
+
+    def _batch(self, qid: str, batch_id: int) -> str:
+        return f"{qid}.{int(batch_id)}"
+
+    def finished(self, spark: SparkSession) -> set[tuple[str, int]]:
+        """All finished batches, as query and batch ids."""
+        fs, folder = _hadoop_path(spark, self.done)
+        names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+        return {(qid, int(batch)) for qid, _, batch in (name.rpartition(".") for name in names) if qid}
+
+    def _versions(self, spark: SparkSession, block: str, own: str) -> tuple[str | None, int]:
+        """The folder's latest state by another finished batch, and the number of the next one."""
+        names = sorted((n for n in child_dirs(spark, f"{self.states}/block={block}") if not n.endswith(f"-{own}")), reverse=True)
+        for name in names:
+            fs, marker = _hadoop_path(spark, f"{self.done}/{name.split('-', 1)[1]}")
+            if fs.exists(marker):
+                return f"{self.states}/block={block}/{name}", int(names[0].split("=")[1].split("-")[0]) + 1
+        return None, int(names[0].split("=")[1].split("-")[0]) + 1 if names else 0
+
+    def _consumed(self, recs: DataFrame, own: str) -> tuple[DataFrame | None, int]:
+        """The bitmaps of the folders that ``recs`` belong to, and a number above those of their versions."""
+        spark = recs.sparkSession
+        found = [self._versions(spark, r.block, own) for r in recs.select(offset_block().alias("block")).distinct().collect()]
+        paths = sorted(path for path, _ in found if path)
+        stored = spark.read.schema(f"{BITMAPS}, block string").option("basePath", self.states).parquet(*paths) if paths else None
+        return stored, max((number for _, number in found), default=0)
 
     def new_records(self, batch: DataFrame, qid: str, batch_id: int, *columns) -> DataFrame:
-        """The batch's records that no other batch has consumed, each once."""
+        """The batch's records that no other finished batch has consumed, each once."""
         extra = [c for c in columns if not (isinstance(c, str) and c in COORDINATES)]
         recs = batch.select(*COORDINATES, *extra).distinct()
-        stored = self.store.near(batch)
+        stored, _ = self._consumed(batch, self._batch(qid, batch_id))
         if stored is None:
             return recs
-        others = stored.where((F.col("query_id") != qid) | (F.col("batch_id") != batch_id)).select(*COORDINATES)
-        return recs.join(others, COORDINATES, "left_anti")
+        place = F.bitmap_bit_position("offset")
+        byte = F.conv(F.hex(F.substring(F.col("bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        consumed = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+        return (join_lookup(recs.withColumn("bucket", F.bitmap_bucket_number("offset")), stored.select(*self.BUCKET, "bits"), self.BUCKET, "left", MAX_BITMAPS)
+                .where(~consumed).drop("bucket", "bits"))
 
     def record(self, recs: DataFrame, qid: str, batch_id: int) -> None:
-        self.store.append(recs.select(*COORDINATES, F.lit(qid).alias("query_id"), F.lit(int(batch_id)).cast("long").alias("batch_id")))
+        """Add the offsets of ``recs`` and mark the batch as finished. Its outputs must be written before."""
+        own = self._batch(qid, batch_id)
+        stored, number = self._consumed(recs, own)
+        bits = (recs.select(*self.BUCKET[:2], F.bitmap_bucket_number("offset").alias("bucket"), F.bitmap_bit_position("offset").alias("place"), offset_block().alias("block"))
+                .groupBy(*self.BUCKET, "block").agg(F.bitmap_construct_agg("place").alias("bits")))
+        if stored is not None:
+            bits = bits.unionByName(stored.select(*bits.columns)).groupBy(*self.BUCKET, "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+        (bits.withColumn("version", F.lit(f"{number:012d}-{own}")).hint("rebalance", "block")
+         .write.mode("append").partitionBy("block", "version").parquet(self.states))
+        fs, marker = _hadoop_path(recs.sparkSession, f"{self.done}/{own}")
+        fs.create(marker, True).close()
 
 
 def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

@@ -18,7 +18,7 @@ from logloom.functions.text import byte_length, decode_utf8, epoch_hour, utc_dat
 from logloom.operators.sketches import HLL_LG_K, sketched_key
 from logloom.session import join_lookup
 from logloom.sources.log import COORDINATES
-from logloom.streaming.batches import BatchTable, Progress, RecordStore, child_dirs, query_id, run
+from logloom.streaming.batches import BatchTable, Progress, RecordStore, child_dirs, query_id, run, stored_files
 
 # ---------------------------------------------------------------- partition reports
 
@@ -45,7 +45,7 @@ def partition_report_job(stream: DataFrame, target: str, checkpoint: str, trigge
 
 def partition_report_result(spark: SparkSession, target: str) -> DataFrame:
     """Per partition over all batches: records and the half-open offset range."""
-    rows = BatchTable(f"{target}/report").read(spark)
+    rows = BatchTable(f"{target}/report").read(spark, Progress(f"{target}/progress"))
     schema = "topic string, partition int, records long, from_offset long, until_offset long"
     if rows is None:
         return spark.createDataFrame([], schema)
@@ -56,7 +56,7 @@ def partition_report_result(spark: SparkSession, target: str) -> DataFrame:
 
 def batch_reports(spark: SparkSession, target: str) -> DataFrame:
     """The per-micro-batch report rows, keyed by query and batch id."""
-    rows = BatchTable(f"{target}/report").read(spark)
+    rows = BatchTable(f"{target}/report").read(spark, Progress(f"{target}/progress"))
     if rows is None:
         return spark.createDataFrame([], "query_id string, batch_id int, topic string, partition int, records long, "
                                          "from_offset long, until_offset long")
@@ -84,14 +84,14 @@ def throughput_job(stream: DataFrame, target: str, checkpoint: str, trigger: str
 
 def batch_throughput(spark: SparkSession, target: str) -> DataFrame:
     """Records and value bytes of each micro-batch, keyed by query and batch id."""
-    rows = BatchTable(f"{target}/throughput").read(spark)
+    rows = BatchTable(f"{target}/throughput").read(spark, Progress(f"{target}/progress"))
     if rows is None:
         return spark.createDataFrame([], "query_id string, batch_id int, records long, value_bytes long")
     return rows.select("query_id", "batch_id", "records", "value_bytes")
 
 
 def throughput_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/throughput").read(spark)
+    rows = BatchTable(f"{target}/throughput").read(spark, Progress(f"{target}/progress"))
     if rows is None:
         rows = spark.createDataFrame([], "records long, value_bytes long")
     return rows.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),
@@ -129,7 +129,8 @@ def commit_after_output_job(stream: DataFrame, target: str, checkpoint: str, gro
 
 
 def commit_after_output_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/committed").read(spark)
+    groups = [Progress(f"{target}/progress/{name}") for name in child_dirs(spark, f"{target}/progress")]
+    rows = BatchTable(f"{target}/committed").read(spark, *groups) if groups else None
     if rows is None:
         return spark.createDataFrame([], "consumer_group string, topic string, partition int, "
                                          "committed_offset long")
@@ -180,6 +181,15 @@ def read_message_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).select("msg")
 
 
+def split_messages(batch: DataFrame, quarantine: str, batch_id: int, max_chars: int = MAX_MESSAGE_CHARS) -> DataFrame:
+    """The distinct decoded messages of a batch (``msg``). Null values and messages longer than ``max_chars``
+    are written to ``quarantine`` instead."""
+    msgs = batch.select(*COORDINATES, decode_utf8("value").alias("msg"))
+    reason = F.when(F.col("msg").isNull(), "null value").when(F.length("msg") > max_chars, "too long")
+    BatchTable(quarantine).write(msgs.withColumn("reason", reason).where(F.col("reason").isNotNull()), query_id(batch), batch_id)
+    return msgs.where(F.length("msg") <= max_chars).select("msg").distinct()
+
+
 def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, checkpoint: str,
                             trigger: str | None = None, max_chars: int = MAX_MESSAGE_CHARS):
     """Add each decoded message to the store at ``store`` unless it is already there.
@@ -193,16 +203,9 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
     the append commits, so the comparison never sees the rows being added;
     existing rows are never touched.
     """
-    bad = BatchTable(quarantine)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        qid = query_id(batch)
         spark = batch.sparkSession
-        msgs = batch.select(*COORDINATES, decode_utf8("value").alias("msg")).persist()
-        reason = F.when(F.col("msg").isNull(), "null value").when(F.length("msg") > max_chars, "too long")
-        bad.write(msgs.withColumn("reason", reason).where(F.col("reason").isNotNull()), qid, batch_id)
-        good = (msgs.where(F.col("msg").isNotNull() & (F.length("msg") <= max_chars)).select("msg").distinct()
-                .withColumn("bucket", store_bucket(F.col("msg")))).persist()
+        good = split_messages(batch, quarantine, batch_id, max_chars).withColumn("bucket", store_bucket(F.col("msg"))).persist()
         buckets = sorted(r.bucket for r in good.select("bucket").distinct().collect())
         fresh = good
         if buckets:
@@ -214,7 +217,6 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
             (fresh.select("msg", "bucket").hint("rebalance", "bucket")
              .write.mode("append").partitionBy("bucket").parquet(store))
         good.unpersist()
-        msgs.unpersist()
 
     return run(stream.select(*COORDINATES, "value"), process, checkpoint, trigger)
 
@@ -222,6 +224,9 @@ def idempotent_messages_job(stream: DataFrame, store: str, quarantine: str, chec
 # ---------------------------------------------------------------- archive table
 
 
+ARCHIVE = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, event_date date"
+
+
 def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str | None = None):
     """Archive raw records into a table partitioned by topic and UTC event date, each once.
 
@@ -245,7 +250,7 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
             folders += [f"{target}/topic={topic}/event_date={r.event_date}" for r in touched
                         if r.topic == topic and f"event_date={r.event_date}" in dates]
         if folders:
-            existing = spark.read.option("basePath", target).parquet(*folders).select(*keys)
+            existing = spark.read.schema(ARCHIVE).option("basePath", target).parquet(*folders).select(*keys)
             recs = recs.join(existing, keys, "left_anti")
         (recs.select("partition", "offset", "key", "value", "timestamp", "timestampType", "topic", "event_date")
          .hint("rebalance", "topic", "event_date")
@@ -256,8 +261,7 @@ def archive_job(stream: DataFrame, target: str, checkpoint: str, trigger: str |
 
 
 def archive_result(spark: SparkSession, target: str) -> DataFrame:
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, event_date date"
-    rows = spark.read.schema(schema).parquet(target) if child_dirs(spark, target) else spark.createDataFrame([], schema)
+    rows = spark.read.schema(ARCHIVE).parquet(target) if child_dirs(spark, target) else spark.createDataFrame([], ARCHIVE)
     return rows.select(*COORDINATES, "key", "value", "timestamp", "timestampType", "event_date")
 
 
@@ -287,6 +291,35 @@ def offsets_read_result(spark: SparkSession, target: str) -> DataFrame:
     return RecordStore(f"{target}/read").read(spark, "topic string, partition int, offset long")
 
 
+def latest_positions(log: DataFrame, checkpoint: str) -> DataFrame:
+    """The end of each partition of ``log`` when the query with this ``checkpoint`` was first started
+    (``topic, partition, start``). They are kept beside the checkpoint, so a restart does not move them."""
+    spark, kept = log.sparkSession, f"{checkpoint}-starts"
+    if not stored_files(spark, kept):
+        log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start")).coalesce(1).write.mode("append").parquet(kept)
+    return spark.read.schema("topic string, partition int, start long").parquet(kept)
+
+
+FOLLOWED = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+
+
+def follow_job(stream: DataFrame, log: DataFrame, target: str, checkpoint: str, trigger: str | None = None):
+    """Store the records that arrive after the first start, each once.
+
+    ``log`` is the same log read in batch. A log table has no latest position of its own, so the ends of its partitions are
+    noted first and older records are filtered out, also copies that arrive later. A partition that was
+    empty is read from its first record.
+    """
+    out = RecordStore(f"{target}/followed")
+    columns = [field.split()[0] for field in FOLLOWED.split(", ")]
+    new = from_offsets(stream.select(*columns), latest_positions(log, checkpoint), False)
+    return run(new, lambda batch, batch_id: out.add(batch.select(*columns).distinct()), checkpoint, trigger)
+
+
+def follow_result(spark: SparkSession, target: str) -> DataFrame:
+    return RecordStore(f"{target}/followed").read(spark, FOLLOWED)
+
+
 # ---------------------------------------------------------------- event-time windows
 
 
@@ -336,7 +369,7 @@ def window_partials_job(stream: DataFrame, target: str, checkpoint: str, by_part
 
 
 def window_offset_ranges_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/partials").read(spark)
+    rows = BatchTable(f"{target}/partials").read(spark, Progress(f"{target}/progress"))
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
                                          "partition int, records long, from_offset long, until_offset long")
@@ -346,7 +379,7 @@ def window_offset_ranges_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def event_time_window_counts_result(spark: SparkSession, target: str) -> DataFrame:
-    rows = BatchTable(f"{target}/partials").read(spark)
+    rows = BatchTable(f"{target}/partials").read(spark, Progress(f"{target}/progress"))
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
                                          "records long")
@@ -444,7 +477,7 @@ def activity_job(stream: DataFrame, target: str, checkpoint: str, topic: str = "
 
 def activity_sessions_result(spark: SparkSession, target: str, idle_seconds: int = 1800) -> DataFrame:
     """Sessions over all batches: a user's activity with no pause longer than ``idle_seconds``."""
-    rows = BatchTable(f"{target}/slots").read(spark)
+    rows = BatchTable(f"{target}/slots").read(spark, Progress(f"{target}/progress"))
     if rows is None:
         return spark.createDataFrame([], "user string, session_start timestamp, session_end timestamp, records long")
     slots = rows.groupBy("user", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark import cloudpickle
 
@@ -37,12 +38,14 @@ from pyspark.sql import functions as F
 from logloom.session import BROADCAST_MAX_ROWS
 from logloom.sources.log import COORDINATES
 from logloom.streaming.batches import Progress, query_id, run, stored_files
+from logloom.streaming.jobs import split_messages
 
 SCHEMA_STATEMENTS = [
     "CREATE TABLE IF NOT EXISTS txn_data (topic VARCHAR(255), metric BIGINT)",
     "CREATE TABLE IF NOT EXISTS txn_offsets (topic VARCHAR(255), part INTEGER, off BIGINT)",
     "CREATE TABLE IF NOT EXISTS txn_failures (topic VARCHAR(255), part INTEGER, reason VARCHAR(255))",
     "CREATE TABLE IF NOT EXISTS txn_batches (query_id VARCHAR(255), topic VARCHAR(255), part INTEGER, batch_id BIGINT)",
+    "CREATE TABLE IF NOT EXISTS messages (msg VARCHAR(255) PRIMARY KEY)",
 ]
 
 
@@ -269,3 +272,36 @@ def partition_result(spark: SparkSession, connect: Callable) -> DataFrame:
              metrics.get(t) if counts.get(t, 0) == 1 else None)
             for t, p, o in sorted(set(read_ledger(connect)))]
     return spark.createDataFrame(rows, "topic string, part int, off long, committed boolean, metric long")
+
+
+# Messages sent to the database at once, each such group in a transaction of its own.
+INSERT_ROWS = 1_000
+
+
+def _insert_absent(connect: Callable):
+    def insert(rows) -> None:
+        con = connect()
+        try:
+            while group := [(r.msg,) for r in islice(rows, INSERT_ROWS)]:
+                con.executemany("INSERT INTO messages (msg) VALUES (?) ON CONFLICT DO NOTHING", group)
+                con.commit()
+        finally:
+            con.close()
+
+    return insert
+
+
+def message_table_job(stream: DataFrame, connect: Callable, quarantine: str, checkpoint: str, trigger: str | None = None):
+    """Add each decoded message to the database table ``messages`` unless it is there.
+
+    The table's primary key decides, so replays, copies and several streams that write at once leave each message
+    once, and no batch reads the store. Executors insert in groups, in the order of the text, so that two
+    writers do not wait for each other in turn. Null values and messages too long for the key go to ``quarantine``.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        good = split_messages(batch, quarantine, batch_id)
+        good.repartition("msg").sortWithinPartitions("msg").foreachPartition(_insert_absent(connect))
+
+    return run(stream.select(*COORDINATES, "value"), process, checkpoint, trigger)

@@ -14,6 +14,7 @@ CASES = [
     (plans.ordered_concat, plans.ORDERED_CONCAT_SQL),
     (plans.publish_lines, plans.PUBLISH_LINES_SQL),
     (plans.publish_chunks, plans.PUBLISH_CHUNKS_SQL),
+    (plans.request_error_rates, plans.REQUEST_ERROR_RATES_SQL),
     (plans.read_committed_lines, plans.READ_COMMITTED_LINES_SQL),
     (plans.chunk_integrity, plans.CHUNK_INTEGRITY_SQL),
     (plans.load_status, plans.LOAD_STATUS_SQL),
@@ -48,15 +49,17 @@ def test_chunks_failed_run_then_rerun(spark, scratch):
     with pytest.raises(publish.PublishError):
         broken = F.when(F.col("line_no") == 15, F.raise_error(F.lit("unreadable line"))).otherwise(F.col("value"))
         publish.publish_chunks(df.withColumn("value", broken), scratch, load_id=7, size=10)
+    states = lambda: sorted((r.chunk, r.state) for r in spark.read.parquet(f"{scratch}/manifest").collect())
+    assert states() == [(0, "committed"), (1, "aborted"), (2, "committed")]
+    kept = publish.read_committed(spark.read.parquet(f"{scratch}/rows"), spark.read.parquet(f"{scratch}/manifest"))
+    assert sorted(int(r.key) for r in kept.collect()) == [*range(10), *range(20, 25)]
     first = publish.publish_chunks(df, scratch, load_id=7, size=10)
     got = sorted((r.chunk, int(r.key), r.value) for r in first.collect())
     assert got == [(i // 10, i, f"l{i}") for i in range(25)]
+    assert states() == [(0, "committed"), (1, "aborted"), (1, "committed"), (2, "committed")]
     again = publish.publish_chunks(df, scratch, load_id=7, size=10)
-    assert again.count() == 25
-    manifest = spark.read.parquet(f"{scratch}/manifest")
-    committed = manifest.where(F.col("state") == "committed")
-    assert committed.count() == 3 and committed.agg(F.max("attempt")).first()[0] == 2
-    assert manifest.where(F.col("state") == "aborted").count() == 3
+    assert again.count() == 25 and len(states()) == 4
+    committed = spark.read.parquet(f"{scratch}/manifest").where(F.col("state") == "committed")
     bounds = sorted((r.chunk, r.first_index, r.last_index, r.line_count) for r in committed.collect())
     assert bounds == [(0, 0, 9, 10), (1, 10, 19, 10), (2, 20, 24, 5)]
 
@@ -117,3 +120,12 @@ def test_odd_access_lines(spark, scratch):
         ("bob", "GET", "/a  b", "HTTP/1.1", 200, 12, None, 'x \\"q\\" y')
     assert second.user is None and second.bytes is None and second.referer == "" and len(second.agent) == 60_000
     assert {r.text: r.reason for r in spark.read.parquet(f"{scratch}/q").collect()} == bad
+
+
+def test_publishing_stops_after_too_many_failed_chunks(spark, scratch):
+    # Lines invented for the test, none of which can be read.
+    df = spark.createDataFrame([(i, "l") for i in range(80)], "line_no long, value string")
+    with pytest.raises(publish.PublishError, match="not tried"):
+        publish.publish_chunks(df.withColumn("value", F.raise_error(F.concat(F.lit("unreadable "), "value")).cast("string")), scratch, 1, size=10, max_failed=2)
+    assert spark.read.parquet(f"{scratch}/manifest").count() == 2
+    assert publish.publish_chunks(df, scratch, 1, size=10).count() == 80
