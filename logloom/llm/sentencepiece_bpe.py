@@ -13,19 +13,24 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logloom.llm.segments import Remembered, flat, stretches
 from logloom.llm.words import text_bytes, text_function
 
 SPACE = "▁"
-#: Segments whose ids a Python worker remembers in each of two generations. When the younger is
-#: full it becomes the older, and segments that occur again move back, so frequent ones stay.
-REMEMBERED = 120_000
+#: Distinct segments whose ids a Python worker remembers, and bytes of text whose segments it looks up at once.
+REMEMBERED, LOOKUP_BYTES = 300_000, 2_000_000
+#: Segments of up to so many characters are merged together.
+SHORT = 40
+#: The rank of a pair that forms no piece, and bits for the number of a symbol.
+NEVER, BITS = 1 << 30, 22
 
 
 class PieceVocabulary:
     """Pieces and scores of a merge-type model without text normalisation.
 
-    ``encode_segment`` keeps an agenda of adjacent symbol pairs that form a piece. The pair with
-    the best score merges first, the leftmost of equals; its new neighbours join the agenda.
+    An agenda holds the adjacent symbol pairs that form a piece. The pair with the best score merges first, the
+    leftmost of equals; its new neighbours join the agenda. ``merge_short`` runs the agendas of many segments
+    in step, one merge of each at a time; ``encode_segment`` has one for a long segment.
     """
 
     def __init__(self, model_proto: bytes):
@@ -40,8 +45,8 @@ class PieceVocabulary:
                 self.scores[piece] = model.get_score(i)
         if len(self.bytes) != 256 or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("needs a vocabulary with byte fallback whose pieces never end one word and begin the next")
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known = Remembered(self._encode_new, pa.large_list(pa.int32()), REMEMBERED)
+        self._number_symbols()
         plain = [bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
                  else piece.replace(SPACE, " ").encode() for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
         self.pieces = pa.array(plain, pa.large_binary())
@@ -73,19 +78,69 @@ class PieceVocabulary:
                 ids += [found] if found is not None else [self.bytes[b] for b in symbol.encode()]
         return ids
 
-    def encode_segments(self, segments: list[str]) -> list[list[int]]:
-        """The ids of distinct segments. New ones are compared with the library in one call; it puts
-        the first space before each text by itself."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        self.known.update((s, self.older[s]) for s in segments if s in self.older)
-        new = [s for s in segments if s not in self.known]
-        ids = [self.encode_segment(s.replace(" ", SPACE)) for s in new]
-        for segment, own, theirs in zip(new, ids, self.library.encode([s[1:] for s in new], num_threads=1)):
-            if own != theirs and segment != " ":
-                raise ValueError(f"segment {segment!r} has the ids {own}, but the library's are {theirs}")
-        self.known.update(zip(new, ids))
-        return [self.known[s] for s in segments]
+    def _number_symbols(self) -> None:
+        """Number all pieces and their characters, and list for each pair of symbols that forms a piece its rank by score."""
+        self.symbols = {s: i for i, s in enumerate(dict.fromkeys([*self.scores, *(c for piece in self.scores for c in piece)]))}
+        ranks = {score: i for i, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        pairs = sorted((self.symbols[piece[:i]] << BITS | self.symbols[piece[i:]], ranks[score], self.symbols[piece])
+                       for piece, score in self.scores.items() for i in range(1, len(piece)) if piece[:i] in self.symbols and piece[i:] in self.symbols)
+        self.pairs, self.ranks, self.merged = np.array([*pairs, (1 << 62, NEVER, 0)], np.int64).T.copy()
+        self.names = list(self.symbols)
+
+    def _ids_of(self, symbol: str) -> list[int]:
+        found = self.ids.get(symbol)
+        return [found] if found is not None else [self.bytes[b] for b in symbol.encode()]
+
+    def merge_short(self, segments: list[str]) -> pa.Array:
+        """The ids of many segments, none of them empty."""
+        letters, at = np.unique(np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32), return_inverse=True)
+        other = len(self.symbols)  # characters of no piece follow the symbols
+        symbols = np.array([self.symbols.get(chr(c), other + c) for c in letters.tolist()], np.int64)[at]
+        owner = np.repeat(np.arange(len(segments)), [len(s) for s in segments])
+
+        def pair(i: np.ndarray) -> np.ndarray:
+            """Where the pairs of the symbols at ``i`` and after them stand in the list; its end stands for no pair."""
+            after = np.minimum(i + 1, len(symbols) - 1)
+            code = symbols[i] << BITS | symbols[after]
+            found = np.searchsorted(self.pairs, code)
+            return np.where((self.pairs[found] == code) & (owner[i] == owner[after]) & (after > i), found, len(self.pairs) - 1)
+
+        pairs = pair(np.arange(len(symbols)))
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.minimum.reduceat(self.ranks[pairs] << 32 | np.arange(len(symbols)), starts)
+            chosen = best[best >> 32 < NEVER] & 0xFFFFFFFF
+            if not len(chosen):
+                break
+            symbols[chosen] = self.merged[pairs[chosen]]
+            kept = np.ones(len(symbols), bool)
+            kept[chosen + 1] = False
+            symbols, owner, pairs = symbols[kept], owner[kept], pairs[kept]
+            chosen -= np.arange(len(chosen))
+            changed = np.r_[chosen, chosen[chosen > 0] - 1]
+            pairs[changed] = pair(changed)
+        kinds, at = np.unique(symbols, return_inverse=True)
+        ids = pa.array([self._ids_of(self.names[k] if k < other else chr(k - other)) for k in kinds.tolist()], pa.large_list(pa.int32())).take(pa.array(at))
+        return pa.LargeListArray.from_arrays(np.asarray(ids.offsets)[np.searchsorted(owner, np.arange(len(segments) + 1))], ids.flatten())
+
+    def _encode_new(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments, compared with the library's in one call. It puts the first space before
+        each text by itself."""
+        strings = segments.to_pylist()
+        marked = [s.replace(" ", SPACE) for s in strings]
+        ids = self.merge_short([s if len(s) <= SHORT else SPACE for s in marked])
+        if long := [i for i, s in enumerate(marked) if len(s) > SHORT]:
+            order = np.arange(len(marked))
+            order[long] = len(marked) + np.arange(len(long))
+            ids = pa.concat_arrays([ids, pa.array([self.encode_segment(marked[i]) for i in long], ids.type)]).take(pa.array(order))
+        theirs = self.library.encode([s[1:] for s in strings], num_threads=1)
+        alone = [i for i, s in enumerate(strings) if s == " "]  # for the library an empty text
+        for i in alone:
+            theirs[i] = ids[i].as_py()
+        flat_ids, bounds = flat(theirs)
+        if not (np.array_equal(flat_ids, ids.flatten().to_numpy()) and np.array_equal(np.diff(bounds), pc.list_value_length(ids).to_numpy())):
+            raise ValueError(f"ids differ from the library's for {next(s for s, own, other in zip(strings, ids.to_pylist(), theirs) if own != other)!r}")
+        return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of whole texts. They are cut before each run of spaces, which no piece crosses,
@@ -98,10 +153,7 @@ class PieceVocabulary:
         first[1:] &= ~space[:-1]
         first[at[:-1][at[:-1] < len(data)]] = True
         starts = np.flatnonzero(first)
-        bounds = np.r_[starts, len(data)].astype(np.int64)
-        cut = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        distinct = cut.dictionary_encode()
-        ids = pa.array(self.encode_segments(distinct.dictionary.to_pylist()), pa.large_list(pa.int32())).take(distinct.indices)
+        ids = self.known(stretches(data, starts))
         ends = np.asarray(ids.offsets)[np.searchsorted(starts, at)] if len(starts) else np.zeros(len(at), np.int64)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
 
@@ -125,7 +177,7 @@ def encoder(model_file: str) -> Callable[[Column], Column]:
     begin and end ids. ``model_file`` is read here, so executors need no copy. Null and empty
     texts have no ids."""
     model = _read(model_file)
-    return text_function(lambda texts: vocabulary(model).encode(texts), "array<int>")
+    return text_function(lambda texts: vocabulary(model).encode(texts), "array<int>", LOOKUP_BYTES)
 
 
 def decoder(model_file: str) -> Callable[[Column], Column]:

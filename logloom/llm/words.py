@@ -60,14 +60,14 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = end
 
 
-def text_function(run: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function from ``run``, which maps a string array to one of ``returns``.
+def text_function(run: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[[Column], Column]:
+    """A column function from ``run``, which maps a string array of about ``size`` bytes to one of ``returns``.
 
     It is marked as nondeterministic only so that Spark never runs it twice for one row.
     """
     @F.arrow_udf(returns)
     def whole(texts: pa.Array) -> pa.Array:
-        parts = [run(part) for part in slices(texts)]
+        parts = [run(part) for part in slices(texts, size)]
         whole = pa.concat_arrays(parts or [run(texts)])
         pa.default_memory_pool().release_unused()
         return whole

@@ -1,11 +1,12 @@
 import os
 import random
 
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
 from logloom.llm.queries import piece_model
-from logloom.llm.sentencepiece_bpe import decoder, encoder, vocabulary
+from logloom.llm.sentencepiece_bpe import PieceVocabulary, decoder, encoder
 from tests.llm.conftest import ODD_TEXTS, sentence
 
 
@@ -21,7 +22,15 @@ def test_ids_and_texts_match_the_library(spark, no_docs):
 
 def test_merges_do_not_depend_on_what_is_remembered():
     with open(os.path.join(piece_model()), "rb") as file:
-        pieces = vocabulary(file.read())
-    first = pieces.encode_segments([" hello", " world"])
-    pieces.known, pieces.older = {}, pieces.known
-    assert pieces.encode_segments([" hello", " world"]) == first
+        pieces = PieceVocabulary(file.read())
+    texts = [pa.array([sentence(i, 200), " hello  world", "é漢" * i]) for i in range(40)]
+    first = [pieces.encode(t) for t in texts]
+    pieces.known.size = 10
+    assert [pieces.encode(t) for t in texts] == first == [pieces.encode(t) for t in texts]
+
+
+def test_segments_merge_together_as_they_do_alone():
+    with open(os.path.join(piece_model()), "rb") as file:
+        pieces, pick = PieceVocabulary(file.read()), random.Random(8)
+    segments = ["▁" + "".join(pick.choices("aabeinrstt▁éß漢😀\n", k=pick.randint(0, 39))) for _ in range(3000)]
+    assert pieces.merge_short(segments).to_pylist() == [pieces.encode_segment(s) for s in segments]
