@@ -18,7 +18,7 @@ from logloom.llm.words import text_bytes, text_function
 
 SPACE = "▁"
 #: Distinct segments whose ids a Python worker remembers, and bytes of text whose segments it looks up at once.
-REMEMBERED, LOOKUP_BYTES = 300_000, 2_000_000
+REMEMBERED, LOOKUP_BYTES = 200_000, 1_000_000
 #: Segments of up to so many characters are merged together.
 SHORT = 40
 #: The rank of a pair that forms no piece, and bits for the number of a symbol.
