@@ -1,14 +1,17 @@
-"""Log-probabilities of texts under a smoothed n-gram model, a weighted backoff automaton kept as a table.
-
-A state is a context of up to ``ORDER - 1`` words; its arcs are the n-grams that follow it and its failure
-arc leads to the context one word shorter. All n-grams of the training texts have arcs, however
-rare they are, so the automaton grows with the corpus and no machine holds all of it. Texts are
-handled in chunks, and each chunk fetches the counts of just the arcs and states that it passes.
+"""Log-probabilities of texts under a smoothed n-gram model, walked as a weighted backoff automaton.
+
+A state is a context of up to ``ORDER - 1`` words that training has seen. Its arcs are the n-grams that
+follow it; its failure arc leads to the context one word shorter and costs the state's failure weight.
+All n-grams of the training texts have arcs, however rare they are, so the automaton grows with the
+corpus and no machine holds all of it. Texts are handled in chunks of bounded size, and each chunk
+fetches the counts of just the arcs that it may pass. A text longer than a slice is spread over several
+pieces, each led by the last words of the one before, and the pieces' scores are added up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,19 +20,25 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.words import WHITE_SPACE, hash_words, mix, slices, split_words, word_table
+from logloom.llm.words import SLICE_BYTES, WHITE_SPACE, hash_words, mix, slices, split_words, text_bytes, word_table
 from logloom.session import checkpointed
 
 ORDER = 3
 #: Stands for the end of a text, counted as a token.
 END = np.uint64(0)
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 400_000
 #: N-grams are dealt by their hash to at least so many buckets, and to more once these would hold
 #: more than ``BUCKET_TOKENS`` tokens each. A common context has its arcs in all of them.
-BUCKETS, BUCKET_TOKENS = 2048, 1_000_000
-#: Failure weights are fitted on so many chunks, one weight for each order and power of two of a state's count.
-FITTED_CHUNKS, CLASSES = 16, 64
+BUCKETS, BUCKET_TOKENS = 512, 500_000
+#: The hash of an n-gram has so many bits more than it takes to number all n-grams: at any size of the
+#: corpus about one n-gram in a million shares its hash. Single words keep all 64 bits.
+SPARE_BITS = 20
+#: Failure weights are the same for states of one length and one power of two of their count.
+CLASSES = 64
+#: Tokens that one walk through the automaton scores; longer texts are walked from several places at once.
+WALK_TOKENS = 512
 WORDS = word_table(WHITE_SPACE)
+SPACE = re.compile(b"[" + re.escape(WHITE_SPACE) + b"]")
 ONE = np.uint64(1)
 
 
@@ -39,6 +48,27 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_words(words), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
+def token_pieces(texts: pa.Array, order: int, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """Tokens of about ``size`` bytes of text at a time: the first text's place, the tokens, how many each
+    text has, and how many of them only lead in because an earlier piece of the text ended with them."""
+    at = 0
+    for part in slices(texts, size):
+        data, _ = text_bytes(part)
+        if len(data) <= size:
+            tokens, bounds = token_hashes(part)
+            yield at, tokens, np.diff(bounds), 0
+        else:
+            lead, start = np.zeros(0, np.uint64), 0
+            while start < len(data):
+                gap = SPACE.search(data, start + size)
+                end = gap.start() if gap else len(data)
+                tokens, _ = token_hashes(pa.array([data[start:end].tobytes()], pa.large_binary()))
+                tokens = np.r_[lead, tokens if end == len(data) else tokens[:-1]]
+                yield at, tokens, np.array([len(tokens)]), len(lead)
+                lead, start = tokens[max(len(tokens) - order + 1, 0):], end
+        at += len(part)
+
+
 def packed(values: np.ndarray) -> bytes:
     """Whole numbers below 2**64, compressed by the places of their bytes."""
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -55,70 +85,158 @@ def _steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
+def _classes(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts, 1)).astype(np.int64)
+
+
 class Chunk:
     """The tokens of some texts and the n-grams that end at each of them."""
 
-    def __init__(self, row: dict, order: int):
-        self.sizes = unpacked(row["sizes"]).astype(np.int64)
+    def __init__(self, row: dict, order: int, bits: int):
+        self.sizes, self.leads = (unpacked(row[name]).astype(np.int64) for name in ("sizes", "leads"))
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.learnt = np.repeat(unpacked(row["learnt"]) > 0, self.sizes)
         tokens = np.cumsum(unpacked(row["words"]), dtype=np.uint64)[unpacked(row["codes"]).astype(np.int64)]
         place = np.arange(len(tokens)) - np.repeat(self.starts, self.sizes)
+        #: Tokens that count here, not in an earlier piece of their text, and those of training texts.
+        self.scored = place >= np.repeat(self.leads, self.sizes)
+        self.learnt = self.scored & np.repeat(unpacked(row["learnt"]) > 0, self.sizes)
         #: Where n-grams of each order end: not before the n-th token of a text.
         self.ends = [np.flatnonzero(place >= n) for n in range(order)]
         words = grams = mix(tokens + ONE)
         keys = [words | ONE]  # the lowest bit tells words from longer n-grams
         for ends in self.ends[1:]:
             grams = mix(np.r_[END, grams[:-1]] * np.uint64(3) + words)
-            keys.append(grams[ends] & ~ONE)
-        self.keys, self.at = np.unique(np.concatenate(keys), return_inverse=True)
+            keys.append(grams[ends] & np.uint64((1 << 64) - (1 << max(64 - bits, 1))))
+        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+        #: The n-grams by order, as places in ``keys``.
+        self.grams = np.split(at, np.cumsum([len(ends) for ends in self.ends])[:-1])
 
     def own_counts(self) -> np.ndarray:
         """How often each n-gram occurs in the training texts of the chunk."""
-        learnt = np.concatenate([self.learnt[ends] for ends in self.ends])
-        return np.bincount(self.at, learnt, len(self.keys)).astype(np.uint64)
-
-    def contexts(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each order from 2: the ends of its n-grams, their counts and those of their contexts."""
-        parts = np.split(counts[self.at].astype(np.int64), np.cumsum([len(ends) for ends in self.ends])[:-1])
-        for n in range(1, len(parts)):
-            shorter = np.zeros(len(self.learnt), np.int64)
-            shorter[self.ends[n - 1]] = parts[n - 1]
-            yield self.ends[n], parts[n], shorter[self.ends[n] - 1]
-
-
-def _chunks(docs: DataFrame, key: str) -> DataFrame:
+        return sum(np.bincount(grams, self.learnt[ends], len(self.keys)) for grams, ends in zip(self.grams, self.ends)).astype(np.uint64)
+
+    def links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each order from 2: where its n-grams end, the n-grams, their contexts (without the last
+        word) and their shorter forms (without the first)."""
+        for n in range(1, len(self.ends)):
+            before = np.zeros(len(self.scored), np.int64)
+            before[self.ends[n - 1]] = self.grams[n - 1]
+            yield self.ends[n], self.grams[n], before[self.ends[n] - 1], before[self.ends[n]]
+
+    def text_sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.where(self.scored, values, 0), self.starts)
+
+
+class Automaton:
+    """The part of the model that a chunk may pass. States and arcs are places in the chunk's ``keys``."""
+
+    def __init__(self, chunk: Chunk, counts: np.ndarray, total: float, weights: np.ndarray):
+        self.root = root = len(counts)
+        words = chunk.grams[0]
+        p = (counts + 1) / total
+        self.fail, self.fail_score = np.full(root + 1, root), np.zeros(root + 1)
+        self.target = np.where(counts > 0, np.arange(root), root)
+        arcs, reached = [root * (root + 1) + words], [words]
+        self.fail_score[words] = np.log10(weights[1][_classes(counts[words])]) if len(weights) > 1 else 0
+        for n, (ends, grams, states, shorter) in enumerate(chunk.links(), 1):
+            seen = counts[grams] > 0
+            ends, grams, states, shorter = ends[seen], grams[seen], states[seen], shorter[seen]
+            weight = weights[n][_classes(counts[states])]
+            p[grams] = (1 - weight) * counts[grams] / counts[states] + weight * p[shorter]
+            arcs.append(states * (root + 1) + words[ends])
+            reached.append(grams)
+            if n + 1 < len(weights):
+                self.fail[grams], self.fail_score[grams] = shorter, np.log10(weights[n + 1][_classes(counts[grams])])
+            else:
+                self.target[grams] = shorter
+        if len(weights) == 1:
+            self.target[:] = root
+        self.arcs, first = np.unique(np.concatenate(arcs), return_index=True)
+        self.reached, self.score = np.concatenate(reached)[first], np.log10(p)
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word in each state: the next states and the log10 probabilities of the words."""
+        following, scores, waiting = np.empty_like(states), np.zeros(len(states)), np.arange(len(states))
+        while len(waiting):
+            wanted = states * (self.root + 1) + words
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[arc] == wanted
+            grams, done = self.reached[arc[found]], waiting[found]
+            scores[done] += self.score[grams]
+            following[done] = self.target[grams]
+            waiting, states, words = waiting[~found], states[~found], words[~found]
+            scores[waiting] += self.fail_score[states]
+            states = self.fail[states]
+        return following, scores
+
+    def scores(self, chunk: Chunk, order: int) -> np.ndarray:
+        """The log10 probability of each text. All texts are read at once, one word of each at a time.
+
+        A long text is entered at several places, each time ``order - 1`` words early: after these the state is
+        the same as if the text had been read from its start.
+        """
+        walks = -(-chunk.sizes // WALK_TOKENS)
+        text = np.repeat(np.arange(len(walks)), walks)
+        begin, end = chunk.starts[text], (chunk.starts + chunk.sizes)[text]
+        first = begin + WALK_TOKENS * (np.arange(len(text)) - np.repeat(np.cumsum(walks) - walks, walks))
+        end, enter = np.minimum(first + WALK_TOKENS, end), np.maximum(first - order + 1, begin)
+        first = np.maximum(first, begin + chunk.leads[text])
+        longest = np.argsort(enter - end, kind="stable")
+        text, first, enter, length = text[longest], first[longest], enter[longest], (end - enter)[longest]
+        states, sums = np.full(len(text), self.root), np.zeros(len(text))
+        for k in range(int(length[0])):
+            reading = int(np.searchsorted(-length, -k))
+            at = enter[:reading] + k
+            states, scores = self.step(states[:reading], chunk.grams[0][at])
+            sums[:reading] += np.where(at >= first[:reading], scores, 0)
+        return np.bincount(text, sums, len(walks))
+
+
+PACKED = ("learnt", "sizes", "leads", "numbers", "words", "codes")
+
+
+def _chunks(docs: DataFrame, key: str, order: int) -> DataFrame:
     """The texts' tokens in chunks: a table of distinct words and a number into it for each token."""
     kind = docs.schema[key].dataType.simpleString()
 
-    def whole(number: int, parts: list[tuple]) -> pa.RecordBatch:
-        ids, learnt, sizes, tokens = zip(*parts)
+    def whole(chunk: int, parts: list[tuple]) -> pa.RecordBatch:
+        ids, learnt, sizes, leads, numbers, tokens = zip(*parts)
         words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
-        sizes, learnt, ids = np.concatenate(sizes), np.concatenate(learnt), pa.concat_arrays(ids)
+        learnt, sizes, leads, numbers = (np.concatenate(x) for x in (learnt, sizes, leads, numbers))
+        ids, own = pa.concat_arrays(ids), sizes - leads
+        columns = (learnt, sizes, leads, numbers, _steps(words), codes)
         return pa.RecordBatch.from_pydict({
-            "chunk": pa.array([number]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-            "n_learnt": pa.array([int(sizes[learnt].sum())]), "learnt": pa.array([packed(learnt)]), "sizes": pa.array([packed(sizes)]),
-            "words": pa.array([packed(_steps(words))]), "codes": pa.array([packed(codes)])})
+            "chunk": pa.array([chunk]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            "n_tokens": pa.array([int(own.sum())]), "n_learnt": pa.array([int(own[learnt].sum())]),
+            **{name: pa.array([packed(x)]) for name, x in zip(PACKED, columns)}})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
+        chunk, parts, held, read = TaskContext.get().partitionId() << 32, [], 0, 0
+        number = chunk
         for batch in batches:
-            at = 0
-            for texts in slices(batch.column(2)):
-                tokens, bounds = token_hashes(texts)
-                ids, learnt = (batch.column(k).slice(at, len(texts)) for k in (0, 1))
-                parts.append((ids, learnt.to_numpy(zero_copy_only=False), np.diff(bounds), tokens))
-                at, held = at + len(texts), held + len(tokens)
+            for at, tokens, sizes, lead in token_pieces(batch.column(2), order):
+                ids, learnt = (batch.column(k).slice(at, len(sizes)) for k in (0, 1))
+                numbers = number + read + at + np.arange(len(sizes))
+                parts.append((ids, learnt.to_numpy(zero_copy_only=False).astype(bool), sizes, np.full(len(sizes), lead), numbers, tokens))
+                held += len(tokens)
                 if held >= CHUNK_TOKENS:
-                    yield whole(number, parts)
-                    number, parts, held = number + 1, [], 0
+                    yield whole(chunk, parts)
+                    chunk, parts, held = chunk + 1, [], 0
+            read += len(batch)
         if parts:
-            yield whole(number, parts)
+            yield whole(chunk, parts)
 
-    return docs.mapInArrow(run, f"chunk long, ids array<{kind}>, n_learnt long, learnt binary, sizes binary, words binary, codes binary")
+    return docs.mapInArrow(run, f"chunk long, ids array<{kind}>, n_tokens long, n_learnt long, " + ", ".join(f"{name} binary" for name in PACKED))
 
 
-def _counts(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, so that a worker holds one chunk."""
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
+def _counts(chunks: DataFrame, buckets: int, order: int, bits: int) -> DataFrame:
     """For each chunk and bucket, how often the chunk's n-grams there occur in all training texts.
 
     A bucket is a range of hashes, and counts stand in the order of the hashes. ``n_words`` sums to
@@ -127,15 +245,14 @@ def _counts(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row, order)
-                at, counts = [0, *np.searchsorted(chunk.keys, edges).tolist(), len(chunk.keys)], chunk.own_counts()
-                full = [(b, slice(*ends)) for b, ends in enumerate(pairwise(at)) if ends[0] < ends[1]]
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array([b for b, _ in full]), "chunk": pa.array([row["chunk"]] * len(full)),
-                    "grams": pa.array([packed(_steps(chunk.keys[part])) for _, part in full]),
-                    "counts": pa.array([packed(counts[part]) for _, part in full])})
+        for row in _rows(batches):
+            chunk = Chunk(row, order, bits)
+            at, counts = [0, *np.searchsorted(chunk.keys, edges).tolist(), len(chunk.keys)], chunk.own_counts()
+            full = [(b, slice(*ends)) for b, ends in enumerate(pairwise(at)) if ends[0] < ends[1]]
+            yield pa.RecordBatch.from_pydict({
+                "bucket": pa.array([b for b, _ in full]), "chunk": pa.array([row["chunk"]] * len(full)),
+                "grams": pa.array([packed(_steps(chunk.keys[part])) for _, part in full]),
+                "counts": pa.array([packed(counts[part]) for _, part in full])})
 
     def summed(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table["grams"].to_pylist()]
@@ -146,40 +263,38 @@ def _counts(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
         return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "n_words": pa.array([n_words] + [0] * (len(keys) - 1)),
                          "counts": pa.array([packed(part) for part in parts])})
 
-    return (chunks.select("chunk", "learnt", "sizes", "words", "codes").mapInArrow(asked, "bucket long, chunk long, grams binary, counts binary")
+    return (chunks.select("chunk", "learnt", "sizes", "leads", "words", "codes").mapInArrow(asked, "bucket long, chunk long, grams binary, counts binary")
             .groupBy("bucket").applyInArrow(summed, "chunk long, bucket long, n_words long, counts binary"))
 
 
-def _with_counts(chunks: DataFrame, counts: DataFrame, order: int, run: Callable[[pa.Table, Chunk, np.ndarray], pa.Table], returns: str) -> DataFrame:
-    """``run`` on each chunk and the counts of its n-grams."""
+def _counted(chunks: DataFrame, counts: DataFrame, order: int, bits: int) -> DataFrame:
+    """The chunks with the counts of their n-grams, and what they say about failure weights: for each
+    length ``n`` and class of states, the training tokens read there (``seen``) and those among them that
+    no other training token shows to be possible (``new``)."""
     def one(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        return run(chunk, Chunk(chunk.drop_columns("ids").to_pylist()[0], order), np.concatenate([unpacked(x) for x in counts.sort_by("bucket")["counts"].to_pylist()]))
-
-    return chunks.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "counts").groupBy("chunk")).applyInArrow(one, returns)
-
-
-def _classes(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts, 1)).astype(np.int64)
-
-
-def _failure_weights(chunks: DataFrame, counts: DataFrame, order: int) -> np.ndarray:
-    """For each order and class of a state's count, the share of tokens that no arc of the state would
+        every = np.concatenate([unpacked(x) for x in counts.sort_by("bucket")["counts"].to_pylist()]).astype(np.int64)
+        this, rows = Chunk(chunk.drop_columns("ids").to_pylist()[0], order, bits), []
+        for n, (ends, grams, states, _) in enumerate(this.links(), 1):
+            used = this.learnt[ends] & (every[states] > 1)
+            classes = _classes(every[states[used]] - 1)
+            seen, new = (np.bincount(classes, x, CLASSES) for x in (None, every[grams[used]] == 1))
+            rows += [{"n": n, "class": k, "seen": int(seen[k]), "new": int(new[k])} for k in np.flatnonzero(seen).tolist()]
+        states = pa.array([rows], pa.list_(pa.struct([(name, pa.int64()) for name in ("n", "class", "seen", "new")])))
+        return (chunk.drop_columns(["n_tokens", "n_learnt"]).append_column("counts", pa.array([packed(every)]))
+                .append_column("n_words", pa.array([sum(counts["n_words"].to_pylist())])).append_column("states", states))
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chunks.drop("n_tokens", "n_learnt").schema)
+    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        one, f"{kinds}, counts binary, n_words long, states array<struct<n: long, class: long, seen: long, new: long>>")
+
+
+def _failure_weights(counted: DataFrame, order: int) -> np.ndarray:
+    """For each length and class of a state, the share of tokens that no arc of the state would
     hold if they were not in the training texts themselves."""
-    def run(_: pa.Table, chunk: Chunk, counts: np.ndarray) -> pa.Table:
-        rows = []
-        for n, (ends, own, context) in enumerate(chunk.contexts(counts), 1):
-            used = chunk.learnt[ends] & (context > 1)
-            seen, new = (np.bincount(_classes(context[used] - 1), x, CLASSES) for x in (None, own[used] == 1))
-            rows += [(n, k, int(seen[k]), int(new[k])) for k in np.flatnonzero(seen).tolist()]
-        columns = list(zip(*rows)) or [()] * 4
-        return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("n", "class", "seen", "new"), columns)})
-
-    sums, picked = np.zeros((2, order, CLASSES)), [r.chunk for r in chunks.where("n_learnt > 0").select("chunk").orderBy(F.xxhash64("chunk")).limit(FITTED_CHUNKS).collect()]
-    some = F.col("chunk").isin(picked)
-    found = _with_counts(chunks.where(some), counts.where(some), order, run, "n long, class long, seen long, new long")
-    for r in found.groupBy("n", "class").agg(F.sum("seen").alias("seen"), F.sum("new").alias("new")).collect():
-        sums[:, r["n"], r["class"]] = r["seen"], r["new"]
-    return (sums[1] + 0.5) / (sums[0] + 1)
+    seen, new = np.zeros((2, order, CLASSES))
+    for r in counted.select(F.inline("states")).groupBy("n", "class").agg(F.sum("seen").alias("seen"), F.sum("new").alias("new")).collect():
+        seen[r["n"], r["class"]], new[r["n"], r["class"]] = r["seen"], r["new"]
+    return (new + 0.5) / (seen + 1)
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -188,30 +303,35 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     Tokens are the lower-cased (A-Z) words between white space and one end for each text. Returns
     ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (add-one unigrams) and ``score``, both as log10 probabilities of the whole text. Null and empty
-    texts are one end token. Without training rows every token has the probability one.
+    texts are one end token. Repeated rows and null keys are scored one by one. Texts of any length are
+    read whole. Without training rows every token has the probability one.
 
     In a state that training has seen, a token has its share of the arcs' counts and its probability in
     the next shorter state, mixed by the failure weight. In other states it has the latter alone.
     """
     learnt = F.coalesce(training, F.lit(False))
-    chunks = checkpointed(_chunks(docs.select(F.col(key), learnt.alias("learnt"), F.col(text).cast("string").alias("text")), key))
-    tokens = chunks.agg(F.coalesce(F.sum("n_learnt"), F.lit(0))).first()[0]
-    counts = checkpointed(_counts(chunks, max(BUCKETS, tokens // BUCKET_TOKENS), order))
-    total = tokens + counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] + 1.0
-    weights = _failure_weights(chunks, counts, order)
-
-    def run(table: pa.Table, chunk: Chunk, counts: np.ndarray) -> pa.Table:
-        words = counts[chunk.at[:len(chunk.learnt)]].astype(np.int64)
-        base = (words + 1) / total
-        p = base.copy()
-        for n, (ends, own, context) in enumerate(chunk.contexts(counts), 1):
-            known = context > 0
-            ends, own, context = ends[known], own[known], context[known]
-            weight = weights[n][_classes(context)]
-            p[ends] = (1 - weight) * own / context + weight * p[ends]
-        sums = lambda values: pa.array(np.add.reduceat(values, chunk.starts))
-        return pa.table({key: table["ids"].combine_chunks().flatten(), "n_tokens": pa.array(chunk.sizes), "n_known": sums((words > 0).astype(np.int64)),
-                         "train_tokens": pa.array(np.full(len(chunk.sizes), tokens)), "base_score": sums(np.log10(base)), "score": sums(np.log10(p))})
+    chunks = checkpointed(_chunks(docs.select(F.col(key), learnt.alias("learnt"), F.col(text).cast("string").alias("text")), key, order))
+    every, tokens = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learnt"), F.lit(0))).first()
+    bits = min((order * every).bit_length() + SPARE_BITS, 64)
+    counted = checkpointed(_counted(chunks, _counts(chunks, max(BUCKETS, every // BUCKET_TOKENS), order, bits), order, bits))
+    total = tokens + counted.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] + 1.0
+    weights = _failure_weights(counted, order)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                one = batch.slice(k, 1)
+                row = one.drop_columns(["ids"]).to_pylist()[0]
+                chunk, counts = Chunk(row, order, bits), unpacked(row["counts"]).astype(np.int64)
+                words = counts[chunk.grams[0]]
+                yield pa.RecordBatch.from_pydict({
+                    "number": pa.array(unpacked(row["numbers"]).astype(np.int64)), "key": one.column("ids").flatten(),
+                    "n_tokens": pa.array(chunk.sizes - chunk.leads), "n_known": pa.array(chunk.text_sums((words > 0).astype(np.int64))),
+                    "base_score": pa.array(chunk.text_sums(np.log10((words + 1) / total))),
+                    "score": pa.array(Automaton(chunk, counts, total, weights).scores(chunk, order))})
 
     kind = docs.schema[key].dataType.simpleString()
-    return _with_counts(chunks, counts, order, run, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    pieces = counted.drop("chunk", "n_words", "states").mapInArrow(run, f"number long, key {kind}, n_tokens long, n_known long, base_score double, score double")
+    sums = {name: F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")}
+    return (pieces.groupBy("number", F.col("key").alias(key)).agg(*sums.values())
+            .select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from logloom.llm.language_model import score_texts
+from logloom.llm.language_model import score_texts, token_hashes, token_pieces
 from logloom.llm.quality import KEEP_FROM, held_out, quality_score
 from tests.conftest import sf_dir
 from tests.llm.conftest import sentence
@@ -38,6 +38,7 @@ def test_counts_and_base_scores_match_plain_sums(spark, odd_docs, no_docs):
 def test_scores_match_a_plain_model_whose_states_sum_to_one(spark):
     pick = np.random.default_rng(1)
     texts = [(i, " ".join(pick.choice(list("abcdefgh"[:6 + i % 3]), 12))) for i in range(60)]
+    texts += [(i, " ".join(pick.choice(list("abcdefgh"), 300_000))) for i in (60, 62)]  # read in several pieces
     tokens = {i: (*t.split(), None) for i, t in texts}
     grams = lambda ids, n: (tokens[i][k:k + n] for i in ids for k in range(len(tokens[i]) - n + 1))
     learnt = [i for i in tokens if i % 3 != 2]  # the others alone have the word "h"
@@ -68,6 +69,17 @@ def test_scores_match_a_plain_model_whose_states_sum_to_one(spark):
     assert len(got) == len(texts)
 
 
+def test_pieces_of_a_long_text_lead_into_each_other():
+    texts = pa.array(["a b", None, "one two  three four\tfive six ", "x" * 40 + " y", "c"])
+    whole, bounds = token_hashes(texts)
+    joined = {k: [] for k in range(len(texts))}
+    for at, tokens, sizes, lead in token_pieces(texts, order=3, size=8):
+        for k, part in enumerate(np.split(tokens, np.cumsum(sizes)[:-1]), at):
+            assert joined[k][len(joined[k]) - lead:] == part[:lead].tolist()
+            joined[k] += part[lead:].tolist()
+    assert [joined[k] for k in joined] == [x.tolist() for x in np.split(whole, bounds[1:-1])]
+
+
 def test_rare_ngrams_count_in_a_large_corpus(spark):
     learnt = sentence(3, 40)
     rows = [(1, "x " * 20_000)] * 40 + [(1, learnt)] * 2 + [(2, learnt), (4, " ".join(sorted(learnt.split())))]
