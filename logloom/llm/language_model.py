@@ -27,19 +27,18 @@ ORDER = 3
 #: Stands for the end of a text, counted as a token.
 END = np.uint64(0)
 CHUNK_TOKENS = 400_000
-#: N-grams are dealt by their hash to at least so many buckets, and to more once these would hold
+#: N-grams of each order are dealt by their hash to at least so many buckets, and to more once these would hold
 #: more than ``BUCKET_TOKENS`` tokens each. A common context has its arcs in all of them.
-BUCKETS, BUCKET_TOKENS = 512, 500_000
+BUCKETS, BUCKET_TOKENS = 256, 1_000_000
 #: The hash of an n-gram has so many bits more than it takes to number all n-grams: at any size of the
 #: corpus about one n-gram in a million shares its hash. Single words keep all 64 bits.
 SPARE_BITS = 20
-#: Failure weights are the same for states of one length and one power of two of their count.
-CLASSES = 64
 #: Tokens that one walk through the automaton scores; longer texts are walked from several places at once.
 WALK_TOKENS = 512
 WORDS = word_table(WHITE_SPACE)
 SPACE = re.compile(b"[" + re.escape(WHITE_SPACE) + b"]")
 ONE = np.uint64(1)
+END_KEY = mix(np.array([END + ONE]))[0]
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +84,20 @@ def _steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=np.uint64(0))
 
 
-def _classes(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts, 1)).astype(np.int64)
+def packed_hashes(ascending: np.ndarray, unit: int) -> bytes:
+    """Ascending multiples of ``2**unit`` as their steps: the low bits as they are, the few high ones compressed."""
+    steps = _steps(ascending) >> np.uint64(unit)
+    low = max(int(steps.mean()).bit_length() - 1, 0)
+    bits = np.unpackbits(steps.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :low]
+    return bytes([unit, low]) + len(steps).to_bytes(8, "little") + np.packbits(bits).tobytes() + packed(steps >> np.uint64(low))
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    unit, low, size = data[0], data[1], int.from_bytes(data[2:10], "little")
+    end, bits = 10 + -(-size * low // 8), np.zeros((size, 64), np.uint8)
+    bits[:, :low] = np.unpackbits(np.frombuffer(data[10:end], np.uint8), count=size * low).reshape(size, low)
+    steps = np.packbits(bits, axis=1, bitorder="little").view("<u8").reshape(size) | unpacked(data[end:]) << np.uint64(low)
+    return np.cumsum(steps << np.uint64(unit), dtype=np.uint64)
 
 
 class Chunk:
@@ -103,17 +114,23 @@ class Chunk:
         #: Where n-grams of each order end: not before the n-th token of a text.
         self.ends = [np.flatnonzero(place >= n) for n in range(order)]
         words = grams = mix(tokens + ONE)
-        keys = [words | ONE]  # the lowest bit tells words from longer n-grams
-        for ends in self.ends[1:]:
-            grams = mix(np.r_[END, grams[:-1]] * np.uint64(3) + words)
-            keys.append(grams[ends] & np.uint64((1 << 64) - (1 << max(64 - bits, 1))))
-        self.keys, at = np.unique(np.concatenate(keys), return_inverse=True)
-        #: The n-grams by order, as places in ``keys``.
-        self.grams = np.split(at, np.cumsum([len(ends) for ends in self.ends])[:-1])
+        #: Hashes of the distinct n-grams of each order. Beyond single words they are multiples of ``2**unit``,
+        #: odd ones for n-grams that end their text.
+        self.unit, self.keys, self.grams = 64 - bits, [], []
+        for n, ends in enumerate(self.ends):
+            keys = words
+            if n:
+                grams = mix(np.r_[END, grams[:-1]] * np.uint64(3) + words)
+                keys = grams[ends] >> np.uint64(self.unit + 1) << ONE | (tokens[ends] == END)
+                keys <<= np.uint64(self.unit)
+            keys, at = np.unique(keys, return_inverse=True)
+            #: The n-grams by order, as places among the distinct ones of all orders.
+            self.grams.append(at + sum(map(len, self.keys)))
+            self.keys.append(keys)
 
     def own_counts(self) -> np.ndarray:
         """How often each n-gram occurs in the training texts of the chunk."""
-        return sum(np.bincount(grams, self.learnt[ends], len(self.keys)) for grams, ends in zip(self.grams, self.ends)).astype(np.uint64)
+        return sum(np.bincount(grams, self.learnt[ends], sum(map(len, self.keys))) for grams, ends in zip(self.grams, self.ends)).astype(np.uint64)
 
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each order from 2: where its n-grams end, the n-grams, their contexts (without the last
@@ -128,28 +145,30 @@ class Chunk:
 
 
 class Automaton:
-    """The part of the model that a chunk may pass. States and arcs are places in the chunk's ``keys``."""
+    """The part of the model that a chunk may pass. States and arcs are places among the chunk's distinct
+    n-grams. A state of length n that training has seen c times fails with the weight ``thetas[n] / (c + thetas[n])``."""
 
-    def __init__(self, chunk: Chunk, counts: np.ndarray, total: float, weights: np.ndarray):
+    def __init__(self, chunk: Chunk, counts: np.ndarray, total: float, thetas: list[float]):
+        weight = lambda n, states: thetas[n] / (counts[states] + thetas[n])
         self.root = root = len(counts)
         words = chunk.grams[0]
         p = (counts + 1) / total
         self.fail, self.fail_score = np.full(root + 1, root), np.zeros(root + 1)
         self.target = np.where(counts > 0, np.arange(root), root)
         arcs, reached = [root * (root + 1) + words], [words]
-        self.fail_score[words] = np.log10(weights[1][_classes(counts[words])]) if len(weights) > 1 else 0
+        self.fail_score[words] = np.log10(weight(1, words)) if len(thetas) > 1 else 0
         for n, (ends, grams, states, shorter) in enumerate(chunk.links(), 1):
             seen = counts[grams] > 0
             ends, grams, states, shorter = ends[seen], grams[seen], states[seen], shorter[seen]
-            weight = weights[n][_classes(counts[states])]
-            p[grams] = (1 - weight) * counts[grams] / counts[states] + weight * p[shorter]
+            failing = weight(n, states)
+            p[grams] = (1 - failing) * counts[grams] / counts[states] + failing * p[shorter]
             arcs.append(states * (root + 1) + words[ends])
             reached.append(grams)
-            if n + 1 < len(weights):
-                self.fail[grams], self.fail_score[grams] = shorter, np.log10(weights[n + 1][_classes(counts[grams])])
+            if n + 1 < len(thetas):
+                self.fail[grams], self.fail_score[grams] = shorter, np.log10(weight(n + 1, grams))
             else:
                 self.target[grams] = shorter
-        if len(weights) == 1:
+        if len(thetas) == 1:
             self.target[:] = root
         self.arcs, first = np.unique(np.concatenate(arcs), return_index=True)
         self.reached, self.score = np.concatenate(reached)[first], np.log10(p)
@@ -237,64 +256,65 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _counts(chunks: DataFrame, buckets: int, order: int, bits: int) -> DataFrame:
-    """For each chunk and bucket, how often the chunk's n-grams there occur in all training texts.
+    """For each chunk, order and bucket, how often the chunk's n-grams there occur in all training texts.
 
-    A bucket is a range of hashes, and counts stand in the order of the hashes. ``n_words`` sums to
-    the number of distinct training words.
+    A bucket is a range of hashes, and counts stand in the order of the hashes. ``found`` describes all
+    n-grams of a bucket once: how many that do not end a text occur 2**class times or more, but less than
+    twice as often, and how often in all. Class -1 has the number of n-grams seen once and of all n-grams.
     """
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row, order, bits)
-            at, counts = [0, *np.searchsorted(chunk.keys, edges).tolist(), len(chunk.keys)], chunk.own_counts()
-            full = [(b, slice(*ends)) for b, ends in enumerate(pairwise(at)) if ends[0] < ends[1]]
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([b for b, _ in full]), "chunk": pa.array([row["chunk"]] * len(full)),
-                "grams": pa.array([packed(_steps(chunk.keys[part])) for _, part in full]),
-                "counts": pa.array([packed(counts[part]) for _, part in full])})
+            counts = np.split(chunk.own_counts(), np.cumsum([len(keys) for keys in chunk.keys])[:-1])
+            for n, keys in enumerate(chunk.keys):
+                at = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+                full = [(b, slice(*ends)) for b, ends in enumerate(pairwise(at)) if ends[0] < ends[1]]
+                yield pa.RecordBatch.from_pydict({
+                    "n": pa.array([n] * len(full), pa.int64()), "bucket": pa.array([b for b, _ in full], pa.int64()),
+                    "chunk": pa.array([row["chunk"]] * len(full), pa.int64()),
+                    "grams": pa.array([packed_hashes(keys[part], chunk.unit if n else 0) for _, part in full], pa.binary()),
+                    "counts": pa.array([packed(counts[n][part]) for _, part in full], pa.binary())})
 
     def summed(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table["grams"].to_pylist()]
+        keys, n = [unpacked_hashes(x.as_py()) for x in table["grams"]], table["n"][0].as_py()
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(at, np.concatenate([unpacked(x) for x in table["counts"].to_pylist()])).astype(np.uint64)
-        n_words = int(((every & ONE > 0) & (totals > 0)).sum())
+        totals = np.bincount(at, np.concatenate([unpacked(x.as_py()) for x in table["counts"]])).astype(np.int64)
+        states = totals[(totals > 0) & ((every >> np.uint64(64 - bits) & ONE == 0) if n else (every != END_KEY))]
+        classes = np.log2(states).astype(np.int64)
+        sizes, tokens = np.bincount(classes), np.bincount(classes, states)
+        found = [{"class": -1, "states": int((totals == 1).sum()), "tokens": int((totals > 0).sum())}]
+        found += [{"class": k, "states": int(sizes[k]), "tokens": int(tokens[k])} for k in np.flatnonzero(sizes).tolist()]
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("class", "states", "tokens")]))
         parts = np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "n_words": pa.array([n_words] + [0] * (len(keys) - 1)),
+        return pa.table({"chunk": table["chunk"], "n": table["n"], "bucket": table["bucket"], "found": pa.array([found] + [None] * (len(keys) - 1), kind),
                          "counts": pa.array([packed(part) for part in parts])})
 
-    return (chunks.select("chunk", "learnt", "sizes", "leads", "words", "codes").mapInArrow(asked, "bucket long, chunk long, grams binary, counts binary")
-            .groupBy("bucket").applyInArrow(summed, "chunk long, bucket long, n_words long, counts binary"))
-
+    return (chunks.select("chunk", "learnt", "sizes", "leads", "words", "codes").mapInArrow(asked, "n long, bucket long, chunk long, grams binary, counts binary")
+            .groupBy("n", "bucket").applyInArrow(summed, "chunk long, n long, bucket long, found array<struct<class: long, states: long, tokens: long>>, counts binary"))
 
-def _counted(chunks: DataFrame, counts: DataFrame, order: int, bits: int) -> DataFrame:
-    """The chunks with the counts of their n-grams, and what they say about failure weights: for each
-    length ``n`` and class of states, the training tokens read there (``seen``) and those among them that
-    no other training token shows to be possible (``new``)."""
-    def one(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        every = np.concatenate([unpacked(x) for x in counts.sort_by("bucket")["counts"].to_pylist()]).astype(np.int64)
-        this, rows = Chunk(chunk.drop_columns("ids").to_pylist()[0], order, bits), []
-        for n, (ends, grams, states, _) in enumerate(this.links(), 1):
-            used = this.learnt[ends] & (every[states] > 1)
-            classes = _classes(every[states[used]] - 1)
-            seen, new = (np.bincount(classes, x, CLASSES) for x in (None, every[grams[used]] == 1))
-            rows += [{"n": n, "class": k, "seen": int(seen[k]), "new": int(new[k])} for k in np.flatnonzero(seen).tolist()]
-        states = pa.array([rows], pa.list_(pa.struct([(name, pa.int64()) for name in ("n", "class", "seen", "new")])))
-        return (chunk.drop_columns(["n_tokens", "n_learnt"]).append_column("counts", pa.array([packed(every)]))
-                .append_column("n_words", pa.array([sum(counts["n_words"].to_pylist())])).append_column("states", states))
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chunks.drop("n_tokens", "n_learnt").schema)
-    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
-        one, f"{kinds}, counts binary, n_words long, states array<struct<n: long, class: long, seen: long, new: long>>")
+def _theta(states: dict[int, tuple[int, int]], new: int) -> float:
+    """The theta with which states, given as numbers of states and tokens by class, fail ``new`` times in
+    all if each training token is read by a model of all the others."""
+    low, high = 1e-3, 1e6
+    for _ in range(60):
+        theta = (low * high) ** 0.5
+        failures = sum(tokens * theta / (theta + tokens / size - 1) for k, (size, tokens) in states.items() if k > 0)
+        low, high = (theta, high) if failures < new else (low, theta)
+    return theta
 
 
-def _failure_weights(counted: DataFrame, order: int) -> np.ndarray:
-    """For each length and class of a state, the share of tokens that no arc of the state would
-    hold if they were not in the training texts themselves."""
-    seen, new = np.zeros((2, order, CLASSES))
-    for r in counted.select(F.inline("states")).groupBy("n", "class").agg(F.sum("seen").alias("seen"), F.sum("new").alias("new")).collect():
-        seen[r["n"], r["class"]], new[r["n"], r["class"]] = r["seen"], r["new"]
-    return (new + 0.5) / (seen + 1)
+def _fit(counts: DataFrame, order: int) -> tuple[int, list[float]]:
+    """The number of distinct training words and the theta of each length of states, from all n-grams."""
+    found = [{} for _ in range(order)]
+    rows = counts.select("n", F.inline("found")).groupBy("n", "class").agg(F.sum("states").alias("states"), F.sum("tokens").alias("tokens"))
+    for r in rows.collect():
+        found[r["n"]][r["class"]] = r["states"], r["tokens"]
+    once = lambda n, k: found[n].get(k, (0, 0))[0]
+    # What follows a state seen once is an n-gram seen once, and says nothing about other states.
+    return found[0].get(-1, (0, 0))[1], [0.0] + [_theta({k: x for k, x in found[n - 1].items() if k > 0}, once(n, -1) - once(n - 1, 0)) for n in range(1, order)]
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -307,31 +327,31 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     read whole. Without training rows every token has the probability one.
 
     In a state that training has seen, a token has its share of the arcs' counts and its probability in
-    the next shorter state, mixed by the failure weight. In other states it has the latter alone.
+    the next shorter state, mixed by the failure weight (Dirichlet smoothing, fitted by leaving one token
+    out at a time). In other states it has the latter alone.
     """
     learnt = F.coalesce(training, F.lit(False))
     chunks = checkpointed(_chunks(docs.select(F.col(key), learnt.alias("learnt"), F.col(text).cast("string").alias("text")), key, order))
     every, tokens = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learnt"), F.lit(0))).first()
     bits = min((order * every).bit_length() + SPARE_BITS, 64)
-    counted = checkpointed(_counted(chunks, _counts(chunks, max(BUCKETS, every // BUCKET_TOKENS), order, bits), order, bits))
-    total = tokens + counted.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0] + 1.0
-    weights = _failure_weights(counted, order)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                one = batch.slice(k, 1)
-                row = one.drop_columns(["ids"]).to_pylist()[0]
-                chunk, counts = Chunk(row, order, bits), unpacked(row["counts"]).astype(np.int64)
-                words = counts[chunk.grams[0]]
-                yield pa.RecordBatch.from_pydict({
-                    "number": pa.array(unpacked(row["numbers"]).astype(np.int64)), "key": one.column("ids").flatten(),
-                    "n_tokens": pa.array(chunk.sizes - chunk.leads), "n_known": pa.array(chunk.text_sums((words > 0).astype(np.int64))),
-                    "base_score": pa.array(chunk.text_sums(np.log10((words + 1) / total))),
-                    "score": pa.array(Automaton(chunk, counts, total, weights).scores(chunk, order))})
+    counts = checkpointed(_counts(chunks, max(BUCKETS, every // BUCKET_TOKENS), order, bits))
+    words, thetas = _fit(counts, order)
+    total = tokens + words + 1.0
+
+    def run(table: pa.Table, counts: pa.Table) -> pa.Table:
+        chunk = Chunk(table.drop_columns("ids").to_pylist()[0], order, bits)
+        counts = counts.sort_by([("n", "ascending"), ("bucket", "ascending")])["counts"]
+        counts = np.concatenate([unpacked(x.as_py()) for x in counts]).astype(np.int64)
+        words = counts[chunk.grams[0]]
+        return pa.table({
+            "number": pa.array(unpacked(table["numbers"][0].as_py()).astype(np.int64)), "key": table["ids"].combine_chunks().flatten(),
+            "n_tokens": pa.array(chunk.sizes - chunk.leads), "n_known": pa.array(chunk.text_sums((words > 0).astype(np.int64))),
+            "base_score": pa.array(chunk.text_sums(np.log10((words + 1) / total))),
+            "score": pa.array(Automaton(chunk, counts, total, thetas).scores(chunk, order))})
 
     kind = docs.schema[key].dataType.simpleString()
-    pieces = counted.drop("chunk", "n_words", "states").mapInArrow(run, f"number long, key {kind}, n_tokens long, n_known long, base_score double, score double")
+    pieces = (chunks.drop("n_tokens", "n_learnt").groupBy("chunk").cogroup(counts.drop("found").groupBy("chunk"))
+              .applyInArrow(run, f"number long, key {kind}, n_tokens long, n_known long, base_score double, score double"))
     sums = {name: F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")}
     return (pieces.groupBy("number", F.col("key").alias(key)).agg(*sums.values())
             .select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))

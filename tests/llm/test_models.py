@@ -45,19 +45,21 @@ def test_scores_match_a_plain_model_whose_states_sum_to_one(spark):
     count = Counter(g for n in (1, 2, 3) for g in grams(learnt, n))
     words = [g for g in count if len(g) == 1]
     total = sum(count[w] for w in words) + len(words) + 1
-    seen, new = Counter(), Counter()
-    for g in (g for n in (2, 3) for g in grams(learnt, n) if count[g[:-1]] > 1):
-        state = len(g), int(math.log2(count[g[:-1]] - 1))
-        seen[state] += 1
-        new[state] += count[g] == 1
+    theta = {}
+    for n in (1, 2):  # fitted so that reading each training token by the others fails as often as it does
+        states = [count[g] for g in count if len(g) == n and g[-1] is not None and count[g] > 1]
+        classes = [[c for c in states if int(math.log2(c)) == k] for k in range(1, 40)]
+        new = sum(count[g] == 1 and count[g[:-1]] > 1 for g in count if len(g) == n + 1)
+        fails = lambda t: sum(sum(c) * t / (t + sum(c) / len(c) - 1) for c in classes if c)
+        grid = np.geomspace(1e-3, 1e6, 200_001)
+        theta[n] = grid[np.searchsorted([fails(t) for t in grid], new)]
 
     def p(g):
         if len(g) == 1:
             return (count[g] + 1) / total
         if not count[g[:-1]]:
             return p(g[1:])
-        state = len(g), int(math.log2(count[g[:-1]]))
-        weight = (new[state] + 0.5) / (seen[state] + 1)
+        weight = theta[len(g) - 1] / (count[g[:-1]] + theta[len(g) - 1])
         return (1 - weight) * count[g] / count[g[:-1]] + weight * p(g[1:])
 
     for state in {g[:-1] for n in (1, 2, 3) for g in grams(tokens, n)}:
@@ -65,7 +67,7 @@ def test_scores_match_a_plain_model_whose_states_sum_to_one(spark):
     got = score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 3 != 2).collect()
     for r in got:
         t = tokens[r.doc_id]
-        assert math.isclose(r.score, sum(math.log10(p(t[max(0, k - 2):k + 1])) for k in range(len(t))))
+        assert math.isclose(r.score, sum(math.log10(p(t[max(0, k - 2):k + 1])) for k in range(len(t))), rel_tol=1e-4)
     assert len(got) == len(texts)
 
 
