@@ -106,15 +106,26 @@ def connected_pairs(edges: DataFrame, user_ids: DataFrame) -> DataFrame:
                           F.greatest("uid", "friend").alias("b")).distinct()
 
 
+def by_list_length(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pairs with ``shorter``, the user of the two who lists fewer friends (ties: ``a``), and ``longer``, the other."""
+    listed = edges.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+    sized = (pairs.join(listed.select(F.col("uid").alias("a"), F.col("n").alias("n_a")), "a", "left")
+             .join(listed.select(F.col("uid").alias("b"), F.col("n").alias("n_b")), "b", "left"))
+    first = F.coalesce("n_a", F.lit(0)) <= F.coalesce("n_b", F.lit(0))
+    return sized.select("a", "b", F.when(first, F.col("a")).otherwise(F.col("b")).alias("shorter"),
+                        F.when(first, F.col("b")).otherwise(F.col("a")).alias("longer"))
+
+
 def connected_common_friends(lists: DataFrame) -> DataFrame:
     """Pairs a < b of users where one lists the other, with their common friends (0 included).
 
-    Each friend of the one is looked up among the edges of the other, so no row carries a whole list.
+    The friends of the user who lists fewer are looked up among the edges of the other. So no row carries a
+    whole list, and the list of a user with many connections is not copied for each of them.
     """
     edges = checkpointed(friend_edges(lists))
-    pairs = checkpointed(connected_pairs(edges, users(lists)))
-    shared = (pairs.join(edges.withColumnRenamed("uid", "a"), "a")
-              .join(edges.withColumnRenamed("uid", "b"), ["b", "friend"], "left_semi")
+    pairs = checkpointed(by_list_length(connected_pairs(edges, users(lists)), edges))
+    shared = (pairs.join(edges.withColumnRenamed("uid", "shorter"), "shorter")
+              .join(edges.withColumnRenamed("uid", "longer"), ["longer", "friend"], "left_semi")
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
     return pairs.join(shared, ["a", "b"], "left").select("a", "b", F.coalesce("shared", F.lit(0)).cast("long").alias("shared"))
 

@@ -41,6 +41,17 @@ def test_pairs_worked_out_by_hand(spark):
     assert conn == {(11, 12): 2, (13, 15): 0}
 
 
+def test_shorter_list_of_a_pair_is_looked_up(spark):
+    # A made-up hub lists 500 users, each of whom lists the hub and one more.
+    lines = ["1, " + " ".join(str(k) for k in range(2, 502))] + [f"{k}, 1 {k % 500 + 2}" for k in range(2, 502)]
+    lists = graph.parse_friend_lines(lines_df(spark, lines)).lists
+    edges = graph.friend_edges(lists)
+    pairs = graph.by_list_length(graph.connected_pairs(edges, graph.users(lists)), edges)
+    assert pairs.where("shorter = 1").count() == 0 and pairs.where("longer = 1").count() == 500
+    got = {(r.a, r.b): r.shared for r in graph.connected_common_friends(lists).collect()}
+    assert len(got) == 1000 and all(shared == 1 for shared in got.values())
+
+
 def test_unreadable_lines_go_to_quarantine(spark, scratch):
     lists = plans.parse_friend_lists(spark, sf_dir("0.01"), f"{scratch}/q")
     report = spark.read.parquet(f"{scratch}/q/report").first()
