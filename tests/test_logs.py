@@ -4,8 +4,10 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from logloom.operators import ledger as ledger_ops
 from logloom.plans import ledger as ledger_plans
 from logloom.plans import logs as plans
+from logloom.sources.log import log_table
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -221,3 +223,10 @@ def test_seeded_ledger_has_one_usable_row_for_each_partition(spark, scratch):
     assert first.where("topic is null or part is null or off is null").count() == 0
     assert first.count() == first.select("topic", "part").distinct().count() and first.where("seeded").count() > 0
     assert ledger.seed_offset_ledger(spark, f"{scratch}/ledger", odd).where("seeded").count() == 0
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 1000])
+def test_lag_alerts_in_stretches_of_any_length(spark, stretch):
+    d = sf_dir("0.01")
+    log, commits = log_table(d).read(spark), spark.read.parquet(f"{d}/group_commits.parquet")
+    assert_same(ledger_ops.topic_lag_alerts(log, commits, stretch=stretch), duck(d), ledger_plans.TOPIC_LAG_ALERTS_SQL)
