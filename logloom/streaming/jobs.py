@@ -9,6 +9,7 @@ micro-batches, and a restart (or a replayed batch) counts nothing twice.
 
 from __future__ import annotations
 
+from math import gcd
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -343,24 +344,41 @@ def sliding_window_records_result(spark: SparkSession, target: str) -> DataFrame
                                                         "partition int, offset long, timestamp timestamp")
 
 
+def micros(spark: SparkSession, *intervals: str) -> list[int]:
+    """Intervals such as ``6 seconds`` in microseconds."""
+    epoch = F.timestamp_micros(F.lit(0))
+    return list(spark.range(1).select(*[F.unix_micros(epoch + F.expr(f"interval {x}")) for x in intervals]).first())
+
+
+def window_totals(panes: DataFrame, *group: str) -> DataFrame:
+    """Panes of all batches, merged and then combined into every window that they lie in."""
+    merge = [F.sum("records").alias("records"), F.min("lo").alias("lo"), F.max("hi").alias("hi")]
+    last = F.floor(F.col("pane") / F.col("slide")) * F.col("slide")
+    first = (F.floor((F.col("pane") - F.col("length")) / F.col("slide")) + 1) * F.col("slide")
+    return (panes.groupBy("pane", "length", "slide", *group).agg(*merge)
+            .withColumn("start", F.explode(F.sequence(first, last, F.col("slide"))))
+            .groupBy(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + F.col("length")).alias("window_end"), *group)
+            .agg(*merge))
+
+
 def window_partials_job(stream: DataFrame, target: str, checkpoint: str, by_partition: bool,
                         length: str = "6 seconds", slide: str = "2 seconds", trigger: str | None = None):
-    """Per batch, partial window aggregates (count, lowest and highest offset) by window and
-    topic (and partition); merged by the result function. Windows follow the
-    record's own timestamp and no record is dropped for lateness, so the
-    answer does not depend on batch boundaries or restarts."""
+    """Per batch, partial aggregates (count, lowest and highest offset) by pane and topic (and
+    partition); the result functions combine panes into windows. A pane is the longest stretch of time
+    that lies in the same windows from end to end, so each record is counted once, in however many
+    windows it is. Panes follow the record's own timestamp and no record is dropped for lateness, so
+    the answer does not depend on batch boundaries or restarts."""
+    length_us, slide_us = micros(stream.sparkSession, length, slide)
+    pane = gcd(length_us, slide_us)
     out, progress = BatchTable(f"{target}/partials"), Progress(f"{target}/progress")
     group = ["topic", "partition"] if by_partition else ["topic"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         qid = query_id(batch)
         recs = progress.new_records(batch, qid, batch_id, "timestamp").persist()
-        w = F.window("timestamp", length, slide)
-        part = (recs.groupBy(w.alias("w"), *group)
-                .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("lo"),
-                     F.max("offset").alias("hi"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        *group, "records", "lo", "hi"))
+        part = (recs.where("timestamp is not null").groupBy((F.floor(F.unix_micros("timestamp") / pane) * pane).alias("pane"), *group)
+                .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+                .select("pane", F.lit(length_us).cast("long").alias("length"), F.lit(slide_us).cast("long").alias("slide"), *group, "records", "lo", "hi"))
         out.write(part, qid, batch_id)
         progress.record(recs, qid, batch_id)
         recs.unpersist()
@@ -373,9 +391,8 @@ def window_offset_ranges_result(spark: SparkSession, target: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
                                          "partition int, records long, from_offset long, until_offset long")
-    return rows.groupBy("window_start", "window_end", "topic", "partition").agg(
-        F.sum("records").alias("records"), F.min("lo").alias("from_offset"),
-        (F.max("hi") + 1).alias("until_offset"))
+    return window_totals(rows, "topic", "partition").select(
+        "window_start", "window_end", "topic", "partition", "records", F.col("lo").alias("from_offset"), (F.col("hi") + 1).alias("until_offset"))
 
 
 def event_time_window_counts_result(spark: SparkSession, target: str) -> DataFrame:
@@ -383,7 +400,7 @@ def event_time_window_counts_result(spark: SparkSession, target: str) -> DataFra
     if rows is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
                                          "records long")
-    return rows.groupBy("window_start", "window_end", "topic").agg(F.sum("records").alias("records"))
+    return window_totals(rows, "topic").select("window_start", "window_end", "topic", "records")
 
 
 def stateful_window_counts_job(stream: DataFrame, target: str, checkpoint: str, length: str = "6 seconds",

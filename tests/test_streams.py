@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.plans import streams as plans
 from logloom.sources.log import KafkaLog, LogTable, log_table
@@ -114,6 +115,17 @@ def test_hourly_distinct_keys_within_bound(spark):
         assert abs(r.distinct_keys - e) <= 0.05 * e
 
 
+@pytest.mark.parametrize("length,slide", [("5 seconds", "2 seconds"), ("3 seconds", "3 seconds"), ("1 minute", "7 seconds")])
+def test_panes_add_up_to_windows_of_any_length(spark, scratch, length, slide):
+    log = log_table(sf_dir("0.01"))
+    jobs.window_partials_job(log.read_stream(spark), f"{scratch}/out", f"{scratch}/state", False, length, slide)
+    got = jobs.event_time_window_counts_result(spark, f"{scratch}/out")
+    w = F.window("timestamp", length, slide)
+    records = log.read(spark).select("topic", "partition", "offset", "timestamp").distinct()
+    expected = records.groupBy(w.alias("w"), "topic").count().select("w.start", "w.end", "topic", "count")
+    assert spark_rows(got) == spark_rows(expected)
+
+
 def test_stateful_window_counts_match_exact_counts(spark, scratch):
     d = sf_dir("0.01")
     target = os.path.join(scratch, "out")
