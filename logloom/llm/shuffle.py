@@ -12,6 +12,35 @@ from logloom.session import checkpointed
 BIN_ROWS = 1_000_000
 
 
+#: Numpy draws hypergeometric numbers for fewer good and bad items than this.
+NUMPY_ITEMS = 10 ** 9
+
+
+def hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int, limit: int = NUMPY_ITEMS) -> int:
+    """How many good items are among ``drawn`` ones taken at random, for tables of any size.
+
+    Think of items with random keys from 0 to 1, of which those with the smallest keys are drawn. The key of
+    the good item in place k follows a beta distribution and the number of bad ones below it a
+    binomial one. That settles all items on one side of the key, and few draws remain on the other.
+    """
+    found, sign = 0, 1
+    while good and drawn:
+        if not bad:
+            return found + sign * drawn
+        if good < limit and bad < limit:
+            return found + sign * int(random.hypergeometric(good, bad, drawn))
+        if 2 * drawn > good + bad:  # draw the items that are left over instead
+            found, sign, drawn = found + sign * good, -sign, good + bad - drawn
+            continue
+        k = min(max(drawn * good // (good + bad), 1), good)
+        below = int(random.binomial(bad, random.beta(k, good - k + 1)))
+        if k + below <= drawn:
+            found, good, bad, drawn = found + sign * k, good - k, bad - below, drawn - k - below
+        else:
+            good, bad = k - 1, below
+    return found
+
+
 def communication_matrix(sources: list[int], bins: list[int], seed: int) -> np.ndarray:
     """How many rows go from each source partition to each bin, distributed as in a uniform
     random permutation of all rows. Row sums are ``sources``, column sums are ``bins``."""
@@ -21,7 +50,7 @@ def communication_matrix(sources: list[int], bins: list[int], seed: int) -> np.n
         room = int(left.sum())
         for b in range(len(bins)):
             others = room - int(left[b])
-            row[b] = random.hypergeometric(left[b], others, rows) if rows and left[b] else 0
+            row[b] = hypergeometric(random, int(left[b]), others, rows)
             rows, room = rows - int(row[b]), others
         left -= row
     return matrix

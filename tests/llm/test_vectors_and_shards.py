@@ -1,8 +1,10 @@
 import random
+from math import comb
 
 import numpy as np
+import pytest
 
-from logloom.llm.shuffle import communication_matrix, shuffle_into_shards
+from logloom.llm.shuffle import communication_matrix, hypergeometric, shuffle_into_shards
 from logloom.llm.top_k import exact_top_k, usable_vectors
 
 
@@ -31,6 +33,21 @@ def test_matrix_has_the_sums_and_means_of_a_random_permutation():
     assert np.isclose(draws[:, 0, 0].var(), 30 * 0.5 * 0.5 * 70 / 99, rtol=0.15)  # hypergeometric
 
 
+@pytest.mark.parametrize("good,bad,drawn", [(6, 9, 5), (3, 40, 30), (12, 2, 7), (1, 1, 1), (5, 5, 10), (4, 0, 3), (0, 4, 3)])
+def test_draws_for_large_tables_have_the_right_distribution(good, bad, drawn):
+    random, n = np.random.default_rng(5), 20_000
+    got = np.bincount([hypergeometric(random, good, bad, drawn, limit=0) for _ in range(n)], minlength=good + 1) / n
+    right = [comb(good, k) * comb(bad, drawn - k) / comb(good + bad, drawn) if k <= drawn else 0 for k in range(good + 1)]
+    assert np.allclose(got, right, atol=0.015)
+
+
+def test_matrix_over_billions_of_rows():
+    sources, bins = [3 * 10 ** 9, 0, 10 ** 9 + 7, 5], [2 * 10 ** 9, 2 * 10 ** 9, 12]
+    matrix = communication_matrix(sources, bins, 1)
+    assert matrix.sum(axis=1).tolist() == sources and matrix.sum(axis=0).tolist() == bins and (matrix >= 0).all()
+    assert abs(matrix[0, 0] - 1.5 * 10 ** 9) < 10 ** 6
+
+
 def test_every_row_has_its_own_slot(spark, odd_docs, no_docs):
     rows = spark.range(1003).selectExpr("id", "id % 2 as shard").repartition(7, "id")
     for bin_rows in (1_000_000, 40):
