@@ -4,7 +4,8 @@ Common friends are counted by a self-join of the edge table on the friend:
 a friend listed by d users yields d(d-1)/2 pairs, so a popular friend is a
 hot join key. Its users are spread over B buckets (B grows with d) and the
 pairs are produced cell by cell of a B x B grid, each cell in its own task;
-every pair of users is produced in exactly one cell.
+every pair of users is produced in exactly one cell. There are many more pairs
+than edges, so the number of tasks follows the pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from logloom.session import checkpointed, join_weighed
 
 # Users per bucket of a popular friend: a grid cell yields at most this squared pairs.
 BUCKET_USERS = 2_000
+# Pairs of users that one task counts, and the most tasks.
+TASK_PAIRS, MAX_TASKS = 250_000, 20_000
 
 
 @dataclass
@@ -86,6 +89,8 @@ def friend_in_degree(edges: DataFrame) -> DataFrame:
 
 def common_friends(edges: DataFrame, bucket_users: int = BUCKET_USERS) -> DataFrame:
     """Pairs of users a < b with the number of friends both list (pairs with none left out)."""
+    pairs = friend_in_degree(edges).agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(1, min(MAX_TASKS, -(-pairs // TASK_PAIRS)))
     deg = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_d"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(bucket_users))).cast("int")
     e = (edges.join(deg, "friend")
@@ -94,8 +99,10 @@ def common_friends(edges: DataFrame, bucket_users: int = BUCKET_USERS) -> DataFr
     every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     left = e.select("friend", F.col("_b").alias("_i"), every.alias("_j"), F.col("uid").alias("a"))
     right = e.select("friend", every.alias("_i"), F.col("_b").alias("_j"), F.col("uid").alias("b"))
-    return (left.join(right, ["friend", "_i", "_j"])
+    cell = ["friend", "_i", "_j"]
+    return (left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
             .where(F.col("a") < F.col("b"))
+            .repartition(tasks, "a", "b")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
 
 
@@ -132,7 +139,7 @@ def connected_common_friends(lists: DataFrame) -> DataFrame:
 
 def friend_suggestions(lists: DataFrame, k: int = 5, bucket_users: int = BUCKET_USERS) -> DataFrame:
     """For each user, the ``k`` unconnected users sharing most friends (ties by lower id)."""
-    edges = friend_edges(lists)
+    edges = checkpointed(friend_edges(lists))
     pairs = common_friends(edges, bucket_users).join(
         connected_pairs(edges, users(lists)), ["a", "b"], "left_anti")
     sides = F.array(F.struct(F.col("a").alias("uid"), F.col("b").alias("suggested")),

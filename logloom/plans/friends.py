@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import graph
-from logloom.session import new_work_dir
+from logloom.session import checkpointed, new_work_dir
 from logloom.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common-friend counts for every pair of users sharing at least one friend."""
-    return graph.common_friends(graph.friend_edges(_lists(spark, data_dir)))
+    return graph.common_friends(checkpointed(graph.friend_edges(_lists(spark, data_dir))))
 
 
 def connected_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:

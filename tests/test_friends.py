@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.operators import graph
 from logloom.plans import friends as plans
@@ -124,3 +125,11 @@ def test_influence_of_nobody_and_of_a_loner(spark):
     assert graph.friend_influence(graph.parse_friend_lines(lines_df(spark, ["no list"])).lists).count() == 0
     alone = graph.friend_influence(graph.parse_friend_lines(lines_df(spark, ["7, 7"])).lists).collect()
     assert [tuple(r) for r in alone] == [(7, pytest.approx(1.0))]
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    # Sixty users who all list one friend make 1,770 pairs.
+    monkeypatch.setattr(graph, "TASK_PAIRS", 100)
+    edges = spark.range(60).select(F.col("id").alias("uid"), F.lit(1000).cast("long").alias("friend"))
+    dealt = [r["count"] for r in graph.common_friends(edges).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(dealt) == 1770 and max(dealt) <= 400
