@@ -5,8 +5,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import to_pieces
 from logloom.llm.queries import piece_model
-from logloom.llm.sentencepiece_bpe import PieceVocabulary, decoder, encoder
+from logloom.llm.sentencepiece_bpe import PieceVocabulary, decoder, encoder, round_trip
 from tests.llm.conftest import ODD_TEXTS, sentence
 
 
@@ -20,6 +21,16 @@ def test_ids_and_texts_match_the_library(spark, no_docs):
     assert no_docs.select(encoder(piece_model())(F.col("text"))).count() == 0
 
 
+def test_one_worker_encodes_and_decodes(spark, odd_docs, no_docs, capsys):
+    both = to_pieces(spark, odd_docs, "")
+    apart = odd_docs.withColumn("piece_ids", encoder(piece_model())(F.col("text"))).withColumn("decoded", decoder(piece_model())(F.col("piece_ids")))
+    assert both.columns == apart.columns and sorted(map(str, both.collect())) == sorted(map(str, apart.collect()))
+    assert no_docs.select(round_trip(piece_model())(F.col("text"))).count() == 0
+    capsys.readouterr()
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_merges_do_not_depend_on_what_is_remembered():
     with open(os.path.join(piece_model()), "rb") as file:
         pieces = PieceVocabulary(file.read())
