@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 import zstandard
 
-from logloom.llm.token_files import read_token_files, word_encoder, write_token_files
+from logloom.llm.token_files import WordTokenizer, read_token_files, word_encoder, write_token_files
 from tests.llm.conftest import ODD_TEXTS, sentence
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -41,6 +42,24 @@ def test_documents_read_back_as_the_library_encodes_them(spark, scratch):
     assert read(files, [0, 9, 7]) == [r for r in expected(rows) if r[0] in (0, 9)]
 
 
+def test_parts_of_words_are_encoded_as_in_whole_texts():
+    """Made-up strings in which letters, digits, signs, apostrophes and special tokens meet in every way."""
+    pick, library = random.Random(6), tokenizers.Tokenizer.from_file(MODEL)
+    parts = ["a", "J", "s", "Ll", "'", "'", "!", "_", "7", "é", "\u0301", "\u030c", "²", "\u3000", "\x1c", " ", "<|endoftext|>", "<|ENDOFTEXT|>", "|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 9))) for _ in range(3000)]
+    encode = word_encoder(MODEL)
+    ids, at = encode(pa.array(texts))
+    for text, a, b in zip(texts, at, at[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_that_differ_in_signs_and_digits_share_their_parts():
+    with open(MODEL, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    tokenizer.encode(pa.array([f"word{i}, (word) word. {i}word" for i in range(1000)]))
+    assert len(tokenizer.known.strings) < 20
+
+
 def test_no_documents_give_no_files(no_docs, scratch):
     files = write_token_files(no_docs, f"{scratch}/tokens", word_encoder(MODEL))
     assert files.count() == 0 and read(files) == []
