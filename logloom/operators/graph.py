friend_suggestions: a user's pairs are counted in few tasks

Symptom: friend_suggestions shuffled far more than it read; after counting common friends it sent 2.9 million rows on to pick each user's best five.
Evidence: Pairs were dealt by a hash of both users, so the candidates of one user lay in every task and each task kept five of them. On 40,354 lists that shuffle was 25 of 99 MB written.
Fix: Users are dealt into blocks and one task counts the pairs of two blocks, so a user's pairs lie in about the square root of twice as many tasks. Pairs of connected users are left out in the same tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 580 s, shuffle 1.68 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 210 MB; at 6 GB of input CPU 2928 -> 2921 s, shuffle 13.21 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.96 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 682 -> 637 s, shuffle 1.68 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 210 MB.

@@ -6,11 +6,16 @@ hot join key. Its users are spread over B buckets (B grows with d) and the
 pairs are produced cell by cell of a B x B grid, each cell in its own task;
 every pair of users is produced in exactly one cell. There are many more pairs
 than edges, so the number of tasks follows the pairs.
+
+Users are dealt into blocks, and one task counts all pairs of two blocks. T tasks
+need about the square root of 2T blocks, and a user's pairs lie in no more tasks
+than there are blocks. So few rows are left once each task keeps a user's best.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,8 +92,17 @@ def friend_in_degree(edges: DataFrame) -> DataFrame:
     return deg.withColumn("pairs", (F.col("listed_by") * (F.col("listed_by") - 1) / 2).cast("long"))
 
 
-def common_friends(edges: DataFrame, bucket_users: int = BUCKET_USERS) -> DataFrame:
-    """Pairs of users a < b with the number of friends both list (pairs with none left out)."""
+def by_blocks(pairs: DataFrame, tasks: int) -> DataFrame:
+    """Pairs of users dealt to at least ``tasks`` tasks, each to the ``task`` of its two blocks of users."""
+    blocks = ceil(sqrt(2 * tasks))
+    block_a, block_b = (F.pmod(F.xxhash64(user), F.lit(blocks)) for user in ("a", "b"))
+    low, high = F.least(block_a, block_b), F.greatest(block_a, block_b)
+    task = F.shiftright(high * (high + 1), 1) + low
+    return pairs.withColumn("task", task.cast("int")).repartitionById(blocks * (blocks + 1) // 2, "task")
+
+
+def common_friends(edges: DataFrame, bucket_users: int = BUCKET_USERS, without: DataFrame | None = None) -> DataFrame:
+    """Pairs of users a < b with the number of friends both list (pairs with none left out, and those of ``without``)."""
     pairs = friend_in_degree(edges).agg(F.sum("pairs")).first()[0] or 0
     tasks = max(1, min(MAX_TASKS, -(-pairs // TASK_PAIRS)))
     deg = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_d"))
@@ -100,10 +114,12 @@ def common_friends(edges: DataFrame, bucket_users: int = BUCKET_USERS) -> DataFr
     left = e.select("friend", F.col("_b").alias("_i"), every.alias("_j"), F.col("uid").alias("a"))
     right = e.select("friend", every.alias("_i"), F.col("_b").alias("_j"), F.col("uid").alias("b"))
     cell = ["friend", "_i", "_j"]
-    return (left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
-            .where(F.col("a") < F.col("b"))
-            .repartition(tasks, "a", "b")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    common = (left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
+              .where(F.col("a") < F.col("b")).select("a", "b"))
+    counted = by_blocks(common, tasks).groupBy("task", "a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    if without is not None:
+        counted = counted.join(by_blocks(without, tasks), ["task", "a", "b"], "left_anti")
+    return counted.drop("task")
 
 
 def connected_pairs(edges: DataFrame, user_ids: DataFrame) -> DataFrame:
@@ -140,8 +156,7 @@ def connected_common_friends(lists: DataFrame) -> DataFrame:
 def friend_suggestions(lists: DataFrame, k: int = 5, bucket_users: int = BUCKET_USERS) -> DataFrame:
     """For each user, the ``k`` unconnected users sharing most friends (ties by lower id)."""
     edges = checkpointed(friend_edges(lists))
-    pairs = common_friends(edges, bucket_users).join(
-        connected_pairs(edges, users(lists)), ["a", "b"], "left_anti")
+    pairs = common_friends(edges, bucket_users, without=connected_pairs(edges, users(lists)))
     sides = F.array(F.struct(F.col("a").alias("uid"), F.col("b").alias("suggested")),
                     F.struct(F.col("b").alias("uid"), F.col("a").alias("suggested")))
     both = pairs.select(F.inline(sides), "shared")

@@ -133,3 +133,28 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     edges = spark.range(60).select(F.col("id").alias("uid"), F.lit(1000).cast("long").alias("friend"))
     dealt = [r["count"] for r in graph.common_friends(edges).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(dealt) == 1770 and max(dealt) <= 400
+
+
+def test_pairs_of_a_user_lie_in_few_tasks(spark, monkeypatch):
+    # Sixty users who all list one friend make 1,770 pairs: 89 tasks, of 14 blocks of users.
+    monkeypatch.setattr(graph, "TASK_PAIRS", 20)
+    edges = spark.range(60).select(F.col("id").alias("uid"), F.lit(1000).cast("long").alias("friend"))
+    pairs = graph.common_friends(edges).withColumn("task", F.spark_partition_id())
+    sides = pairs.select(F.explode(F.array("a", "b")).alias("uid"), "task")
+    tasks = [r.tasks for r in sides.groupBy("uid").agg(F.count_distinct("task").alias("tasks")).collect()]
+    assert len(tasks) == 60 and max(tasks) <= 14
+
+
+@pytest.mark.parametrize("task_pairs", [5, 250_000])
+def test_suggestions_equal_a_plain_search(spark, monkeypatch, task_pairs):
+    # Made-up lists with repeated lines and ids, a user who lists themselves, one without friends and unreadable lines.
+    monkeypatch.setattr(graph, "TASK_PAIRS", task_pairs)
+    sets = {u: {f for f in range(24) if f != u and (u * f + u + f) % 5 < 2} for u in range(8, 40)} | {50: set()}
+    raw = [f"{u}, {u} " + " ".join(map(str, [*fs, *fs])) for u, fs in sets.items()]
+    lists = graph.parse_friend_lines(lines_df(spark, [*raw, *raw[:9], "", None, "x, 1 2"])).lists
+    expected = set()
+    for u, own in sets.items():
+        found = sorted((-len(own & fs), v) for v, fs in sets.items() if v != u and own & fs and v not in own and u not in fs)
+        expected |= {(u, place, v, -shared) for place, (shared, v) in enumerate(found[:3], 1)}
+    got = [tuple(r) for r in graph.friend_suggestions(lists, 3, bucket_users=6).collect()]
+    assert len(got) == len(expected) and set(got) == expected
