friend_suggestions: edges are shuffled once to be paired

Symptom: To pair users who list the same friend, friend_suggestions shuffled all edges three times and counted each friend's users twice.
Evidence: One shuffle of the edges only told each edge how many buckets its friend needs, which is one for nearly every friend. Two more dealt the same edges to the two sides of the self-join.
Fix: The counts are kept, and only friends with more than one bucket are looked up. Their number is checked before they are broadcast. Both sides of the self-join read one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 580 s, shuffle 1.68 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 210 MB; at 6 GB of input CPU 2928 -> 2921 s, shuffle 13.21 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.96 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 682 -> 637 s, shuffle 1.68 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 210 MB.

@@ -3,7 +3,7 @@
 Common friends are counted by a self-join of the edge table on the friend:
 a friend listed by d users yields d(d-1)/2 pairs, so a popular friend is a
 hot join key. Its users are spread over B buckets (B grows with d) and the
-pairs are produced cell by cell of a B x B grid, each cell in its own task;
+pairs are produced cell by cell of a B x B grid, by a task for each two buckets;
 every pair of users is produced in exactly one cell. There are many more pairs
 than edges, so the number of tasks follows the pairs.
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.adjacency import as_long, friend_tokens, stripped_line, uid_text
-from logloom.session import checkpointed, join_weighed
+from logloom.session import checkpointed, join_lookup, join_weighed
 
 # Users per bucket of a popular friend: a grid cell yields at most this squared pairs.
 BUCKET_USERS = 2_000
@@ -103,19 +103,22 @@ def by_blocks(pairs: DataFrame, tasks: int) -> DataFrame:
 
 def common_friends(edges: DataFrame, bucket_users: int = BUCKET_USERS, without: DataFrame | None = None) -> DataFrame:
     """Pairs of users a < b with the number of friends both list (pairs with none left out, and those of ``without``)."""
-    pairs = friend_in_degree(edges).agg(F.sum("pairs")).first()[0] or 0
+    degrees = checkpointed(friend_in_degree(edges))
+    pairs = degrees.agg(F.sum("pairs")).first()[0] or 0
     tasks = max(1, min(MAX_TASKS, -(-pairs // TASK_PAIRS)))
-    deg = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_d"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(bucket_users))).cast("int")
-    e = (edges.join(deg, "friend")
-         .select("uid", "friend", buckets.alias("_nb"))
-         .withColumn("_b", F.pmod(F.xxhash64("uid"), F.col("_nb")).cast("int")))
-    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    left = e.select("friend", F.col("_b").alias("_i"), every.alias("_j"), F.col("uid").alias("a"))
-    right = e.select("friend", every.alias("_i"), F.col("_b").alias("_j"), F.col("uid").alias("b"))
-    cell = ["friend", "_i", "_j"]
-    common = (left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
-              .where(F.col("a") < F.col("b")).select("a", "b"))
+    # Few friends need more than one bucket, so the edges rarely have to move to learn their number.
+    popular = (degrees.where(F.col("listed_by") > bucket_users)
+               .select("friend", F.ceil(F.col("listed_by") / F.lit(bucket_users)).cast("int").alias("_n")))
+    buckets = F.coalesce("_n", F.lit(1))
+    e = (join_lookup(edges, popular, "friend", "left")
+         .select("uid", "friend", F.pmod(F.xxhash64("uid"), buckets).cast("int").alias("_own"),
+                 F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_other")))
+    # Cells (i, j) and (j, i) share a task, so both sides of the join read the same shuffled edges.
+    cell = F.xxhash64("friend", F.least("_own", "_other"), F.greatest("_own", "_other"))
+    e = e.withColumn("_task", F.pmod(cell, F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
+    left = e.withColumnsRenamed({"uid": "a", "_own": "_i", "_other": "_j"})
+    right = e.withColumnsRenamed({"uid": "b", "_other": "_i", "_own": "_j"})
+    common = left.join(right, ["_task", "friend", "_i", "_j"]).where(F.col("a") < F.col("b")).select("a", "b")
     counted = by_blocks(common, tasks).groupBy("task", "a", "b").agg(F.count(F.lit(1)).alias("shared"))
     if without is not None:
         counted = counted.join(by_blocks(without, tasks), ["task", "a", "b"], "left_anti")

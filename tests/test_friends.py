@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import graph
 from logloom.plans import friends as plans
+from logloom.session import checkpointed
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -145,6 +146,15 @@ def test_pairs_of_a_user_lie_in_few_tasks(spark, monkeypatch):
     assert len(tasks) == 60 and max(tasks) <= 14
 
 
+def test_edges_are_shuffled_once_to_be_paired(spark):
+    edges = graph.friend_edges(graph.parse_friend_lines(lines_df(spark, LISTS)).lists)
+    pairs = graph.common_friends(checkpointed(edges))
+    pairs.collect()
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in final.splitlines() if "- Exchange " in line]
+    assert len(shuffles) == 2 and final.count("ReusedExchange") == 1
+
+
 @pytest.mark.parametrize("task_pairs", [5, 250_000])
 def test_suggestions_equal_a_plain_search(spark, monkeypatch, task_pairs):
     # Made-up lists with repeated lines and ids, a user who lists themselves, one without friends and unreadable lines.
