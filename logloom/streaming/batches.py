@@ -96,6 +96,16 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def has_child_dirs(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has a sub-folder. Stops at the first one, however many there are."""
+    fs, p = _hadoop_path(spark, path)
+    found = fs.listStatusIterator(p) if fs.exists(p) else None
+    while found and found.hasNext():
+        if found.next().isDirectory():
+            return True
+    return False
+
+
 def stored_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the finished data files in the folder ``path`` (none when it does not exist)."""
     fs, p = _hadoop_path(spark, path)
@@ -123,8 +133,10 @@ class RecordStore:
         self.path = path
 
     def near(self, recs: DataFrame) -> DataFrame | None:
-        """What is stored in the folders that ``recs`` belong to."""
+        """What is stored in the folders that ``recs`` belong to. While nothing is stored, ``recs`` are not read."""
         spark, found = recs.sparkSession, []
+        if not has_child_dirs(spark, self.path):
+            return None
         for row in recs.select(offset_block().alias("block")).distinct().collect():
             fs, folder = _hadoop_path(spark, f"{self.path}/block={row.block}")
             if fs.exists(folder):

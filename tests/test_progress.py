@@ -3,10 +3,13 @@
 import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from logloom.sources.log import LogTable
 from logloom.streaming import jobs
 from logloom.streaming.app import JOBS, StreamSettings
-from logloom.streaming.batches import BatchTable, Progress
+from logloom.streaming.batches import BatchTable, Progress, RecordStore
 from logloom.streaming.transactional import SqliteConnect, create_tables, message_table_job
 from tests.test_sinks import stream_of, write_log
 
@@ -70,6 +73,21 @@ def test_latest_reads_only_what_arrives_after_the_first_start(spark, scratch):
     assert followed() == [(0, 4), (0, 5), (1, 0)]
 
 
+def test_records_are_not_read_to_look_them_up_in_an_empty_store(spark, scratch):
+    store = RecordStore(os.path.join(scratch, "store"))
+    rows = spark.createDataFrame([("t", 0, 1), ("t", 0, None), (None, 0, 2)], SCHEMA)
+    unreadable = rows.withColumn("topic", F.raise_error(F.lit("was read")).cast("string"))
+    assert store.near(unreadable) is None
+    store.add(rows.limit(0))
+    assert store.near(unreadable) is None and store.read(spark, SCHEMA).count() == 0
+    for _ in range(2):  # rows without a topic or an offset equal none that are stored
+        store.add(rows)
+    found = [tuple(r) for r in store.read(spark, SCHEMA).collect()]
+    assert sorted(found, key=str) == sorted([("t", 0, 1), *[("t", 0, None), (None, 0, 2)] * 2], key=str)
+    with pytest.raises(Exception, match="was read"):
+        store.near(unreadable)
+
+
 def test_two_streams_leave_each_message_once_in_a_database(spark, scratch):
     log, connect = os.path.join(scratch, "log"), SqliteConnect(os.path.join(scratch, "store.db"))
     create_tables(connect)
