op1_secret_scan: patterns run only over texts that can match

Symptom: op1_secret_scan spent 470 CPU seconds for each GB of documents, 438 of them in Python.
Evidence: Both scans of the documents ran four Python patterns over every text. The pattern of hex keys stopped at each letter from a to f and each digit, 8 million times in 42 million characters, to keep 98 keys.
Fix: Arrow first searches a whole column for what each pattern needs, and a pattern runs only over the texts that hold it. The hex pattern itself now asks for 24 characters.
Effect: at 0.6 GB of input CPU 903 -> 614 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6673 -> 3539 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 14.71 -> 14.71 GB, longest task 51 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 296 -> 188 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +17,18 @@ from logloom.session import checkpointed
 
 #: Kinds of the strict patterns in order, with the length a match needs (of its value, for assignments).
 KINDS = ("assign", "access", "hex")
+ASSIGNED = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 PATTERNS = {
-    "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 6),
+    "assign": (re.compile(ASSIGNED + r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
-    "hex": (re.compile(r"([0-9a-f]+)"), 24),
+    "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }
 #: Candidates for the network are runs of characters that keys are written in, of at least 16.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 OTHER = "other"
+#: What a text must hold to have a match of each kind, or a candidate. Arrow searches whole columns for
+#: these, many times faster than the patterns above read them.
+NEEDED = {"assign": f"(?i){ASSIGNED}", "access": "AKIA[A-Z0-9]{16}", "hex": "[0-9a-f]{24}", OTHER: "[A-Za-z0-9+/_=-]{16}"}
 #: Characters before, of and after a candidate that the network reads at once. It reads longer
 #: candidates in windows that begin ``STEP`` characters apart, so that one holds any key of 32 whole.
 BEFORE, OWN, AFTER, STEP = 20, 48, 8, 16
@@ -39,14 +44,18 @@ class Span(NamedTuple):
     end: int
 
 
-def sure_spans(text: str) -> list[Span]:
-    """Matches of the strict patterns that are long enough, by start and then by kind."""
-    found = [Span(m.start(), kind, m.end()) for kind, (pattern, least) in PATTERNS.items()
+#: Start and end, and the same with the surroundings for each window.
+Candidate = tuple[int, int, list[tuple[int, int, bytes]]]
+
+
+def sure_spans(text: str, kinds: Iterable[str] = KINDS) -> list[Span]:
+    """Matches of the strict patterns of ``kinds`` that are long enough, by start and then by kind."""
+    found = [Span(m.start(), kind, m.end()) for kind, (pattern, least) in ((kind, PATTERNS[kind]) for kind in kinds)
              for m in pattern.finditer(text) if m.end(1) - m.start(1) >= least]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def candidates(text: str) -> list[tuple[int, int, list[tuple[int, int, bytes]]]]:
+def candidates(text: str) -> list[Candidate]:
     """Start and end of each candidate, and the same with the surroundings for each of its windows.
     Characters outside ASCII read as one."""
     def window(a: int, b: int) -> tuple[int, int, bytes]:
@@ -57,6 +66,14 @@ def candidates(text: str) -> list[tuple[int, int, list[tuple[int, int, bytes]]]]
             for a, b in (m.span() for m in CANDIDATE.finditer(text))]
 
 
+def spans_and_candidates(texts: pa.Array) -> Iterator[tuple[list[Span], list[Candidate]]]:
+    """The sure spans and the candidates of each text. Patterns run only over texts that hold what they need."""
+    texts = texts.fill_null("")
+    holds = {kind: pc.match_substring_regex(texts, needed).to_pylist() for kind, needed in NEEDED.items()}
+    for k, text in enumerate(texts.to_pylist()):
+        yield sure_spans(text, [kind for kind in KINDS if holds[kind][k]]), candidates(text) if holds[OTHER][k] else []
+
+
 class CharacterNetwork:
     """One layer of character filters, the maximum of each over all places, and a logistic output.
 
@@ -143,16 +160,15 @@ def _rows(windows: list[bytes]) -> np.ndarray:
 def findings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled findings: each ``window`` of the candidates and whether a strict pattern confirms it.
     Windows of long candidates that hold only the edge of a secret are left out."""
-    def labelled(t: str) -> Iterator[dict]:
-        sure = sure_spans(t)
-        for *_, windows in candidates(t):
+    def labelled(sure: list[Span], found: list[Candidate]) -> Iterator[dict]:
+        for *_, windows in found:
             for a, b, w in windows:
                 shared = max((min(s.end, b) - max(s.start, a) for s in sure), default=0)
                 if len(windows) == 1 or not 0 < shared < STEP:
                     yield {"window": w, "label": shared > 0}
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([list(labelled(t)) for t in texts.fill_null("").to_pylist()], pa.list_(pa.struct([("window", pa.binary()), ("label", pa.bool_())])))
+        return pa.array([list(labelled(*both)) for both in spans_and_candidates(texts)], pa.list_(pa.struct([("window", pa.binary()), ("label", pa.bool_())])))
 
     found = text_function(run, "array<struct<window:binary,label:boolean>>")
     return docs.select(found(F.col(text).cast("string")).alias("f")).select(F.inline("f"))
@@ -233,10 +249,10 @@ def secret_spans(docs: DataFrame, text: str = "text") -> Callable[[Column], Colu
 
     def run(texts: pa.Array) -> pa.Array:
         network, spans, rest = shared.value, [], []
-        for k, t in enumerate(texts.fill_null("").to_pylist()):
-            spans.append([(*s, True) for s in sure_spans(t)])
+        for k, (sure, found) in enumerate(spans_and_candidates(texts)):
+            spans.append([(*s, True) for s in sure])
             if network:
-                rest += [(k, a, b, w) for a, b, w in candidates(t) if not any(s[0] < b and a < s[2] for s in spans[k])]
+                rest += [(k, a, b, w) for a, b, w in found if not any(s[0] < b and a < s[2] for s in spans[k])]
         if rest:
             p = network.probabilities(_rows([w for *_, windows in rest for *_, w in windows]))
             firsts = np.cumsum([0, *(len(windows) for *_, windows in rest[:-1])])
